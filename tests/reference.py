@@ -1,0 +1,69 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+
+PACKAGE = Path(__file__).resolve().parents[1] / "railpulse"
+TABLES = ["positions", "snapshots", "timetables", "responses", "delay_facts", "metric_samples"]
+
+
+def reference_sql(relative: str) -> str:
+    return (PACKAGE / relative).read_text()
+
+
+def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = Path(data_dir) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("num", round(v, 9))
+    if isinstance(v, bool):
+        return ("bool", v)
+    if isinstance(v, int):
+        return ("num", float(v))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalise(rows) -> Counter:
+    return Counter(tuple(_norm(x) for x in row) for row in rows)
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
+    """Asserts equal column names and equal rows as multisets; returns the row count."""
+    cols, expected = duck_rows(data_dir, sql)
+    assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
+    got = spark_df.collect()
+    a, b = normalise(got), normalise(expected)
+    if a != b:
+        missing = list((b - a).elements())[:5]
+        extra = list((a - b).elements())[:5]
+        raise AssertionError(
+            f"{len(got)} rows vs {len(expected)} expected; missing {missing}; unexpected {extra}"
+        )
+    return len(got)
