@@ -58,12 +58,14 @@ def frequent_routes(stats: DataFrame, min_trips: int = 3) -> DataFrame:
     return stats.where(F.col("num_trips") >= min_trips)
 
 
-ROUTE_ORDER = [F.desc("avg_delay"), F.asc_nulls_first("departureStation"), F.asc_nulls_first("destinationStation")]
+def route_order() -> list:
+    """Highest mean first, then station codes ascending with NULL first."""
+    return [F.desc("avg_delay"), F.asc_nulls_first("departureStation"), F.asc_nulls_first("destinationStation")]
 
 
 def top_delayed_routes(facts: DataFrame, k: int = 15, min_trips: int = 3) -> DataFrame:
     """The ``k`` frequent routes with the highest mean late delay."""
-    return frequent_routes(route_stats(facts), min_trips).orderBy(*ROUTE_ORDER).limit(k)
+    return frequent_routes(route_stats(facts), min_trips).orderBy(*route_order()).limit(k)
 
 
 def ranked(top: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def ranked(top: DataFrame) -> DataFrame:
     The window has no partition key, so it is only used after ``limit``:
     it sees at most ``k`` rows.
     """
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*ROUTE_ORDER)))
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*route_order())))
 
 
 def route_chart_series(top: DataFrame, k: int = 10) -> DataFrame:
