@@ -1,0 +1,56 @@
+"""Each batch job equals its reference SQL (DuckDB) on the shared tables."""
+
+import pytest
+
+from reference import assert_same_rows, reference_sql
+from railpulse.plans import jobs
+
+CASES = [
+    (jobs.distinct_runs_job, "operators/distinct_runs.sql"),
+    (jobs.lookup_requests_job, "operators/lookup_requests.sql"),
+    (jobs.runs_without_timetable_job, "operators/runs_without_timetable.sql"),
+    (jobs.runs_for_capture_dates_job, "operators/runs_for_capture_dates.sql"),
+    (jobs.quarantine_positions_job, "operators/quarantine_positions.sql"),
+    (jobs.run_timetables_job, "operators/run_timetables.sql"),
+    (jobs.journey_endpoints_job, "operators/journey_endpoints.sql"),
+    (jobs.invalid_journeys_job, "operators/invalid_journeys.sql"),
+    (jobs.refetch_pending_runs_job, "operators/refetch_pending_runs.sql"),
+    (jobs.merge_timetable_archive_job, "operators/merge_timetable_archive.sql"),
+    (jobs.delay_by_type_job, "operators/delay_by_type.sql"),
+    (jobs.top_delayed_types_job, "operators/top_delayed_types.sql"),
+    (jobs.route_stats_job, "operators/route_stats.sql"),
+    (jobs.frequent_routes_job, "operators/frequent_routes.sql"),
+    (jobs.top_delayed_routes_job, "operators/top_delayed_routes.sql"),
+    (jobs.route_summary_job, "operators/route_summary.sql"),
+    (jobs.route_chart_series_job, "operators/route_chart_series.sql"),
+    (jobs.summary_labels_job, "operators/summary_labels.sql"),
+    (jobs.delay_class_counts_job, "operators/delay_class_counts.sql"),
+    (jobs.period_means_job, "operators/period_means.sql"),
+    (jobs.cpu_alarm_job, "operators/cpu_alarm.sql"),
+    (jobs.lookup_outcomes_job, "operators/lookup_outcomes.sql"),
+    (jobs.lookup_failures_to_retry_job, "operators/lookup_failures_to_retry.sql"),
+    (jobs.decode_timetable_responses_job, "operators/decode_timetable_responses.sql"),
+    (jobs.build_delay_facts_job, "plans/build_delay_facts.sql"),
+    (jobs.build_delay_facts_from_responses_job, "plans/build_delay_facts_from_responses.sql"),
+    (jobs.upsert_facts_by_date_job, "plans/upsert_facts_by_date.sql"),
+    (jobs.top_routes_from_raw_job, "plans/top_routes_from_raw.sql"),
+    (jobs.stage_counts_job, "plans/stage_counts.sql"),
+    (jobs.usable_snapshots_job, "sources/usable_snapshots.sql"),
+    (jobs.capture_partitions_job, "sources/capture_partitions.sql"),
+    (jobs.decode_snapshots_job, "sources/decode_snapshots.sql"),
+    (jobs.land_snapshots_job, "sources/land_snapshots.sql"),
+    (jobs.export_facts_csv_job, "sources/export_facts_csv.sql"),
+    (jobs.publish_facts_table_job, "sources/publish_facts_table.sql"),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[s for _, s in CASES])
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_job_equals_reference_sql(spark, data_root, dataset, job, sql):
+    data_dir = f"{data_root}/{dataset}"
+    assert_same_rows(job(spark, data_dir), data_dir, reference_sql(sql))
+
+
+def test_cpu_alarm_flags_something_at_larger_scale(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    assert assert_same_rows(jobs.cpu_alarm_job(spark, data_dir), data_dir, reference_sql("operators/cpu_alarm.sql")) > 0
