@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.schemas import DATED_FACTS, FACTS
 
@@ -66,13 +67,28 @@ def export_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# What a quoted empty field ("") reads as before it is turned back into "".
+# An unquoted empty field is NULL, so NULL and the empty string stay apart.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema=DATED_FACTS) -> DataFrame:
-    return (
+    """Reads an export back with ``schema``, keeping NULL and ``""`` distinct."""
+    df = (
         spark.read.option("header", True)
         .option("timestampFormat", ISO_TEXT)
+        .option("emptyValue", _QUOTED_EMPTY)
         .schema(schema)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType == T.StringType()
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def register_facts(spark: SparkSession, path: str, name: str = "processed_data") -> DataFrame:
