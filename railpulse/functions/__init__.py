@@ -4,9 +4,10 @@ from railpulse.functions.clock import capture_partitions, utc_date_parts, utc_st
 from railpulse.functions.labels import delay_label, round_delay, route_label
 from railpulse.functions.payloads import first_element, is_nonempty_array, json_elements
 from railpulse.functions.stops import first_departure, last_arrival
-from railpulse.functions.times import delay_minutes, is_iso_instant, parse_instant
+from railpulse.functions.times import actual_or_scheduled, delay_minutes, is_iso_instant, parse_instant
 
 __all__ = [
+    "actual_or_scheduled",
     "capture_partitions",
     "delay_label",
     "delay_minutes",

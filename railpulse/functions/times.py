@@ -25,6 +25,15 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 
+def actual_or_scheduled(actual: Column, scheduled: Column) -> Column:
+    """The actual time text, or the scheduled text when there is none.
+
+    The fallback happens before parsing: a missing actual time means "left
+    on time", while malformed actual text stays malformed.
+    """
+    return F.coalesce(actual, scheduled)
+
+
 def delay_minutes(actual: Column, scheduled: Column) -> Column:
     """Whole minutes between two instants, truncated toward zero.
 

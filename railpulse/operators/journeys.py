@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.stops import first_departure, last_arrival
-from railpulse.functions.times import delay_minutes, parse_instant
+from railpulse.functions.times import actual_or_scheduled, delay_minutes, parse_instant
 from railpulse.operators.runs import distinct_runs, has_run_key
 from railpulse.operators.timetables import RUN_DATE, RUN_TRAIN, run_key_columns, sighted
 from railpulse.schemas import FACT_COLUMNS, RUN_KEYS
@@ -107,11 +107,11 @@ def journey_endpoints(journeys: DataFrame) -> DataFrame:
 def with_delay(journeys: DataFrame) -> DataFrame:
     """Adds parsed origin times and the whole-minute departure delay."""
     scheduled = F.col("origin.scheduledTime")
-    actual_or_scheduled = F.coalesce(F.col("origin.actualTime"), scheduled)
+    actual = actual_or_scheduled(F.col("origin.actualTime"), scheduled)
     return (
         journey_endpoints(journeys)
         .withColumn("scheduled_time_ts", parse_instant(scheduled))
-        .withColumn("actual_time_ts", parse_instant(actual_or_scheduled))
+        .withColumn("actual_time_ts", parse_instant(actual))
         .withColumn("delay_minutes", delay_minutes(F.col("actual_time_ts"), F.col("scheduled_time_ts")))
     )
 

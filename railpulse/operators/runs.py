@@ -35,11 +35,15 @@ def distinct_runs(positions: DataFrame) -> DataFrame:
     return project_run_keys(positions).where(has_run_key()).distinct()
 
 
+def lookup_path(departure_date: Column, train_number: Column) -> Column:
+    """Request path ``trains/<date>/<number>``, the number in plain decimal."""
+    return F.concat(F.lit("trains/"), departure_date, F.lit("/"), train_number.cast("string"))
+
+
 def lookup_requests(positions: DataFrame) -> DataFrame:
     """The request path the timetable lookup issues for every distinct run."""
     return distinct_runs(positions).withColumn(
-        "request_path",
-        F.concat(F.lit("trains/"), F.col("departureDate"), F.lit("/"), F.col("trainNumber").cast("string")),
+        "request_path", lookup_path(F.col("departureDate"), F.col("trainNumber"))
     )
 
 

@@ -40,6 +40,13 @@ class NothingToWrite(RuntimeError):
     """Raised before any write when the job found no timetable or no fact."""
 
 
+def require_rows(df: DataFrame, what: str) -> DataFrame:
+    """Returns ``df`` when it has a row, else raises before anything is written."""
+    if df.isEmpty():
+        raise NothingToWrite(f"no {what}; output left as it was")
+    return df
+
+
 def read_positions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Positions with an explicit schema: a Parquet table or the raw JSON folder."""
     if fmt == "json":
@@ -85,11 +92,10 @@ def build_delay_facts_from_responses(
     positions = read_positions(spark, positions_path, positions_format)
     responses = spark.read.schema(RESPONSES).parquet(responses_path)
     journeys = sighted(payload_journeys(successful_payloads(responses)), distinct_runs(positions)).checkpoint()
-    answered = journeys.count()
-    if answered == 0:
-        raise NothingToWrite("no sighted run has a successful lookup; output left as it was")
-    write_facts(facts_from_journeys(journeys), output_path)
-    return answered
+    require_rows(journeys, "sighted run has a successful lookup")
+    facts = require_rows(facts_from_journeys(journeys), "run yields a delay fact")
+    write_facts(facts, output_path)
+    return journeys.count()
 
 
 def refresh_facts_by_date(
