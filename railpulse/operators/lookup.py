@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.error
 import urllib.request
+import uuid
 from dataclasses import dataclass
 from typing import Callable, Iterator
 
@@ -104,6 +105,42 @@ def fetch_payloads(requests: DataFrame, transport, partitions: int = 8) -> DataF
     )
 
 
+def as_lookup_log(fetched: DataFrame) -> DataFrame:
+    """Fetch results in the columns of the stored lookup log (``responses``).
+
+    ``response_id`` is a hash of the run key and the request time, so it is
+    the same however often the stored rows are read.
+    """
+    return fetched.select(
+        F.xxhash64("trainNumber", "departureDate", "requested_at").alias("response_id"),
+        "trainNumber",
+        "departureDate",
+        "requested_at",
+        "status",
+        "body",
+        "error",
+    )
+
+
+def fetch_into_log(spark, requests: DataFrame, transport, log_path: str, partitions: int = 8) -> DataFrame:
+    """Issues the requests once, appends every outcome to the log at ``log_path``.
+
+    Returns the rows appended by this call, read back from storage: later
+    actions (and a lost executor) read the stored rows instead of requesting
+    again.  The log has the schema of the ``responses`` table, so the
+    responses-based batch job runs on it unchanged.
+    """
+    batch = uuid.uuid4().hex
+    (
+        as_lookup_log(fetch_payloads(requests, transport, partitions))
+        .withColumn("fetch_batch", F.lit(batch))
+        .write.mode("append")
+        .partitionBy("fetch_batch")
+        .parquet(log_path)
+    )
+    return spark.read.parquet(log_path).where(F.col("fetch_batch") == batch).drop("fetch_batch")
+
+
 def decode_lookups(fetched: DataFrame) -> DataFrame:
     """Timetables of successful lookups: first object of each array body."""
     payload = first_element(F.col("body"), TIMETABLE_PAYLOAD)

@@ -20,7 +20,7 @@ from railpulse.schemas import RUN_KEYS
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def has_run_key(df: DataFrame | None = None) -> Column:
+def has_run_key() -> Column:
     """True when both parts of the run key are present."""
     return F.col("trainNumber").isNotNull() & F.col("departureDate").isNotNull()
 

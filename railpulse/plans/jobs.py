@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import alerts, journeys, reports, runs, timetables
-from railpulse.operators.lookup import HttpTransport, UnconfiguredTransport, fetch_payloads
+from railpulse.operators.lookup import HttpTransport, UnconfiguredTransport, fetch_into_log
 from railpulse.plans.delay_facts import (
     build_delay_facts,
     build_delay_facts_from_responses,
@@ -29,7 +29,7 @@ from railpulse.schemas import (
     TIMETABLES,
 )
 from railpulse.sources import archive, facts_store, snapshots
-from railpulse.sources.raw_positions import landed_positions, scan_positions
+from railpulse.sources.raw_positions import scan_positions
 from railpulse.storage import read_table, table_path, work_dir
 
 UTC = dt.timezone.utc
@@ -183,13 +183,16 @@ def lookup_failures_to_retry_job(spark: SparkSession, data_dir: str) -> DataFram
 def fetch_timetables_remote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looks up every distinct sighted run from the configured timetable service.
 
-    The service base URL is read from the ``railpulse.lookup.baseUrl``
-    session setting; without it every request is recorded as failed.
+    Every outcome (status, body or error) is stored once in a lookup log and
+    returned from there.  The service base URL is read from the
+    ``railpulse.lookup.baseUrl`` session setting; without it every request
+    is recorded as failed.
     """
     base_url = spark.conf.get(LOOKUP_SERVICE_CONF, None)
     transport = HttpTransport(base_url, timeout=10.0) if base_url else UnconfiguredTransport()
     requests = runs.lookup_requests(_positions(spark, data_dir))
-    return fetch_payloads(requests, transport, partitions=spark.sparkContext.defaultParallelism)
+    log_path = work_dir(spark, "lookup-log")
+    return fetch_into_log(spark, requests, transport, log_path, partitions=spark.sparkContext.defaultParallelism)
 
 
 # ---------------------------------------------------------------- reports
@@ -316,7 +319,3 @@ def facts_sql_endpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     facts_store.register_facts(spark, table_path(data_dir, "delay_facts"), "processed_data")
     return facts_store.query_facts(spark, TYPE_REPORT_SQL, {"threshold": 0})
 
-
-def landed_positions_job(spark: SparkSession, path: str) -> DataFrame:
-    """The raw landing folder at ``path`` in the columns of the positions table."""
-    return landed_positions(spark, path)

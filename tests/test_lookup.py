@@ -50,3 +50,19 @@ def test_lookup_feeds_the_delay_facts(spark):
     )
     facts = {(r.trainNumber, r.delay_minutes) for r in journeys.delay_facts(positions(spark), tts).collect()}
     assert facts == {(1, 2), (2, 5)}
+
+
+def test_stored_lookup_log_feeds_the_responses_job(spark, scratch):
+    from railpulse.operators.lookup import fetch_into_log
+    from railpulse.plans.delay_facts import build_delay_facts_from_responses
+    from railpulse.schemas import RESPONSES
+
+    log_path = f"{scratch}/log"
+    log = fetch_into_log(spark, lookup_requests(positions(spark)), FakeTransport(answers_for(DATE)), log_path, 3)
+    assert log.columns == RESPONSES.fieldNames()
+    assert log.count() == 9
+    positions_path, out = f"{scratch}/positions", f"{scratch}/facts"
+    positions(spark).write.parquet(positions_path)
+    build_delay_facts_from_responses(spark, positions_path, log_path, out)
+    facts = {(r.trainNumber, r.departureStation, r.delay_minutes) for r in spark.read.parquet(out).collect()}
+    assert facts == {(1, "AAA", 2), (2, "AAA", 5)}
