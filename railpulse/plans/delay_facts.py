@@ -29,7 +29,7 @@ from railpulse.operators.runs import distinct_runs
 from railpulse.operators.timetables import sighted, successful_payloads
 from railpulse.schemas import POSITIONS, RESPONSES, TIMETABLES
 from railpulse.sources.archive import touched_dates
-from railpulse.sources.facts_store import write_facts, write_facts_by_date
+from railpulse.sources.facts_store import empty_dates, write_facts, write_facts_by_date
 from railpulse.sources.raw_positions import LANDED_OBJECT, scan_positions
 from railpulse.storage import checkpoint_root
 
@@ -107,9 +107,12 @@ def refresh_facts_by_date(
     """Rebuilds in full every departure date of ``changed`` fetches.
 
     Facts of those dates are recomputed from all of ``timetables`` and
-    replace the date partitions whole; other dates keep their files.
-    Returns the dates rebuilt (None when too many to list).
+    replace the date partitions whole; a touched date left without any fact
+    is emptied; other dates keep their files.  Returns the dates rebuilt
+    (None when too many to list).
     """
+    spark = positions.sparkSession
+    checkpoint_root(spark)
     dates = touched_dates(changed)
     if dates is None:
         keys = changed.select("departureDate").distinct()
@@ -120,7 +123,11 @@ def refresh_facts_by_date(
             return []
         positions = positions.where(F.col("departureDate").isin(dates))
         timetables = timetables.where(F.col("departureDate").isin(dates))
-    write_facts_by_date(delay_facts(positions, timetables, keep_date=True), path)
+    facts = delay_facts(positions, timetables, keep_date=True).checkpoint()
+    write_facts_by_date(facts, path)
+    if dates:
+        kept = {r[0] for r in facts.select("departureDate").distinct().collect()}
+        empty_dates(spark, path, [d for d in dates if d not in kept])
     return dates
 
 

@@ -9,6 +9,8 @@ explicit schema so that the partition column stays text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,36 @@ def write_facts_by_date(facts: DataFrame, path: str) -> None:
     )
 
 
+def empty_dates(spark: SparkSession, path: str, dates: list[str]) -> None:
+    """Replaces the given date partitions at ``path`` with nothing.
+
+    A partition overwrite only replaces dates that have rows, so a date whose
+    facts all disappeared is overwritten through a static partition insert of
+    no rows on a transient external table over ``path``.
+    """
+    if not dates:
+        return
+    name = f"railpulse_facts_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DATED_FACTS.fields)
+    no_rows = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in DATED_FACTS.fields
+        if f.name != "departureDate"
+    )
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (departureDate) LOCATION '{path}'"
+    )
+    try:
+        for date in dates:
+            literal = date.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (departureDate = '{literal}') "
+                f"SELECT {no_rows} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def read_facts_by_date(spark: SparkSession, path: str) -> DataFrame:
     """The date-partitioned facts with ``departureDate`` as text (NULL partition kept)."""
     return spark.read.schema(DATED_FACTS).parquet(path)

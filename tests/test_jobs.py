@@ -111,3 +111,23 @@ def test_publish_registers_without_touching_files(spark, scratch):
     ).first()
     assert answer.n == 2
     assert len(spark.read.parquet(path).collect()) == 2
+
+
+def test_refresh_empties_a_date_whose_facts_vanish(spark, scratch):
+    t = dt.datetime(2026, 3, 5, 8, tzinfo=UTC)
+    good = [("AAA", "DEPARTURE", "2026-03-05T08:00:00.000Z", "2026-03-05T08:04:00.000Z"), ("BBB", "ARRIVAL", None, None)]
+    broken = [("AAA", "DEPARTURE", "2026-03-05T08:00:00.000Z", "junk"), ("BBB", "ARRIVAL", None, None)]
+    positions = spark.createDataFrame(
+        [(n, d, t, None, None, None, None, 2026, 3, 5) for n, d in [(1, "2026-03-05"), (2, "2026-03-06")]], POSITIONS
+    )
+    first = spark.createDataFrame([(1, "2026-03-05", t, "IC", good), (2, "2026-03-06", t, "IC", good)], TIMETABLES)
+    later = spark.createDataFrame([(1, "2026-03-05", t + dt.timedelta(days=1), "IC", broken)], TIMETABLES)
+    path = f"{scratch}/by-date"
+    facts_store.write_facts_by_date(journeys.delay_facts(positions, first, keep_date=True), path)
+    everything = first.unionByName(later)
+    assert refresh_facts_by_date(positions, everything, later, path) == ["2026-03-05"]
+    got = [(r.trainNumber, r.departureDate) for r in facts_store.read_facts_by_date(spark, path).collect()]
+    assert got == [(2, "2026-03-06")]
+    assert normalise(facts_store.read_facts_by_date(spark, path).collect()) == normalise(
+        journeys.delay_facts(positions, everything, keep_date=True).select(*DATED_FACTS.fieldNames()).collect()
+    )
