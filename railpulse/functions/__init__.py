@@ -2,7 +2,7 @@
 
 from railpulse.functions.clock import capture_partitions, utc_date_parts, utc_stamp
 from railpulse.functions.labels import delay_label, round_delay, route_label
-from railpulse.functions.payloads import first_element, is_nonempty_array, json_elements
+from railpulse.functions.payloads import first_element, is_nonempty_array, json_elements, strict_text
 from railpulse.functions.stops import first_departure, last_arrival
 from railpulse.functions.times import actual_or_scheduled, delay_minutes, is_iso_instant, parse_instant
 
@@ -20,6 +20,7 @@ __all__ = [
     "parse_instant",
     "round_delay",
     "route_label",
+    "strict_text",
     "utc_date_parts",
     "utc_stamp",
 ]

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.functions.payloads import strict_text
 from railpulse.functions.stops import first_departure, last_arrival
 from railpulse.functions.times import actual_or_scheduled, delay_minutes, parse_instant
 from railpulse.operators.runs import distinct_runs
@@ -60,8 +61,8 @@ def payload_journeys(payloads: DataFrame) -> DataFrame:
     stops = F.col("payload.timeTableRows")
     journey = F.struct(
         F.col("payload.trainNumber").alias("trainNumber"),
-        F.col("payload.trainType").alias("trainType"),
-        F.col("payload.departureDate").alias("departureDate"),
+        strict_text(F.col("payload.trainType")).alias("trainType"),
+        strict_text(F.col("payload.departureDate")).alias("departureDate"),
         F.col("requested_at").alias("fetched_at"),
         (F.coalesce(F.size(stops), F.lit(0)) > 0).alias("has_stops"),
         first_departure(stops).alias("origin"),

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.payloads import first_element
+from railpulse.functions.payloads import first_element, strict_text
 from railpulse.operators.runs import lookup_requests
 from railpulse.operators.timetables import is_success
 from railpulse.schemas import TIMETABLE_PAYLOAD
@@ -146,8 +146,8 @@ def decode_lookups(fetched: DataFrame) -> DataFrame:
     payload = first_element(F.col("body"), TIMETABLE_PAYLOAD)
     return fetched.where(is_success(F.col("status"), F.col("body"))).select(
         payload["trainNumber"].alias("trainNumber"),
-        payload["trainType"].alias("trainType"),
-        payload["departureDate"].alias("departureDate"),
+        strict_text(payload["trainType"]).alias("trainType"),
+        strict_text(payload["departureDate"]).alias("departureDate"),
         payload["timeTableRows"].alias("timeTableRows"),
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.payloads import first_element, is_nonempty_array
+from railpulse.functions.payloads import first_element, is_nonempty_array, strict_text
 from railpulse.schemas import RUN_KEYS, TIMETABLE_PAYLOAD
 
 RUN_TRAIN = "_run_train"
@@ -90,8 +90,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return responses.where(is_success(F.col("status"), F.col("body"))).select(
         "response_id",
         payload["trainNumber"].alias("trainNumber"),
-        payload["trainType"].alias("trainType"),
-        payload["departureDate"].alias("departureDate"),
+        strict_text(payload["trainType"]).alias("trainType"),
+        strict_text(payload["departureDate"]).alias("departureDate"),
         payload["timeTableRows"].alias("timeTableRows"),
     )
 

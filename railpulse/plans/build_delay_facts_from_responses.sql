@@ -5,9 +5,19 @@ WITH runs AS (
 ),
 ok AS (
     SELECT trainNumber AS run_train, departureDate AS run_date, requested_at, response_id,
-           json_transform(json_extract(body, '$[0]'), '{"trainNumber":"INTEGER","trainType":"VARCHAR","departureDate":"VARCHAR","timeTableRows":[{"stationShortCode":"VARCHAR","type":"VARCHAR","scheduledTime":"VARCHAR","actualTime":"VARCHAR"}]}') AS p
-    FROM responses
-    WHERE (status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' AND json_array_length(body) > 0 ELSE false END)
+           {'trainNumber': p_train, 'trainType': p_type, 'timeTableRows': p_rows} AS p
+    FROM (
+        SELECT *,
+               CASE WHEN json_type(json_extract(body, '$[0]'), '$.trainNumber') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(json_extract(body, '$[0]'), '$.trainNumber') AS INTEGER) END AS p_train,
+           CASE WHEN json_type(json_extract(body, '$[0]'), '$.trainType') = 'VARCHAR'
+                THEN json_extract_string(json_extract(body, '$[0]'), '$.trainType') END AS p_type,
+           CASE WHEN json_type(json_extract(body, '$[0]'), '$.departureDate') = 'VARCHAR'
+                THEN json_extract_string(json_extract(body, '$[0]'), '$.departureDate') END AS p_date,
+           CASE WHEN json_type(json_extract(body, '$[0]'), '$.timeTableRows') = 'ARRAY'
+                THEN json_transform(json_extract(json_extract(body, '$[0]'), '$.timeTableRows'), '[{"stationShortCode":"VARCHAR","type":"VARCHAR","scheduledTime":"VARCHAR","actualTime":"VARCHAR"}]') END AS p_rows
+        FROM responses
+        WHERE (status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' AND json_array_length(body) > 0 ELSE false END))
 ),
 latest AS (
     SELECT p.trainNumber, p.trainType, run_date AS departureDate, requested_at AS fetched_at,

@@ -18,11 +18,13 @@ STOP = T.StructType(
 
 # The fixed schema applied to one timetable object of a lookup response.
 # Fields the service adds (operator, category, version, ...) are not kept.
+# Text fields are read as VARIANT so that a value of another JSON type can be
+# told apart from text (``functions.payloads.strict_text``).
 TIMETABLE_PAYLOAD = T.StructType(
     [
         T.StructField("trainNumber", T.IntegerType()),
-        T.StructField("trainType", T.StringType()),
-        T.StructField("departureDate", T.StringType()),
+        T.StructField("trainType", T.VariantType()),
+        T.StructField("departureDate", T.VariantType()),
         T.StructField("timeTableRows", T.ArrayType(STOP)),
     ]
 )
@@ -62,28 +64,13 @@ POSITIONS = T.StructType(
 )
 
 # One position object of a polled payload.  ``timestamp`` is the train's own
-# report time as ISO-8601 text.
+# report time as ISO-8601 text; ``departureDate`` is read as VARIANT so that
+# only JSON text counts as a date.
 POSITION_PAYLOAD = T.StructType(
     [
         T.StructField("trainNumber", T.LongType()),
-        T.StructField("departureDate", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("speed", T.LongType()),
-        T.StructField("accuracy", T.LongType()),
-        T.StructField("location", LOCATION),
-    ]
-)
-
-# A landed raw JSON object: the payload fields plus the envelope the landing
-# step adds.  Integers read from JSON are BIGINT.
-RAW_POSITION = T.StructType(
-    [
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("captured_at", T.TimestampType()),
-        T.StructField("trainNumber", T.LongType()),
-        T.StructField("departureDate", T.StringType()),
+        T.StructField("departureDate", T.VariantType()),
         T.StructField("timestamp", T.StringType()),
-        T.StructField("position_time", T.TimestampType()),
         T.StructField("speed", T.LongType()),
         T.StructField("accuracy", T.LongType()),
         T.StructField("location", LOCATION),

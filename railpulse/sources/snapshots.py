@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.clock import capture_partitions
-from railpulse.functions.payloads import is_nonempty_array, json_elements
+from railpulse.functions.payloads import is_nonempty_array, json_elements, strict_text
 from railpulse.functions.times import parse_instant
 from railpulse.schemas import POSITION_PAYLOAD
 
@@ -55,7 +55,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
             "snapshot_id",
             "captured_at",
             p["trainNumber"].alias("trainNumber"),
-            p["departureDate"].alias("departureDate"),
+            strict_text(p["departureDate"]).alias("departureDate"),
             parse_instant(p["timestamp"]).alias("position_time"),
             p["speed"].alias("speed"),
             p["accuracy"].alias("accuracy"),

@@ -109,3 +109,27 @@ def test_land_positions_appends_by_capture_date(spark, scratch):
         (1, "2026-03-04", dt.datetime(2026, 3, 5, 23, 59, 58), 10, 5),
         (1, "2026-03-04", dt.datetime(2026, 3, 5, 23, 59, 58), 10, 5),
     ]
+
+
+def test_text_fields_of_another_json_type_are_null(spark, scratch):
+    from railpulse.operators.timetables import decode_responses
+    from railpulse.schemas import RESPONSES
+
+    # made-up payloads whose text fields hold numbers or objects
+    body = json.dumps([element(1, date=20260305), element(2, date={"d": 1}), element(3)])
+    polls = spark.createDataFrame([(1, T0, 200, body)], SNAPSHOTS)
+    decoded = sorted((r.trainNumber, r.departureDate) for r in snapshots.decode_snapshots(polls).collect())
+    assert decoded == [(1, None), (2, None), (3, "2026-03-05")]
+    root = f"{scratch}/landed"
+    snapshots.land_snapshots(polls, root)
+    landed = sorted((r.trainNumber, r.departureDate) for r in landed_snapshot_rows(spark, root).collect())
+    assert landed == decoded
+    responses = spark.createDataFrame(
+        [
+            (1, 1, "2026-03-05", T0, 200, json.dumps([{"trainNumber": 1, "trainType": 5, "departureDate": "2026-03-05"}]), None),
+            (2, 2, "2026-03-05", T0, 200, json.dumps([{"trainNumber": "2", "trainType": "IC", "departureDate": 5}]), None),
+        ],
+        RESPONSES,
+    )
+    rows = sorted(tuple(r)[:4] for r in decode_responses(responses).collect())
+    assert rows == [(1, 1, None, "2026-03-05"), (2, None, "IC", None)]
