@@ -13,7 +13,7 @@ PACKAGE = Path(__file__).resolve().parents[1] / "railpulse"
 TABLES = ["positions", "snapshots", "timetables", "responses", "delay_facts", "metric_samples"]
 
 
-def reference_sql(relative: str) -> str:
+def expected_sql(relative: str) -> str:
     return (PACKAGE / relative).read_text()
 
 

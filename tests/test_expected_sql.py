@@ -1,8 +1,8 @@
-"""Each batch job equals its reference SQL (DuckDB) on the shared tables."""
+"""Each batch job equals the DuckDB SQL that states its result, on the shared tables."""
 
 import pytest
 
-from reference import assert_same_rows, reference_sql
+from expected import assert_same_rows, expected_sql
 from railpulse.plans import jobs
 
 CASES = [
@@ -46,11 +46,11 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[s for _, s in CASES])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_root, dataset, job, sql):
+def test_job_equals_expected_sql(spark, data_root, dataset, job, sql):
     data_dir = f"{data_root}/{dataset}"
-    assert_same_rows(job(spark, data_dir), data_dir, reference_sql(sql))
+    assert_same_rows(job(spark, data_dir), data_dir, expected_sql(sql))
 
 
 def test_cpu_alarm_flags_something_at_larger_scale(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    assert assert_same_rows(jobs.cpu_alarm_job(spark, data_dir), data_dir, reference_sql("operators/cpu_alarm.sql")) > 0
+    assert assert_same_rows(jobs.cpu_alarm_job(spark, data_dir), data_dir, expected_sql("operators/cpu_alarm.sql")) > 0

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reference import normalise
+from expected import normalise
 from railpulse.operators import journeys
 from railpulse.plans.delay_facts import NothingToWrite, build_delay_facts, refresh_facts_by_date
 from railpulse.schemas import DATED_FACTS, FACTS, POSITIONS, TIMETABLES

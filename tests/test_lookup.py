@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.fake_service import FakeTransport, answers_for
-from reference import normalise
+from expected import normalise
 from railpulse.operators import journeys
 from railpulse.operators.lookup import decode_lookups, fetch_payloads, lookup_timetables
 from railpulse.operators.runs import lookup_requests

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reference import normalise
+from expected import normalise
 from railpulse.operators import alerts, journeys, reports, runs
 from railpulse.plans import jobs
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from reference import normalise
+from expected import normalise
 from railpulse.operators import alerts, reports
 from railpulse.plans.jobs import landed_snapshot_rows
 from railpulse.schemas import DATED_FACTS, FACTS, METRIC_SAMPLES, POSITIONS, SNAPSHOTS, TIMETABLES
