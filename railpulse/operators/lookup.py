@@ -143,7 +143,7 @@ def fetch_into_log(spark, requests: DataFrame, transport, log_path: str, partiti
 
 def decode_lookups(fetched: DataFrame) -> DataFrame:
     """Timetables of successful lookups: first object of each array body."""
-    payload = first_element(F.col("body"), TIMETABLE_PAYLOAD)
+    payload = first_element(F.col("body"), TIMETABLE_PAYLOAD, checked=True)
     return fetched.where(is_success(F.col("status"), F.col("body"))).select(
         payload["trainNumber"].alias("trainNumber"),
         strict_text(payload["trainType"]).alias("trainType"),

@@ -86,7 +86,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     Only the first object of each response array is used; unknown fields are
     ignored, absent or wrongly typed fields are NULL.
     """
-    payload = first_element(F.col("body"), TIMETABLE_PAYLOAD)
+    payload = first_element(F.col("body"), TIMETABLE_PAYLOAD, checked=True)
     return responses.where(is_success(F.col("status"), F.col("body"))).select(
         "response_id",
         payload["trainNumber"].alias("trainNumber"),
@@ -106,7 +106,7 @@ def successful_payloads(responses: DataFrame) -> DataFrame:
         *run_key_columns(),
         "requested_at",
         "response_id",
-        first_element(F.col("body"), TIMETABLE_PAYLOAD).alias("payload"),
+        first_element(F.col("body"), TIMETABLE_PAYLOAD, checked=True).alias("payload"),
     )
 
 
