@@ -23,8 +23,9 @@ def add_file(spark, folder, rows, schema):
 
 
 def run(query):
-    query.awaitTermination(300)
+    finished = query.awaitTermination(300)
     query.stop()
+    assert finished, "the stream did not catch up"
 
 
 def position(n, date, at):
