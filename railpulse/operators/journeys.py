@@ -23,6 +23,7 @@ from railpulse.operators.runs import distinct_runs
 from railpulse.operators.timetables import RUN_DATE, RUN_TRAIN, run_key_columns, sighted
 from railpulse.schemas import FACT_COLUMNS, RUN_KEYS
 
+
 def journey_summary(timetables: DataFrame) -> DataFrame:
     """Per fetch: run key, fetch time and the two selected stops."""
     stops = F.col("timeTableRows")

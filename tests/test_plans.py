@@ -6,9 +6,8 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from railpulse.operators import journeys, reports, runs
+from railpulse.operators import journeys, runs
 from railpulse.plans import jobs
 from railpulse.schemas import DATED_FACTS
 from railpulse.sources import facts_store
