@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.journeys import (
@@ -112,7 +112,6 @@ def refresh_facts_by_date(
     (None when too many to list).
     """
     spark = positions.sparkSession
-    checkpoint_root(spark)
     dates = touched_dates(changed)
     if dates is None:
         keys = changed.select("departureDate").distinct()
@@ -123,10 +122,15 @@ def refresh_facts_by_date(
             return []
         positions = positions.where(F.col("departureDate").isin(dates))
         timetables = timetables.where(F.col("departureDate").isin(dates))
-    facts = delay_facts(positions, timetables, keep_date=True).checkpoint()
+    # The dates actually written are observed during the write itself; they
+    # are a subset of the touched dates, so the set stays small.
+    written = Observation("refreshed_dates")
+    facts = delay_facts(positions, timetables, keep_date=True).observe(
+        written, F.collect_set("departureDate").alias("dates")
+    )
     write_facts_by_date(facts, path)
     if dates:
-        kept = {r[0] for r in facts.select("departureDate").distinct().collect()}
+        kept = set(written.get["dates"])
         empty_dates(spark, path, [d for d in dates if d not in kept])
     return dates
 

@@ -26,6 +26,7 @@ def write_archive(timetables: DataFrame, path: str) -> None:
     """Creates (or replaces) the archive from a table of fetches."""
     (
         latest_archive(timetables)
+        .hint("rebalance", "departureDate")
         .write.mode("overwrite")
         .partitionBy("departureDate")
         .parquet(path)
@@ -60,7 +61,8 @@ def merge_into_archive(spark: SparkSession, path: str, batch: DataFrame) -> None
         affected = archived.where(F.col("departureDate").isin(dates))
     merged = latest_archive(affected.unionByName(batch)).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "departureDate")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("departureDate")
         .parquet(path)

@@ -30,9 +30,15 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_facts_by_date(facts: DataFrame, path: str) -> None:
-    """Writes facts partitioned by ``departureDate``, replacing only those dates."""
+    """Writes facts partitioned by ``departureDate``, replacing only those dates.
+
+    Rows are rebalanced on the date first, so each date is written by one
+    task into few files; adaptive execution splits a date that is too large
+    for one task and merges small ones.
+    """
     (
-        facts.write.mode("overwrite")
+        facts.hint("rebalance", "departureDate")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("departureDate")
