@@ -124,11 +124,8 @@ def refresh_facts_by_date(
         timetables = timetables.where(F.col("departureDate").isin(dates))
     # The dates actually written are observed during the write itself; they
     # are a subset of the touched dates, so the set stays small.
-    written = Observation("refreshed_dates")
-    facts = delay_facts(positions, timetables, keep_date=True).observe(
-        written, F.collect_set("departureDate").alias("dates")
-    )
-    write_facts_by_date(facts, path)
+    written = Observation()
+    write_facts_by_date(delay_facts(positions, timetables, keep_date=True), path, written)
     if dates:
         kept = set(written.get["dates"])
         empty_dates(spark, path, [d for d in dates if d not in kept])

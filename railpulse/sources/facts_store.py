@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,16 +29,19 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTS).parquet(path)
 
 
-def write_facts_by_date(facts: DataFrame, path: str) -> None:
+def write_facts_by_date(facts: DataFrame, path: str, written: Observation | None = None) -> None:
     """Writes facts partitioned by ``departureDate``, replacing only those dates.
 
     Rows are rebalanced on the date first, so each date is written by one
     task into few files; adaptive execution splits a date that is too large
-    for one task and merges small ones.
+    for one task and merges small ones.  With ``written``, the set of dates
+    written is observed during the write as ``dates``.
     """
+    rows = facts.hint("rebalance", "departureDate")
+    if written is not None:
+        rows = rows.observe(written, F.collect_set("departureDate").alias("dates"))
     (
-        facts.hint("rebalance", "departureDate")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("departureDate")
