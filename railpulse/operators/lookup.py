@@ -1,7 +1,7 @@
 """Remote timetable lookup: one request per distinct run, on the executors.
 
 Requests run inside ``mapInPandas`` tasks: each task opens one client from
-the transport, issues its requests one after another and returns status,
+the transport, keeps a few requests in flight on it and returns status,
 body and error for every request, failures included.  Concurrency is the
 number of partitions the runs are spread over, set explicitly because the
 number of partitions a shuffle leaves is sized by bytes, not by latency.
@@ -17,6 +17,7 @@ import datetime as dt
 import urllib.error
 import urllib.request
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable, Iterator
 
@@ -70,33 +71,41 @@ class UnconfiguredTransport:
         return lambda path: (None, None, self.message)
 
 
-def fetch_payloads(requests: DataFrame, transport, partitions: int = 8) -> DataFrame:
+def fetch_payloads(
+    requests: DataFrame, transport, partitions: int = 8, per_task: int = 4
+) -> DataFrame:
     """Issues one request per row of ``requests`` and keeps every outcome.
 
     ``requests`` has ``trainNumber``, ``departureDate`` and ``request_path``.
+    Each task keeps at most ``per_task`` requests in flight on one client,
+    so the service sees at most ``partitions * per_task`` at a time.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport.open()
-        for pdf in batches:
-            stamps, statuses, bodies, errors = [], [], [], []
-            for path in pdf["request_path"]:
-                stamps.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-                status, body, error = get(path)
-                statuses.append(status)
-                bodies.append(body)
-                errors.append(error)
-            yield pd.DataFrame(
-                {
-                    "trainNumber": pdf["trainNumber"],
-                    "departureDate": pdf["departureDate"],
-                    "request_path": pdf["request_path"],
-                    "requested_at": stamps,
-                    "status": pd.array(statuses, dtype="Int32"),
-                    "body": bodies,
-                    "error": errors,
-                }
-            )
+
+        def timed(path: str):
+            started = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
+            return (started, *get(path))
+
+        with ThreadPoolExecutor(max_workers=max(per_task, 1)) as pool:
+            for pdf in batches:
+                results = list(pool.map(timed, pdf["request_path"]))
+                stamps = [r[0] for r in results]
+                statuses = [r[1] for r in results]
+                bodies = [r[2] for r in results]
+                errors = [r[3] for r in results]
+                yield pd.DataFrame(
+                    {
+                        "trainNumber": pdf["trainNumber"],
+                        "departureDate": pdf["departureDate"],
+                        "request_path": pdf["request_path"],
+                        "requested_at": stamps,
+                        "status": pd.array(statuses, dtype="Int32"),
+                        "body": bodies,
+                        "error": errors,
+                    }
+                )
 
     return (
         requests.select("trainNumber", "departureDate", "request_path")

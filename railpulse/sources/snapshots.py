@@ -36,8 +36,7 @@ def snapshot_elements(snapshots: DataFrame) -> DataFrame:
     Bodies that are NULL, not JSON, truncated, bare objects or empty arrays
     give no rows.
     """
-    arrays = F.when(F.json_array_length("body").isNotNull(), json_elements(F.col("body")))
-    return snapshots.select("snapshot_id", "captured_at", F.explode(arrays).alias("element"))
+    return snapshots.select("snapshot_id", "captured_at", F.explode(json_elements(F.col("body"))).alias("element"))
 
 
 def decode_element(element: Column) -> Column:
