@@ -43,26 +43,32 @@ LOOKUP_SERVICE_CONF = "railpulse.lookup.baseUrl"
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions table under ``data_dir``."""
     return read_table(spark, data_dir, "positions", POSITIONS)
 
 
 def _timetables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored timetables under ``data_dir``."""
     return read_table(spark, data_dir, "timetables", TIMETABLES)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lookup log under ``data_dir``."""
     return read_table(spark, data_dir, "responses", RESPONSES)
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled payloads under ``data_dir``."""
     return read_table(spark, data_dir, "snapshots", SNAPSHOTS)
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored delay facts under ``data_dir``."""
     return read_table(spark, data_dir, "delay_facts", DATED_FACTS)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host metric readings under ``data_dir``."""
     return read_table(spark, data_dir, "metric_samples", METRIC_SAMPLES)
 
 
@@ -77,6 +83,7 @@ def build_delay_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_delay_facts_from_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job fed from the stored lookup log; returns the facts written."""
     out = work_dir(spark, "delay-facts-from-responses")
     build_delay_facts_from_responses(
         spark, table_path(data_dir, "positions"), table_path(data_dir, "responses"), out
@@ -85,10 +92,12 @@ def build_delay_facts_from_responses_job(spark: SparkSession, data_dir: str) ->
 
 
 def stage_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each stage of the batch job (positions, runs, timetables found, valid journeys, facts)."""
     return journeys.stage_counts(_positions(spark, data_dir), _timetables(spark, data_dir))
 
 
 def top_routes_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: positions and stored timetables to the fifteen most delayed routes."""
     facts = journeys.delay_facts(_positions(spark, data_dir), _timetables(spark, data_dir))
     return reports.top_delayed_routes(facts)
 
@@ -116,10 +125,12 @@ def upsert_facts_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per train run sighted in positions."""
     return runs.distinct_runs(_positions(spark, data_dir))
 
 
 def lookup_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request path the timetable lookup issues for every sighted run."""
     return runs.lookup_requests(_positions(spark, data_dir))
 
 
@@ -132,19 +143,23 @@ def quarantine_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs_for_capture_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs sighted in the standard capture-date range, with sightings and first and last capture."""
     return runs.runs_for_capture_dates(_positions(spark, data_dir), *CAPTURE_RANGE)
 
 
 def runs_without_timetable_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sighted runs with no stored timetable, to be looked up."""
     return runs.runs_without_timetable(_positions(spark, data_dir), _timetables(spark, data_dir))
 
 
 def run_timetables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored timetable of every sighted run."""
     sighted_runs = runs.distinct_runs(_positions(spark, data_dir))
     return timetables.run_timetables(sighted_runs, _timetables(spark, data_dir))
 
 
 def journey_endpoints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin and terminus of each run's latest timetable, with the raw origin times."""
     return journeys.endpoints_report(_timetables(spark, data_dir))
 
 
@@ -156,6 +171,7 @@ def invalid_journeys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_pending_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose origin has no actual time yet and that are recent enough to look up again."""
     return journeys.refetch_pending_runs(_timetables(spark, data_dir), REFETCH_HORIZON)
 
 
@@ -169,14 +185,17 @@ def merge_timetable_archive_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def decode_timetable_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful raw lookups decoded to typed timetables."""
     return timetables.decode_responses(_responses(spark, data_dir))
 
 
 def lookup_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lookup requests and runs ended in each outcome, for monitoring."""
     return timetables.lookup_outcomes(_responses(spark, data_dir))
 
 
 def lookup_failures_to_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs never answered with a usable timetable, with their attempt history."""
     return timetables.lookup_failures_to_retry(_responses(spark, data_dir))
 
 
@@ -199,43 +218,53 @@ def fetch_timetables_remote_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def delay_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean late delay of every train type."""
     return reports.delay_by_type(_facts(spark, data_dir))
 
 
 def top_delayed_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's ten most delayed train types."""
     return reports.top_delayed_types(_facts(spark, data_dir))
 
 
 def route_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delay statistics of every directed route."""
     return reports.route_stats(_facts(spark, data_dir))
 
 
 def frequent_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes with at least three late runs."""
     return reports.frequent_routes(reports.route_stats(_facts(spark, data_dir)))
 
 
 def top_delayed_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's fifteen most delayed routes."""
     return reports.top_delayed_routes(_facts(spark, data_dir))
 
 
 def route_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's summary figures over the fifteen-route report."""
     return reports.route_summary(reports.top_delayed_routes(_facts(spark, data_dir)))
 
 
 def route_chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten worst routes as the route chart plots them."""
     return reports.route_chart_series(reports.top_delayed_routes(_facts(spark, data_dir)))
 
 
 def summary_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the dashboard's summary tiles."""
     top = reports.top_delayed_routes(_facts(spark, data_dir))
     return reports.summary_labels(reports.route_summary(top))
 
 
 def route_display_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen-route report as the dashboard table shows it."""
     return reports.route_display(reports.top_delayed_routes(_facts(spark, data_dir)))
 
 
 def delay_class_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many departures left late, on time and early."""
     return reports.delay_class_counts(_facts(spark, data_dir))
 
 
@@ -243,10 +272,12 @@ def delay_class_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute means of every host metric."""
     return alerts.period_means(_samples(spark, data_dir))
 
 
 def cpu_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host periods whose CPU mean stays above 80 for two periods in a row."""
     return alerts.cpu_alarm(_samples(spark, data_dir))
 
 
@@ -254,14 +285,17 @@ def cpu_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls worth landing: successful and with a non-empty array body."""
     return snapshots.usable_snapshots(_snapshots(spark, data_dir))
 
 
 def decode_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reported train of every polled payload."""
     return snapshots.decode_snapshots(_snapshots(spark, data_dir))
 
 
 def capture_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing partition values and file stamp of every poll."""
     return snapshots.capture_partition_values(_snapshots(spark, data_dir))
 
 
@@ -273,6 +307,7 @@ def landed_snapshot_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def landed_positions_with_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Landed position objects under ``path`` with their poll id and capture date."""
     return scan_positions(spark, path).select(
         "snapshot_id",
         "captured_at",
@@ -293,6 +328,7 @@ def land_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_facts_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the stored facts as CSV with a header and returns them read back."""
     out = work_dir(spark, "facts-csv")
     facts_store.export_csv(_facts(spark, data_dir), out)
     return facts_store.read_csv_export(spark, out)
