@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Runs one command; returns the process exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"railpulse-{args.command}").getOrCreate()
     fmt = "json" if getattr(args, "json", False) else "parquet"

@@ -85,6 +85,7 @@ def is_valid_journey() -> Column:
 
 
 def valid_journeys(journeys: DataFrame) -> DataFrame:
+    """Keeps journeys with both a departure stop and an arrival stop."""
     return journeys.where(is_valid_journey())
 
 

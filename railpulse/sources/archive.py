@@ -34,6 +34,7 @@ def write_archive(timetables: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive in the columns of the timetables table (date kept as text)."""
     return spark.read.schema(TIMETABLES).parquet(path).select(*TIMETABLES.fieldNames())
 
 

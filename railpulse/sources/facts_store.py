@@ -26,6 +26,7 @@ def write_facts(facts: DataFrame, path: str) -> None:
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Facts written by ``write_facts``, with their fixed column types."""
     return spark.read.schema(FACTS).parquet(path)
 
 

@@ -31,6 +31,7 @@ def route_stats_stream(facts: DataFrame) -> DataFrame:
 
 
 def labelled(stats: DataFrame) -> DataFrame:
+    """Adds the ``origin → destination`` label in the report's column order."""
     return stats.select(
         *ROUTE_KEYS,
         route_label(F.col("departureStation"), F.col("destinationStation")).alias("route"),
