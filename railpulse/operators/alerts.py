@@ -68,11 +68,22 @@ def sustained_breaches(
         F.timestamp_micros(F.unix_micros("period_start") + F.col("lag") * period_micros).alias("target"),
         "avg_value",
     )
+    vouchers = vouchers.withColumn("in_streak", F.lit(True))
+    if periods_in_row == 1:
+        # A lone breach still reports the mean before it, breaching or not.
+        previous = periods.where(F.col("avg_value").isNotNull()).select(
+            *keys,
+            F.lit(1).alias("lag"),
+            F.timestamp_micros(F.unix_micros("period_start") + period_micros).alias("target"),
+            "avg_value",
+            F.lit(False).alias("in_streak"),
+        )
+        vouchers = vouchers.unionByName(previous)
     return (
         vouchers.groupBy(*keys, "target")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.when(F.col("lag") == 0, F.col("avg_value"))).alias("avg_value"),
+            F.count_if(F.col("in_streak")).alias("n"),
+            F.max(F.when(F.col("in_streak") & (F.col("lag") == 0), F.col("avg_value"))).alias("avg_value"),
             F.max(F.when(F.col("lag") == 1, F.col("avg_value"))).alias("prev_avg_value"),
         )
         .where((F.col("n") == periods_in_row) & F.col("avg_value").isNotNull())
