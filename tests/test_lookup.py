@@ -66,3 +66,13 @@ def test_stored_lookup_log_feeds_the_responses_job(spark, scratch):
     build_delay_facts_from_responses(spark, positions_path, log_path, out)
     facts = {(r.trainNumber, r.departureStation, r.delay_minutes) for r in spark.read.parquet(out).collect()}
     assert facts == {(1, "AAA", 2), (2, "AAA", 5)}
+
+
+def test_http_transport_records_unreachable_service(spark):
+    from railpulse.operators.lookup import HttpTransport
+
+    # ".invalid" never resolves, so no request leaves the machine
+    transport = HttpTransport("http://timetables.invalid", timeout=2.0)
+    fetched = fetch_payloads(lookup_requests(positions(spark)), transport, partitions=2).collect()
+    assert len(fetched) == 9
+    assert all(r.status is None and r.body is None and r.error for r in fetched)
