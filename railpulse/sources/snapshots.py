@@ -91,9 +91,8 @@ def landed_line(element: Column) -> Column:
     )
 
 
-def landing_rows(snapshots: DataFrame) -> DataFrame:
-    """Usable polls, one per id, as landed lines with their partition values."""
-    polls = usable_snapshots(snapshots).dropDuplicates(["snapshot_id"])
+def landing_lines(polls: DataFrame) -> DataFrame:
+    """Landed lines of already filtered, deduplicated polls, with partition values."""
     parts = capture_partitions(F.col("captured_at"))
     return snapshot_elements(polls).select(
         landed_line(F.col("element")).alias("value"),
@@ -104,6 +103,11 @@ def landing_rows(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def landing_rows(snapshots: DataFrame) -> DataFrame:
+    """Usable polls, one per id, as landed lines with their partition values."""
+    return landing_lines(usable_snapshots(snapshots).dropDuplicates(["snapshot_id"]))
+
+
 def land_snapshots(snapshots: DataFrame, path: str) -> None:
     """Lands usable polls under ``path``; landing a poll again replaces its folder."""
     (

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from railpulse.sources.snapshots import PARTITIONS, landing_rows, usable_snapshots
+from railpulse.sources.snapshots import PARTITIONS, landing_lines, usable_snapshots
 from railpulse.streaming import DEFAULT_TRIGGER
 
 
 def snapshot_landing_stream(snapshots: DataFrame) -> DataFrame:
     """Landed lines of usable polls, each ``snapshot_id`` once over the stream."""
     polls = usable_snapshots(snapshots).dropDuplicates(["snapshot_id"])
-    return landing_rows(polls)
+    return landing_lines(polls)
 
 
 def start_snapshot_ingest(
