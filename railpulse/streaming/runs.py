@@ -5,11 +5,16 @@ for a horizon of event time (capture time): a run is forgotten once the
 watermark has moved past its first sighting by the horizon, and a sighting
 older than the watermark is dropped.  The batch job over all positions stays
 the authority; the stream trades that exactness for not rescanning history.
+
+Facts of new runs are joined per micro-batch with the stored journeys of
+only the departure dates in that micro-batch, so a date-partitioned journeys
+table is read a few folders at a time rather than in full for every batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.operators.journeys import facts_from_journeys, latest_journeys
@@ -66,6 +71,40 @@ def start_new_runs(
     return _start_append(new_runs_stream(positions, horizon), path, checkpoint, trigger)
 
 
+# Above this many departure dates in one micro-batch the journeys are
+# filtered by a join instead of a list.
+MAX_LISTED_DATES = 10_000
+
+
+def facts_batch_writer(journeys: DataFrame, path: str):
+    """The ``foreachBatch`` function of the fact stream.
+
+    Each micro-batch of new runs is joined only with the journeys of its own
+    departure dates (a short list, so a date-partitioned journeys table is
+    pruned to those folders), and its facts replace the folder of its batch
+    id, so a replayed batch never adds rows twice.
+    """
+
+    def write(runs: DataFrame, batch_id: int) -> None:
+        runs = runs.persist()
+        try:
+            dates = [r[0] for r in runs.select("departureDate").distinct().limit(MAX_LISTED_DATES + 1).collect()]
+            if len(dates) > MAX_LISTED_DATES:
+                wanted = runs.select(F.col("departureDate").alias(RUN_DATE)).distinct()
+                candidates = journeys.join(wanted, RUN_DATE, "left_semi")
+            else:
+                candidates = journeys.where(F.col(RUN_DATE).isin(dates))
+            cond = (runs["trainNumber"] == candidates[RUN_TRAIN]) & (
+                runs["departureDate"] == candidates[RUN_DATE]
+            )
+            facts = facts_from_journeys(runs.join(candidates, cond, "inner").select(candidates["*"]))
+            facts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            runs.unpersist()
+
+    return write
+
+
 def start_delay_facts(
     positions: DataFrame,
     journeys: DataFrame,
@@ -74,5 +113,18 @@ def start_delay_facts(
     horizon: str = HORIZON,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Appends the facts of newly seen runs to the Parquet facts table at ``path``."""
-    return _start_append(delay_facts_stream(positions, journeys, horizon), path, checkpoint, trigger)
+    """Appends the facts of newly seen runs to the table at ``path``.
+
+    The table holds one ``batch_id=<n>`` folder per micro-batch; read it with
+    ``streaming.metrics.read_batches``.  ``journeys`` is keyed like
+    ``run_journeys``; partition it by ``_run_date`` to let each micro-batch
+    read only its dates.
+    """
+    return (
+        new_runs_stream(positions, horizon)
+        .writeStream.foreachBatch(facts_batch_writer(journeys, path))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )

@@ -59,9 +59,11 @@ def test_fact_stream_equals_batch_facts(spark, scratch):
     run(start_delay_facts(read_stream(spark, src, POSITIONS, 1), journeys, out, ckpt))
     add_file(spark, src, [position(2, D, T0 + dt.timedelta(minutes=5)), position(5, D, T0)], POSITIONS)
     run(start_delay_facts(read_stream(spark, src, POSITIONS, 1), journeys, out, ckpt))
-    rows = sorted((r.trainNumber, r.departureStation, r.destinationStation, r.delay_minutes) for r in spark.read.parquet(out).collect())
+    run(start_delay_facts(read_stream(spark, src, POSITIONS, 1), journeys, out, ckpt))
+    stored = read_batches(spark, out)
+    rows = sorted((r.trainNumber, r.departureStation, r.destinationStation, r.delay_minutes) for r in stored.collect())
     assert rows == [(1, "AAA", "BBB", 3), (2, "AAA", "BBB", 3)]
-    assert spark.read.parquet(out).columns == FACTS.fieldNames()
+    assert stored.columns == FACTS.fieldNames()
 
 
 def reading(i, host, at, value, metric="cpu_utilization"):
