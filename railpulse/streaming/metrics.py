@@ -7,21 +7,25 @@ already closed are dropped.
 
 The alarm needs the period before each closed period, and a streak can
 cross micro-batches, so it is not computed inside a batch alone.  Every
-micro-batch appends its closed periods to a table (a folder per batch id,
-overwritten on retry, so a replayed batch never duplicates rows) and then
-flags the newly closed periods against that table.  A period's predecessor
-always closes in the same or an earlier batch, because the watermark only
-moves forward.
+micro-batch appends its closed periods to a table and then flags the newly
+closed periods against that table.  Both tables are laid out by period
+date, then batch id (``streaming.batches``), so a replayed batch replaces its
+own rows and the streak check reads only the days it needs.  A period's
+predecessor always closes in the same or an earlier batch, because the
+watermark only moves forward.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from railpulse.functions.clock import utc_date
 from railpulse.operators.alerts import PERIOD_SECONDS, period_means, sustained_breaches
 from railpulse.streaming import DEFAULT_TRIGGER
+from railpulse.streaming.batches import BATCH, batch_table_schema, read_batch_table, write_batch
 
 LATENESS = "6 hours"
 
@@ -55,9 +59,40 @@ def start_period_means(
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written one ``batch_id=<n>`` folder per micro-batch, without that column."""
-    return spark.read.parquet(path).drop("batch_id")
+PERIOD_DATE = "period_date"
+
+# Closed periods and flagged periods as the alarm stores them.
+CLOSED_PERIODS = batch_table_schema(
+    T.StructType(
+        [
+            T.StructField("host", T.StringType()),
+            T.StructField("period_start", T.TimestampType()),
+            T.StructField("period_end", T.TimestampType()),
+            T.StructField("n_samples", T.LongType()),
+            T.StructField("avg_value", T.DoubleType()),
+        ]
+    ),
+    PERIOD_DATE,
+    T.DateType(),
+)
+FLAGGED_PERIODS = batch_table_schema(
+    T.StructType(
+        [
+            T.StructField("host", T.StringType()),
+            T.StructField("period_start", T.TimestampType()),
+            T.StructField("period_end", T.TimestampType()),
+            T.StructField("avg_value", T.DoubleType()),
+            T.StructField("prev_avg_value", T.DoubleType()),
+        ]
+    ),
+    PERIOD_DATE,
+    T.DateType(),
+)
+
+
+def read_alarms(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """Every flagged period the alarm has stored."""
+    return read_batch_table(spark, alerts_path, FLAGGED_PERIODS).drop(PERIOD_DATE, BATCH)
 
 
 def alarm_batch_writer(
@@ -67,24 +102,38 @@ def alarm_batch_writer(
     periods_in_row: int = 2,
     period_seconds: int = PERIOD_SECONDS,
 ):
-    """The ``foreachBatch`` function of the alarm: store periods, then flag them."""
+    """The ``foreachBatch`` function of the alarm: store periods, then flag them.
+
+    The closed periods of the micro-batch are stored first; the streak check
+    then reads back only the stored periods from the earliest one a streak
+    ending in this batch can start at, pruned to their dates.
+    """
     span_micros = (periods_in_row - 1) * period_seconds * 1_000_000
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{means_path}/batch_id={batch_id}")
-        closed = spark.read.parquet(f"{means_path}/batch_id={batch_id}")
+        dated = batch.withColumn(PERIOD_DATE, utc_date(F.col("period_start")))
+        write_batch(dated, means_path, batch_id, PERIOD_DATE)
+        stored = read_batch_table(spark, means_path, CLOSED_PERIODS)
+        closed = stored.where(F.col(BATCH) == batch_id)
         bounds = closed.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).first()
         if bounds["lo"] is None:
-            return
-        lo = F.timestamp_micros(F.unix_micros(F.lit(bounds["lo"])) - span_micros)
-        history = read_batches(spark, means_path).where(
-            (F.col("period_start") >= lo) & (F.col("period_start") <= F.lit(bounds["hi"]))
-        )
-        flagged = sustained_breaches(history, threshold, periods_in_row, period_seconds).join(
-            closed.select("host", "period_start"), ["host", "period_start"], "left_semi"
+            flagged = spark.createDataFrame([], FLAGGED_PERIODS).drop(PERIOD_DATE, BATCH)
+        else:
+            lo = F.timestamp_micros(F.unix_micros(F.lit(bounds["lo"])) - span_micros)
+            hi = F.lit(bounds["hi"])
+            history = stored.where(
+                (F.col(PERIOD_DATE) >= utc_date(lo))
+                & (F.col(PERIOD_DATE) <= utc_date(hi))
+                & (F.col("period_start") >= lo)
+                & (F.col("period_start") <= hi)
+            )
+            flagged = sustained_breaches(history, threshold, periods_in_row, period_seconds).join(
+                closed.select("host", "period_start"), ["host", "period_start"], "left_semi"
+            )
+        write_batch(
+            flagged.withColumn(PERIOD_DATE, utc_date(F.col("period_start"))), alerts_path, batch_id, PERIOD_DATE
         )
-        flagged.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
 
     return write
 

@@ -13,15 +13,17 @@ table is read a few folders at a time rather than in full for every batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.operators.journeys import facts_from_journeys, latest_journeys
 from railpulse.operators.runs import has_run_key
 from railpulse.operators.timetables import RUN_DATE, RUN_TRAIN
-from railpulse.schemas import RUN_KEYS
+from railpulse.schemas import DATED_FACTS, FACT_COLUMNS, RUN_KEYS
 from railpulse.streaming import DEFAULT_TRIGGER
+from railpulse.streaming.batches import batch_table_schema, read_batch_table, write_batch
 
 HORIZON = "2 days"
 
@@ -81,8 +83,8 @@ def facts_batch_writer(journeys: DataFrame, path: str):
 
     Each micro-batch of new runs is joined only with the journeys of its own
     departure dates (a short list, so a date-partitioned journeys table is
-    pruned to those folders), and its facts replace the folder of its batch
-    id, so a replayed batch never adds rows twice.
+    pruned to those folders).  Its facts are stored by departure date, then
+    batch id, so a replayed batch never adds rows twice.
     """
 
     def write(runs: DataFrame, batch_id: int) -> None:
@@ -97,14 +99,22 @@ def facts_batch_writer(journeys: DataFrame, path: str):
             cond = (runs["trainNumber"] == candidates[RUN_TRAIN]) & (
                 runs["departureDate"] == candidates[RUN_DATE]
             )
-            facts = facts_from_journeys(runs.join(candidates, cond, "inner").select(candidates["*"]))
-            facts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            joined = runs.join(candidates, cond, "inner").select(candidates["*"])
+            write_batch(facts_from_journeys(joined, keep_date=True), path, batch_id, "departureDate")
         finally:
             runs.unpersist()
 
     return write
 
 
+STREAM_FACTS = batch_table_schema(DATED_FACTS, "departureDate", T.StringType())
+
+
+def read_stream_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The facts a fact stream has stored, in the fact columns."""
+    return read_batch_table(spark, path, STREAM_FACTS).select(*FACT_COLUMNS)
+
+
 def start_delay_facts(
     positions: DataFrame,
     journeys: DataFrame,
@@ -115,8 +125,7 @@ def start_delay_facts(
 ) -> StreamingQuery:
     """Appends the facts of newly seen runs to the table at ``path``.
 
-    The table holds one ``batch_id=<n>`` folder per micro-batch; read it with
-    ``streaming.metrics.read_batches``.  ``journeys`` is keyed like
+    Read the table with ``read_stream_facts``.  ``journeys`` is keyed like
     ``run_journeys``; partition it by ``_run_date`` to let each micro-batch
     read only its dates.
     """

@@ -9,9 +9,9 @@ from railpulse.plans.jobs import landed_snapshot_rows
 from railpulse.schemas import DATED_FACTS, FACTS, METRIC_SAMPLES, POSITIONS, SNAPSHOTS, TIMETABLES
 from railpulse.streaming import read_stream
 from railpulse.streaming.collector import start_snapshot_ingest
-from railpulse.streaming.metrics import read_batches, start_cpu_alarm, start_period_means
+from railpulse.streaming.metrics import read_alarms, start_cpu_alarm, start_period_means
 from railpulse.streaming.routes import start_route_stats
-from railpulse.streaming.runs import run_journeys, start_delay_facts, start_new_runs
+from railpulse.streaming.runs import read_stream_facts, run_journeys, start_delay_facts, start_new_runs
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 6, tzinfo=UTC)
@@ -60,7 +60,7 @@ def test_fact_stream_equals_batch_facts(spark, scratch):
     add_file(spark, src, [position(2, D, T0 + dt.timedelta(minutes=5)), position(5, D, T0)], POSITIONS)
     run(start_delay_facts(read_stream(spark, src, POSITIONS, 1), journeys, out, ckpt))
     run(start_delay_facts(read_stream(spark, src, POSITIONS, 1), journeys, out, ckpt))
-    stored = read_batches(spark, out)
+    stored = read_stream_facts(spark, out)
     rows = sorted((r.trainNumber, r.departureStation, r.destinationStation, r.delay_minutes) for r in stored.collect())
     assert rows == [(1, "AAA", "BBB", 3), (2, "AAA", "BBB", 3)]
     assert stored.columns == FACTS.fieldNames()
@@ -89,7 +89,7 @@ def test_alarm_flags_streaks_across_batches_and_restarts(spark, scratch):
     add_file(spark, src, [reading(999, None, T0 + dt.timedelta(days=1), None)], METRIC_SAMPLES)
     run(start())
     run(start())
-    got = sorted((r.period_start, r.avg_value, r.prev_avg_value) for r in read_batches(spark, flags).collect())
+    got = sorted((r.period_start, r.avg_value, r.prev_avg_value) for r in read_alarms(spark, flags).collect())
     start_of = lambda k: (T0 + dt.timedelta(seconds=300 * k)).replace(tzinfo=None)
     assert got == [(start_of(1), 81.0, 90.0), (start_of(6), 99.0, 99.0), (start_of(7), 99.0, 99.0)]
     batch_rows = [r for batch in rows for r in batch]
