@@ -17,6 +17,8 @@ watermark only moves forward.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,36 +106,38 @@ def alarm_batch_writer(
 ):
     """The ``foreachBatch`` function of the alarm: store periods, then flag them.
 
-    The closed periods of the micro-batch are stored first; the streak check
-    then reads back only the stored periods from the earliest one a streak
-    ending in this batch can start at, pruned to their dates.
+    The closed periods of the micro-batch are stored first.  The streak check
+    then reads back only the date folders a streak ending in this batch can
+    reach (from the earliest period it can start at to the latest closed
+    one), so no read lists the whole table.
     """
-    span_micros = (periods_in_row - 1) * period_seconds * 1_000_000
+    span = dt.timedelta(seconds=(periods_in_row - 1) * period_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.withColumn(PERIOD_DATE, utc_date(F.col("period_start")))
-        write_batch(dated, means_path, batch_id, PERIOD_DATE)
-        stored = read_batch_table(spark, means_path, CLOSED_PERIODS)
-        closed = stored.where(F.col(BATCH) == batch_id)
-        bounds = closed.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).first()
-        if bounds["lo"] is None:
-            flagged = spark.createDataFrame([], FLAGGED_PERIODS).drop(PERIOD_DATE, BATCH)
-        else:
-            lo = F.timestamp_micros(F.unix_micros(F.lit(bounds["lo"])) - span_micros)
-            hi = F.lit(bounds["hi"])
-            history = stored.where(
-                (F.col(PERIOD_DATE) >= utc_date(lo))
-                & (F.col(PERIOD_DATE) <= utc_date(hi))
-                & (F.col("period_start") >= lo)
-                & (F.col("period_start") <= hi)
-            )
-            flagged = sustained_breaches(history, threshold, periods_in_row, period_seconds).join(
-                closed.select("host", "period_start"), ["host", "period_start"], "left_semi"
+        closed = batch.withColumn(PERIOD_DATE, utc_date(F.col("period_start"))).persist()
+        try:
+            write_batch(closed, means_path, batch_id, PERIOD_DATE)
+            bounds = closed.agg(F.min(PERIOD_DATE).alias("lo"), F.max(PERIOD_DATE).alias("hi")).first()
+            if bounds["lo"] is None:
+                flagged = spark.createDataFrame([], FLAGGED_PERIODS).drop(PERIOD_DATE, BATCH)
+            else:
+                first_day = bounds["lo"] - dt.timedelta(days=span.days + 1)
+                days = [first_day + dt.timedelta(days=i) for i in range((bounds["hi"] - first_day).days + 1)]
+                folders = ",".join(d.isoformat() for d in days)
+                history = (
+                    spark.read.schema(CLOSED_PERIODS)
+                    .option("basePath", means_path)
+                    .parquet(f"{means_path}/{PERIOD_DATE}={{{folders}}}")
+                )
+                flagged = sustained_breaches(history, threshold, periods_in_row, period_seconds).join(
+                    closed.select("host", "period_start"), ["host", "period_start"], "left_semi"
+                )
+            write_batch(
+                flagged.withColumn(PERIOD_DATE, utc_date(F.col("period_start"))), alerts_path, batch_id, PERIOD_DATE
             )
-        write_batch(
-            flagged.withColumn(PERIOD_DATE, utc_date(F.col("period_start"))), alerts_path, batch_id, PERIOD_DATE
-        )
+        finally:
+            closed.unpersist()
 
     return write
 
