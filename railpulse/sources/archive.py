@@ -2,7 +2,8 @@
 
 The archive is Parquet partitioned by departure date.  Merging a batch of
 new fetches rewrites only the dates the batch touches: the archived rows of
-those dates and the batch are reduced to the latest fetch per run, the
+those dates (read from their folders alone, without listing the rest of the
+archive) and the batch are reduced to the latest fetch per run, the
 result is checkpointed (so the write no longer reads the folder it
 replaces), and the dates are swapped in with dynamic partition overwrite.
 Merging the same batch twice changes nothing, because the newer fetch wins
@@ -12,11 +13,10 @@ and tied fetches are copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railpulse.operators.timetables import latest_archive
 from railpulse.schemas import TIMETABLES
-from railpulse.storage import checkpoint_root
+from railpulse.storage import checkpoint_root, read_partitions
 
 # Above this many touched dates the merge filters by a join instead of a list.
 MAX_LISTED_DATES = 10_000
@@ -54,12 +54,14 @@ def merge_into_archive(spark: SparkSession, path: str, batch: DataFrame) -> None
     """Upserts ``batch`` into the archive at ``path``; newer fetches win per run."""
     checkpoint_root(spark)
     batch = batch.select(*TIMETABLES.fieldNames())
-    archived = read_archive(spark, path)
     dates = touched_dates(batch)
     if dates is None:
+        archived = read_archive(spark, path)
         affected = archived.join(batch.select("departureDate").distinct(), "departureDate", "left_semi")
     else:
-        affected = archived.where(F.col("departureDate").isin(dates))
+        affected = read_partitions(spark, path, "departureDate", dates, TIMETABLES).select(
+            *TIMETABLES.fieldNames()
+        )
     merged = latest_archive(affected.unionByName(batch)).checkpoint()
     (
         merged.hint("rebalance", "departureDate")

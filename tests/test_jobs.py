@@ -131,3 +131,15 @@ def test_refresh_empties_a_date_whose_facts_vanish(spark, scratch):
     assert normalise(facts_store.read_facts_by_date(spark, path).collect()) == normalise(
         journeys.delay_facts(positions, everything, keep_date=True).select(*DATED_FACTS.fieldNames()).collect()
     )
+
+
+def test_reading_partitions_skips_missing_folders(spark, scratch):
+    from railpulse.storage import read_partitions
+
+    t = dt.datetime(2026, 2, 1, 8, tzinfo=UTC)
+    path = f"{scratch}/facts"
+    rows = [(1, "A", "X", "Y", t, t, 0, "2026-02-01"), (2, "A", "X", "Y", t, t, 0, None)]
+    facts_store.write_facts_by_date(spark.createDataFrame(rows, DATED_FACTS), path)
+    got = read_partitions(spark, path, "departureDate", ["2026-02-01", "2026-02-09", None], DATED_FACTS)
+    assert sorted(r.trainNumber for r in got.collect()) == [1, 2]
+    assert read_partitions(spark, path, "departureDate", ["2030-01-01"], DATED_FACTS).collect() == []
