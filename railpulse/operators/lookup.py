@@ -19,7 +19,7 @@ import urllib.request
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Callable, Iterator
+from typing import Callable, Iterator, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +32,16 @@ from railpulse.schemas import TIMETABLE_PAYLOAD
 
 Result = tuple  # (status or None, body or None, error or None)
 
+
+class Transport(Protocol):
+    """Opens a client on an executor; the client answers one request path.
+
+    Implementations are pickled to the executors, so they hold settings only
+    and create their connections in ``open``.
+    """
+
+    def open(self) -> Callable[[str], Result]: ...
+
 FETCH_SCHEMA = (
     "trainNumber BIGINT, departureDate STRING, request_path STRING, "
     "requested_at TIMESTAMP, status INT, body STRING, error STRING"
@@ -72,7 +82,7 @@ class UnconfiguredTransport:
 
 
 def fetch_payloads(
-    requests: DataFrame, transport, partitions: int = 8, per_task: int = 4
+    requests: DataFrame, transport: Transport, partitions: int = 8, per_task: int = 4
 ) -> DataFrame:
     """Issues one request per row of ``requests`` and keeps every outcome.
 
@@ -131,7 +141,9 @@ def as_lookup_log(fetched: DataFrame) -> DataFrame:
     )
 
 
-def fetch_into_log(spark, requests: DataFrame, transport, log_path: str, partitions: int = 8) -> DataFrame:
+def fetch_into_log(
+    spark, requests: DataFrame, transport: Transport, log_path: str, partitions: int = 8
+) -> DataFrame:
     """Issues the requests once, appends every outcome to the log at ``log_path``.
 
     Returns the rows appended by this call, read back from storage: later
@@ -161,6 +173,6 @@ def decode_lookups(fetched: DataFrame) -> DataFrame:
     )
 
 
-def lookup_timetables(positions: DataFrame, transport, partitions: int = 8) -> DataFrame:
+def lookup_timetables(positions: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
     """Fetches the timetable of every distinct sighted run (NULL keys never asked)."""
     return decode_lookups(fetch_payloads(lookup_requests(positions), transport, partitions))
