@@ -59,3 +59,43 @@ def test_breaches_match_a_brute_force_scan(spark, means, threshold, n):
         if all(hot(host, k - i) for i in range(n))
     }
     assert got == expected
+
+
+def python_instant(text):
+    """Plain-Python reading of the same rule: full instant text with a zone."""
+    import re
+
+    from railpulse.functions.times import ISO_INSTANT
+
+    if text is None or not re.match(ISO_INSTANT, text):
+        return None
+    try:
+        parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return parsed.astimezone(UTC).replace(tzinfo=None)
+
+
+instant_texts = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    st.integers(min_value=1970, max_value=2100),
+    st.integers(min_value=1, max_value=13),
+    st.integers(min_value=1, max_value=31),
+    st.sampled_from(["T", " "]),
+    st.integers(min_value=0, max_value=25),
+    st.integers(min_value=0, max_value=59),
+    st.integers(min_value=0, max_value=59),
+    st.one_of(st.just(""), st.integers(min_value=1, max_value=6).flatmap(
+        lambda n: st.integers(min_value=0, max_value=10**n - 1).map(lambda v: "." + str(v).zfill(n)))),
+    st.sampled_from(["Z", "+02:00", "-05:30", "", "+0200"]),
+)
+
+
+@SLOW
+@given(st.lists(st.one_of(instant_texts, st.text(max_size=12), st.none()), min_size=1, max_size=100))
+def test_instant_parsing_matches_python(spark, texts):
+    from railpulse.functions import parse_instant
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_instant(F.col("t"))).collect()]
+    assert got == [python_instant(t) for t in texts]
