@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.functions.clock import capture_partitions
 from railpulse.functions.payloads import is_nonempty_array, json_elements, strict_text
@@ -39,17 +40,23 @@ def snapshot_elements(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("snapshot_id", "captured_at", F.explode(json_elements(F.col("body"))).alias("element"))
 
 
-def decode_element(element: Column) -> Column:
+def decode_element(element: Column, schema: T.StructType = POSITION_PAYLOAD) -> Column:
     """Typed fields of one position object (NULL fields when it is not an object)."""
-    return F.from_json(element, POSITION_PAYLOAD)
+    return F.from_json(element, schema)
 
 
-def decode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per reported train of every array body, keeping the capture time."""
+def decode_snapshots(snapshots: DataFrame, schema: T.StructType = POSITION_PAYLOAD) -> DataFrame:
+    """One row per reported train of every array body, keeping the capture time.
+
+    ``schema`` may add payload fields to the standard ones; they follow the
+    standard columns under their own names.
+    """
     p = F.col("p")
+    standard = set(POSITION_PAYLOAD.fieldNames())
+    extras = [p[f.name].alias(f.name) for f in schema.fields if f.name not in standard]
     return (
         snapshot_elements(snapshots)
-        .select("snapshot_id", "captured_at", decode_element(F.col("element")).alias("p"))
+        .select("snapshot_id", "captured_at", decode_element(F.col("element"), schema).alias("p"))
         .select(
             "snapshot_id",
             "captured_at",
@@ -60,6 +67,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
             p["accuracy"].alias("accuracy"),
             F.get(p["location"]["coordinates"], 0).alias("longitude"),
             F.get(p["location"]["coordinates"], 1).alias("latitude"),
+            *extras,
         )
     )
 

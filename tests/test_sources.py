@@ -133,3 +133,15 @@ def test_text_fields_of_another_json_type_are_null(spark, scratch):
     )
     rows = sorted(tuple(r)[:4] for r in decode_responses(responses).collect())
     assert rows == [(1, 1, None, "2026-03-05"), (2, None, "IC", None)]
+
+
+def test_decode_keeps_requested_extra_fields(spark):
+    from pyspark.sql import types as T
+
+    from railpulse.schemas import POSITION_PAYLOAD
+
+    wider = T.StructType(POSITION_PAYLOAD.fields + [T.StructField("operator", T.StringType())])
+    df = spark.createDataFrame(POLLS[:1], SNAPSHOTS)
+    rows = sorted((r.trainNumber, r.operator) for r in snapshots.decode_snapshots(df, wider).collect())
+    assert rows == [(1, None), (2, "xx")]
+    assert snapshots.decode_snapshots(df).columns[-1] == "latitude"
