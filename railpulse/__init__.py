@@ -16,5 +16,3 @@ Layout:
 * ``streaming``  - the incremental versions of the collector, run detection,
   fact building, route statistics and host alarms
 """
-
-__all__ = ["schemas"]
