@@ -15,3 +15,17 @@ def test_build_facts_and_alarm(spark, data_root, scratch, capsys):
     assert flagged == spark.read.parquet(f"{scratch}/alarm").count()
     assert main(["report", f"{scratch}/facts", "--routes", "3"]) == 0
     assert "Avg Delay (min)" in capsys.readouterr().out
+
+
+def test_ingest_lands_polls_until_caught_up(spark, data_root, scratch):
+    from railpulse.plans.jobs import landed_snapshot_rows
+
+    source = f"{scratch}/snapshots"
+    spark.read.parquet(f"{data_root}/sf0.01/snapshots.parquet").write.parquet(source)
+    args = ["ingest", source, f"{scratch}/landed", f"{scratch}/checkpoint", "--files-per-trigger", "1"]
+    assert main(args) == 0
+    assert main(args) == 0
+    landed = landed_snapshot_rows(spark, f"{scratch}/landed").collect()
+    usable = spark.read.parquet(source).where("status < 400 AND json_array_length(body) > 0")
+    expected = usable.dropDuplicates(["snapshot_id"]).selectExpr("sum(json_array_length(body))").first()[0]
+    assert len(landed) == expected
