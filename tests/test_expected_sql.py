@@ -25,6 +25,7 @@ CASES = [
     (jobs.route_chart_series_job, "operators/route_chart_series.sql"),
     (jobs.summary_labels_job, "operators/summary_labels.sql"),
     (jobs.delay_class_counts_job, "operators/delay_class_counts.sql"),
+    (jobs.route_display_job, "operators/route_display.sql"),
     (jobs.period_means_job, "operators/period_means.sql"),
     (jobs.cpu_alarm_job, "operators/cpu_alarm.sql"),
     (jobs.lookup_outcomes_job, "operators/lookup_outcomes.sql"),
