@@ -14,6 +14,7 @@ table; ``lookup_timetables`` decodes the same rows the stored log gives.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import urllib.error
 import urllib.request
 import uuid
@@ -50,14 +51,38 @@ FETCH_SCHEMA = (
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET ``base_url + path`` with a per-request timeout in seconds."""
+    """GET ``base_url + path`` with a per-request timeout in seconds.
+
+    Each worker thread keeps one HTTP session, so connections are reused
+    across the requests of a task (``requests`` when installed, else
+    ``urllib`` without keep-alive).
+    """
 
     base_url: str
     timeout: float = 10.0
 
     def open(self) -> Callable[[str], Result]:
-        opener = urllib.request.build_opener()
         base = self.base_url.rstrip("/") + "/"
+        try:
+            import requests
+        except ImportError:
+            return self._open_urllib(base)
+        local = threading.local()
+
+        def get(path: str) -> Result:
+            session = getattr(local, "session", None)
+            if session is None:
+                session = local.session = requests.Session()
+            try:
+                resp = session.get(base + path, timeout=self.timeout)
+                return resp.status_code, resp.text, None
+            except Exception as exc:  # timeouts, resets, DNS failures
+                return None, None, f"{type(exc).__name__}: {exc}"
+
+        return get
+
+    def _open_urllib(self, base: str) -> Callable[[str], Result]:
+        opener = urllib.request.build_opener()
 
         def get(path: str) -> Result:
             try:
