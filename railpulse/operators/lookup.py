@@ -198,6 +198,17 @@ def decode_lookups(fetched: DataFrame) -> DataFrame:
     )
 
 
-def lookup_timetables(positions: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
-    """Fetches the timetable of every distinct sighted run (NULL keys never asked)."""
-    return decode_lookups(fetch_payloads(lookup_requests(positions), transport, partitions))
+def lookup_timetables(
+    positions: DataFrame, transport: Transport, partitions: int = 8, log_path: str | None = None
+) -> DataFrame:
+    """Fetches the timetable of every distinct sighted run (NULL keys never asked).
+
+    With ``log_path`` every outcome is first stored in the lookup log there
+    and the timetables are decoded from the stored rows, so later actions do
+    not request again.  Without it the result is lazy: each action on it
+    sends the requests anew.
+    """
+    requests = lookup_requests(positions)
+    if log_path is not None:
+        return decode_lookups(fetch_into_log(positions.sparkSession, requests, transport, log_path, partitions))
+    return decode_lookups(fetch_payloads(requests, transport, partitions))

@@ -76,3 +76,25 @@ def test_http_transport_records_unreachable_service(spark):
     fetched = fetch_payloads(lookup_requests(positions(spark)), transport, partitions=2).collect()
     assert len(fetched) == 9
     assert all(r.status is None and r.body is None and r.error for r in fetched)
+
+
+def test_stored_lookup_does_not_request_again(spark, scratch):
+    # counts requests through a made-up service that remembers nothing else
+    counter = spark.sparkContext.accumulator(0)
+
+    class CountingTransport(FakeTransport):
+        def open(self):
+            inner = FakeTransport.open(self)
+
+            def get(path):
+                counter.add(1)
+                return inner(path)
+
+            return get
+
+    transport = CountingTransport(answers_for(DATE))
+    tts = lookup_timetables(positions(spark), transport, partitions=2, log_path=f"{scratch}/log")
+    first = sorted(r.trainNumber for r in tts.collect())
+    second = sorted(r.trainNumber for r in tts.collect())
+    assert first == second == [1, 2]
+    assert counter.value == 9
