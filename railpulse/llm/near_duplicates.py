@@ -118,10 +118,10 @@ def postings(nodes: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingle sets of ``nodes`` (node, doc_id), computed again from their texts."""
+    """The shingle sets of ``nodes`` (node, doc_id, signature), computed again from their texts."""
     texts = docs.alias("d").join(nodes.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")), "left_semi")
     sets = texts.select("text").mapInArrow(_full_sets, "node binary, shingles array<long>")
-    return sets.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    return sets.dropDuplicates(["node"]).join(nodes, "node").select("node", "shingles", "signature")
 
 
 def own_shingles(sets: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def own_shingles(sets: DataFrame) -> DataFrame:
 def _can_be_similar(a: str, b: str) -> Column:
     """Whether two nodes can reach the similarity, given the shingles that only they have."""
     most_common = F.least(F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own"))
-    least_union = F.greatest(F.col(f"{a}.size") + F.col(f"{b}.own"), F.col(f"{b}.size") + F.col(f"{a}.own"))
+    least_union = F.col(f"{a}.size") + F.col(f"{b}.size") - most_common
     return 100 * most_common >= SIMILAR_PERCENT * least_union
 
 
@@ -148,20 +148,14 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")]
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) that agree in enough coordinates and whose full sets are similar enough."""
-    signatures = nodes.select("node", "signature")
-    agreeing = (
-        pairs.join(signatures.toDF("a", "signature_a"), "a")
-        .join(signatures.toDF("b", "signature_b"), "b")
-        .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES)
-        .select("a", "b")
-    )
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     similar = (
-        agreeing.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
+        pairs.join(sets.toDF("a", "set_a", "signature_a"), "a")
+        .join(sets.toDF("b", "set_b", "signature_b"), "b")
+        .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES)
         .where(100 * common >= SIMILAR_PERCENT * union)
         .select("a", "b")
     )
@@ -181,7 +175,7 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     pivots = pivots.select("value", "p.node", "p.size", "p.own").alias("p")
     to_pivot = (F.col("p.value") == F.col("m.value")) & (F.col("p.node") != F.col("m.node")) & _can_be_similar("p", "m")
     with_pivot = stored(lists.alias("m").join(pivots, to_pivot).select(*_pair("p", "m")).distinct(), "near-pairs")
-    links = confirmed(with_pivot, listed, sets)
+    links = confirmed(with_pivot, sets)
     roots = connected_components(links)
 
     # Members of each list by component so far; those outside its largest one are compared with all others.
@@ -201,7 +195,7 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         & (first_common == F.col("o.value"))
     )
     rest = members.where("outside").alias("o").join(members.alias("m"), others).select(*_pair("o", "m"))
-    more = confirmed(rest.join(with_pivot, ["a", "b"], "left_anti"), listed, sets)
+    more = confirmed(rest.join(with_pivot, ["a", "b"], "left_anti"), sets)
     if more.isEmpty():
         return roots
     return connected_components(more.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
