@@ -2,9 +2,11 @@
 
 Every document is a small fingerprint on a stream: the digest of its text, its
 id and the file its content lies in.  A stateful aggregation keeps one entry
-per digest on disk and never lets it expire: the document that stays, where it
-lies and how many there are.  Later arrivals on the same checkpoint are
-compared with everything seen before.
+per digest in its checkpoint and never lets it expire: the document that stays,
+where it lies and how many there are.  Later arrivals on the same checkpoint are
+compared with everything seen before.  The session's state store holds the
+entries; for more of them than executors have memory, set the session to the
+RocksDB store, which keeps them on local disk.
 
 A digest seen before is a hit, not yet a copy: the texts behind all hits are
 then compared byte by byte.  Should different texts share a digest, their
@@ -28,7 +30,6 @@ from railpulse.storage import work_dir
 
 FINGERPRINT = "doc_id long, digest string, locator string"
 GROUP = "digest string, newest struct<doc_id: long, locator: string>, group_size long"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def text_digest(text: Column) -> Column:
@@ -39,9 +40,8 @@ def text_digest(text: Column) -> Column:
 def start_digest_groups(fingerprints: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Keeps one state entry per digest of a fingerprint stream and writes changed entries.
 
-    The session of ``fingerprints`` must use the RocksDB state store; see
-    ``digest_groups``.  Every micro-batch replaces its own folder of
-    ``output``, so a repeated batch changes nothing.
+    Every micro-batch replaces its own folder of ``output``, so a repeated
+    batch changes nothing.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -62,13 +62,9 @@ def start_digest_groups(fingerprints: DataFrame, output: str, checkpoint: str) -
 def digest_groups(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     """Brings the state in folder ``state`` up to date with the fingerprint files in ``arrivals``.
 
-    Returns the latest entry of every digest ever seen with that state.  A
-    session of its own carries the state store setting, so the caller's
-    settings stay as they are.
+    Returns the latest entry of every digest ever seen with that state.
     """
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    stream = session.readStream.schema(FINGERPRINT).parquet(arrivals)
+    stream = spark.readStream.schema(FINGERPRINT).parquet(arrivals)
     start_digest_groups(stream, f"{state}/groups", f"{state}/checkpoint").awaitTermination()
     # Entries only grow: the largest values of a digest are its latest ones.
     entries = spark.read.schema(GROUP).parquet(f"{state}/groups/batch=*")
