@@ -9,9 +9,9 @@ character pairs, learned from labelled samples.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ MODEL_KIND = "random"
 LEAST_RATIO = 10.0
 # Characters of candidates lie between '+' and 'z'.
 FIRST_CODE, N_CODES = ord("+"), ord("z") - ord("+") + 1
+# Weight of the overall frequencies in a model, in pairs seen after each character.
+PRIOR_PAIRS = 20.0
 # The models are fitted to at most this many strings of either kind.
 SAMPLE_STRINGS = 20_000
 
@@ -45,21 +47,27 @@ def pair_counts(samples: DataFrame) -> DataFrame:
     return pairs.groupBy("is_random", "pair").count()
 
 
+def transition_logs(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each character given the one before, from pair counts.
+
+    Where a character was seen little, the next one's overall frequency decides.
+    """
+    overall = counts.sum(axis=0) + 0.5
+    overall /= overall.sum()
+    return np.log((counts + PRIOR_PAIRS * overall) / (counts.sum(axis=1, keepdims=True) + PRIOR_PAIRS))
+
+
 def log_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each character given the one before.
 
-    The counts that come to the driver are bounded by the alphabet.  Pairs
-    outside it are ignored, and each pair counts once more than it was seen.
+    The counts that come to the driver are bounded by the alphabet; strings
+    with characters outside it are left out.
     """
-    counts = {True: [1.0] * N_CODES**2, False: [1.0] * N_CODES**2}
+    counts = {True: np.zeros((N_CODES, N_CODES)), False: np.zeros((N_CODES, N_CODES))}
     for row in pair_counts(samples.where(~F.col("value").rlike(r"[^+-z]"))).collect():
         first, second = (ord(c) - FIRST_CODE for c in row["pair"])
-        counts[row["is_random"]][first * N_CODES + second] += row["count"]
-    ratios = []
-    for i in range(0, N_CODES**2, N_CODES):
-        random, ordinary = counts[True][i : i + N_CODES], counts[False][i : i + N_CODES]
-        ratios += [math.log(r / sum(random)) - math.log(o / sum(ordinary)) for r, o in zip(random, ordinary)]
-    return ratios
+        counts[row["is_random"]][first, second] = row["count"]
+    return (transition_logs(counts[True]) - transition_logs(counts[False])).ravel().tolist()
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
@@ -105,14 +113,16 @@ def training_samples(docs: DataFrame, known: DataFrame, limit: int = SAMPLE_STRI
 
     Random strings are the secrets that patterns found (``known``: value) and,
     for the characters those lack, digests of document ids in base 64.
-    Ordinary ones are words of ``docs`` that no pattern calls a secret.  Each
+    Ordinary ones are words of ``docs`` too short to be judged themselves, so
+    that unknown secrets are not learned as ordinary.  Each
     kind is cut to ``limit`` strings, the first by hash.
     """
     some = docs.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(limit // 20)
-    digests = some.select(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))).alias("value"))
+    names = some.select(F.explode(F.sequence(F.lit(1), F.lit(10))).alias("n"), "doc_id")
+    digests = names.select(F.base64(F.unhex(F.sha2(F.concat_ws("-", "doc_id", "n"), 256))).alias("value"))
     secrets = known.orderBy(F.xxhash64("value")).limit(limit // 2).union(digests)
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{6,}"), F.lit(0))).alias("value"))
-    ordinary = words.where(~F.col("value").rlike("[0-9]{4}|AKIA|[0-9a-f]{24}")).orderBy(F.xxhash64("value")).limit(limit)
+    ordinary = words.where((F.length("value") < 20) & ~F.col("value").rlike("[0-9]{4}|AKIA")).orderBy(F.xxhash64("value")).limit(limit)
     return secrets.withColumn("is_random", F.lit(True)).union(ordinary.withColumn("is_random", F.lit(False)))
 
 
