@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 # Words remembered per Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Texts encoded together.
 TEXTS_AT_ONCE = 500
 
