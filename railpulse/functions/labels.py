@@ -17,9 +17,8 @@ def route_label(origin: Column, destination: Column) -> Column:
 def round_delay(value: Column) -> Column:
     """One decimal as the route table shows it: ``x * 10`` rounded half to even, over 10.
 
-    The rounding applies to the binary value of ``x * 10``, so 1.25 gives
-    1.2 and 1.15 (11.4999... after scaling) gives 1.1.  ``bround(x, 1)`` would
-    round the decimal text of ``x`` instead and give 1.2.
+    The rounding applies to the double ``x * 10``: 1.25 gives 1.2, and 1.15,
+    which scales to exactly 11.5, gives 1.2 as well.
     """
     return F.bround(value * 10, 0) / 10
 

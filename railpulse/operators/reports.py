@@ -86,6 +86,12 @@ def route_chart_series(top: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def type_chart_series(top: DataFrame) -> DataFrame:
+    """The rows of the limited type report, unrounded, with their rank."""
+    order = Window.orderBy(F.desc("avg_delay"), F.asc_nulls_first("trainType"))
+    return top.select(F.row_number().over(order).alias("rank"), "trainType", "avg_delay")
+
+
 def route_summary(top: DataFrame) -> DataFrame:
     """The four summary figures over the route report, in one aggregate.
 

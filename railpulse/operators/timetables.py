@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.payloads import first_element, is_nonempty_array, strict_text
+from railpulse.functions.payloads import array_length, first_element, is_nonempty_array, strict_text
 from railpulse.schemas import RUN_KEYS, TIMETABLE_PAYLOAD
 
 RUN_TRAIN = "_run_train"
@@ -70,7 +70,7 @@ def lookup_outcome(status: Column, body: Column) -> Column:
     body, NULL included), ``http_<status>`` for other statuses and ``failed``
     when the request got no status at all.
     """
-    length = F.json_array_length(body)
+    length = array_length(body)
     return (
         F.when(status.isNull(), F.lit("failed"))
         .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))

@@ -37,7 +37,7 @@ log = logging.getLogger(__name__)
 
 
 class NothingToWrite(RuntimeError):
-    """Raised before any write when the job found no timetable or no fact."""
+    """Raised before any write when no sighted run has a timetable."""
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
@@ -70,8 +70,6 @@ def build_delay_facts(
     log.info("delay facts stages: %s", counts)
     if counts["timetables_found"] == 0:
         raise NothingToWrite("no sighted run has a stored timetable; output left as it was")
-    if counts["facts"] == 0:
-        raise NothingToWrite("no run yields a delay fact; output left as it was")
     write_facts(facts_of_outcomes(outcomes), output_path)
     return counts
 
@@ -93,8 +91,7 @@ def build_delay_facts_from_responses(
     responses = spark.read.schema(RESPONSES).parquet(responses_path)
     journeys = sighted(payload_journeys(successful_payloads(responses)), distinct_runs(positions)).checkpoint()
     require_rows(journeys, "sighted run has a successful lookup")
-    facts = require_rows(facts_from_journeys(journeys), "run yields a delay fact")
-    write_facts(facts, output_path)
+    write_facts(facts_from_journeys(journeys), output_path)
     return journeys.count()
 
 

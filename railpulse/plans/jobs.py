@@ -252,6 +252,11 @@ def route_chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_chart_series(reports.top_delayed_routes(_facts(spark, data_dir)))
 
 
+def type_chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten train types with the highest mean delay as the type chart plots them."""
+    return reports.type_chart_series(reports.top_delayed_types(_facts(spark, data_dir)))
+
+
 def summary_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the dashboard's summary tiles."""
     top = reports.top_delayed_routes(_facts(spark, data_dir))

@@ -98,13 +98,18 @@ def facts_for_dates(spark: SparkSession, path: str, start: str, end: str) -> Dat
 def export_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV with a header line in every file.
 
-    NULL is an empty field, timestamps are ISO-8601 text with their offset,
-    and fields holding the separator or quotes are quoted.
+    NULL is an empty field, timestamps are ISO-8601 text in UTC whatever the
+    session's time zone, and fields holding the separator, quotes or line
+    breaks are quoted, with quotes inside doubled.  Outer spaces are kept.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", ISO_TEXT)
+        .option("timeZone", "UTC")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -120,6 +125,8 @@ def read_csv_export(spark: SparkSession, path: str, schema=DATED_FACTS) -> DataF
         spark.read.option("header", True)
         .option("timestampFormat", ISO_TEXT)
         .option("emptyValue", _QUOTED_EMPTY)
+        .option("escape", '"')
+        .option("multiLine", True)
         .schema(schema)
         .csv(path)
     )
@@ -133,14 +140,25 @@ def read_csv_export(spark: SparkSession, path: str, schema=DATED_FACTS) -> DataF
     )
 
 
-def register_facts(spark: SparkSession, path: str, name: str = "processed_data") -> DataFrame:
+def register_facts(
+    spark: SparkSession, path: str, name: str = "processed_data", by_date: bool = False
+) -> DataFrame:
     """Names the Parquet facts at ``path`` as table ``name`` for SQL.
 
+    Pass ``by_date`` for a store partitioned by departure date; its date
+    stays text, and registering again finds dates added since.
+
     The table is external: registering again replaces the definition only,
     and the files are neither copied nor changed.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if by_date:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DATED_FACTS.fields)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (departureDate) LOCATION '{location}'")
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 

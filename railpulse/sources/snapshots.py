@@ -94,7 +94,7 @@ def landed_line(element: Column) -> Column:
     )
     return (
         F.when(element.rlike(r"^\{\s*\}$"), F.concat(head, F.lit("}")))
-        .when(element.startswith("{"), F.concat(head, F.lit(","), F.substring(element, 2, 1 << 30)))
+        .when(element.startswith("{"), F.concat(head, F.lit(","), F.substring(element, F.lit(2), F.length(element))))
         .otherwise(F.concat(head, F.lit(',"payload":'), element, F.lit("}")))
     )
 

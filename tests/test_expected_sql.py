@@ -24,6 +24,7 @@ CASES = [
     (jobs.route_summary_job, "operators/route_summary.sql"),
     (jobs.route_chart_series_job, "operators/route_chart_series.sql"),
     (jobs.summary_labels_job, "operators/summary_labels.sql"),
+    (jobs.type_chart_series_job, "operators/type_chart_series.sql"),
     (jobs.delay_class_counts_job, "operators/delay_class_counts.sql"),
     (jobs.route_display_job, "operators/route_display.sql"),
     (jobs.period_means_job, "operators/period_means.sql"),

@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from railpulse.functions import capture_partitions, delay_label, delay_minutes, parse_instant
+from railpulse.functions import capture_partitions, delay_label, delay_minutes, first_element, is_nonempty_array, parse_instant
+from railpulse.schemas import TIMETABLE_PAYLOAD
 
 
 def test_parse_instant_is_strict(spark):
@@ -64,3 +65,14 @@ def test_capture_partitions_are_utc_whatever_the_session_zone(spark):
     assert got == [
         (f"{t:%Y}", f"{t:%m}", f"{t:%d}", f"{t:%Y-%m-%d-%H-%M-%S}") for t in instants
     ]
+
+
+def test_text_after_an_array_makes_a_body_unusable(spark):
+    rows = [("[1] x",), ("[1],[2]",), ("[1]",), (" [1] ",), ("[]",), ("{}",), (None,)]
+    found = spark.createDataFrame(rows, "body string").select(is_nonempty_array(F.col("body")).alias("ok"))
+    assert [r["ok"] for r in found.collect()] == [False, False, True, True, False, False, False]
+
+
+def test_a_bad_later_element_leaves_the_first_intact(spark):
+    body = spark.createDataFrame([('[{"trainNumber": 7}, 5]',)], "body string")
+    assert body.select(first_element(F.col("body"), TIMETABLE_PAYLOAD)["trainNumber"]).first()[0] == 7
