@@ -26,10 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.payloads import first_element, strict_text
 from railpulse.operators.runs import lookup_requests
-from railpulse.operators.timetables import is_success
-from railpulse.schemas import TIMETABLE_PAYLOAD
+from railpulse.operators.timetables import is_success, timetable_payload
 
 Result = tuple  # (status or None, body or None, error or None)
 
@@ -189,13 +187,8 @@ def fetch_into_log(
 
 def decode_lookups(fetched: DataFrame) -> DataFrame:
     """Timetables of successful lookups: first object of each array body."""
-    payload = first_element(F.col("body"), TIMETABLE_PAYLOAD, checked=True)
-    return fetched.where(is_success(F.col("status"), F.col("body"))).select(
-        payload["trainNumber"].alias("trainNumber"),
-        strict_text(payload["trainType"]).alias("trainType"),
-        strict_text(payload["departureDate"]).alias("departureDate"),
-        payload["timeTableRows"].alias("timeTableRows"),
-    )
+    answered = fetched.where(is_success(F.col("status"), F.col("body")))
+    return answered.select(timetable_payload(F.col("body")).alias("payload")).select("payload.*")
 
 
 def lookup_timetables(

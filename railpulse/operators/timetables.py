@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.payloads import array_length, first_element, is_nonempty_array, strict_text
-from railpulse.schemas import RUN_KEYS, TIMETABLE_PAYLOAD
+from railpulse.schemas import RUN_KEYS, STOP, TIMETABLE_PAYLOAD
 
 RUN_TRAIN = "_run_train"
 RUN_DATE = "_run_date"
@@ -80,20 +80,29 @@ def lookup_outcome(status: Column, body: Column) -> Column:
     )
 
 
+def timetable_payload(body: Column) -> Column:
+    """The first timetable of a successful lookup's body, with wrongly typed fields NULL."""
+    payload = first_element(body, TIMETABLE_PAYLOAD, checked=True)
+
+    def typed(stop: Column) -> Column:
+        return F.when(stop.isNotNull(), F.struct(*[strict_text(stop[name]).alias(name) for name in STOP.names]))
+
+    return F.struct(
+        payload["trainNumber"].alias("trainNumber"),
+        strict_text(payload["trainType"]).alias("trainType"),
+        strict_text(payload["departureDate"]).alias("departureDate"),
+        F.transform(payload["timeTableRows"], typed).alias("timeTableRows"),
+    )
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Successful lookups decoded to typed timetables, one row per response.
 
     Only the first object of each response array is used; unknown fields are
     ignored, absent or wrongly typed fields are NULL.
     """
-    payload = first_element(F.col("body"), TIMETABLE_PAYLOAD, checked=True)
-    return responses.where(is_success(F.col("status"), F.col("body"))).select(
-        "response_id",
-        payload["trainNumber"].alias("trainNumber"),
-        strict_text(payload["trainType"]).alias("trainType"),
-        strict_text(payload["departureDate"]).alias("departureDate"),
-        payload["timeTableRows"].alias("timeTableRows"),
-    )
+    answered = responses.where(is_success(F.col("status"), F.col("body")))
+    return answered.select("response_id", timetable_payload(F.col("body")).alias("payload")).select("response_id", "payload.*")
 
 
 def successful_payloads(responses: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def successful_payloads(responses: DataFrame) -> DataFrame:
         *run_key_columns(),
         "requested_at",
         "response_id",
-        first_element(F.col("body"), TIMETABLE_PAYLOAD, checked=True).alias("payload"),
+        timetable_payload(F.col("body")).alias("payload"),
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.journeys import (
@@ -28,10 +28,9 @@ from railpulse.operators.journeys import (
 from railpulse.operators.runs import distinct_runs
 from railpulse.operators.timetables import sighted, successful_payloads
 from railpulse.schemas import POSITIONS, RESPONSES, TIMETABLES
-from railpulse.sources.archive import touched_dates
-from railpulse.sources.facts_store import empty_dates, write_facts, write_facts_by_date
+from railpulse.sources.facts_store import empty_dates, read_facts_by_date, write_facts, write_facts_by_date
 from railpulse.sources.raw_positions import LANDED_OBJECT, scan_positions
-from railpulse.storage import checkpoint_root
+from railpulse.storage import checkpoint_root, rows_with_keys
 
 log = logging.getLogger(__name__)
 
@@ -95,37 +94,26 @@ def build_delay_facts_from_responses(
     return journeys.count()
 
 
-def refresh_facts_by_date(
-    positions: DataFrame,
-    timetables: DataFrame,
-    changed: DataFrame,
-    path: str,
-) -> list[str] | None:
+def refresh_facts_by_date(positions: DataFrame, timetables: DataFrame, changed: DataFrame, path: str) -> DataFrame:
     """Rebuilds in full every departure date of ``changed`` fetches.
 
     Facts of those dates are recomputed from all of ``timetables`` and
-    replace the date partitions whole; a touched date left without any fact
+    replace the date partitions whole; a stored date left without any fact
     is emptied; other dates keep their files.  Returns the dates rebuilt
-    (None when too many to list).
+    (column departureDate).
     """
     spark = positions.sparkSession
-    dates = touched_dates(changed)
-    if dates is None:
-        keys = changed.select("departureDate").distinct()
-        positions = positions.join(keys, "departureDate", "left_semi")
-        timetables = timetables.join(keys, "departureDate", "left_semi")
-    else:
-        if not dates:
-            return []
-        positions = positions.where(F.col("departureDate").isin(dates))
-        timetables = timetables.where(F.col("departureDate").isin(dates))
-    # The dates actually written are observed during the write itself; they
-    # are a subset of the touched dates, so the set stays small.
-    written = Observation()
-    write_facts_by_date(delay_facts(positions, timetables, keep_date=True), path, written)
-    if dates:
-        kept = set(written.get["dates"])
-        empty_dates(spark, path, [d for d in dates if d not in kept])
+    checkpoint_root(spark)
+    dates = changed.select("departureDate").where(F.col("departureDate").isNotNull()).distinct().checkpoint()
+    facts = delay_facts(
+        rows_with_keys(positions, "departureDate", dates),
+        rows_with_keys(timetables, "departureDate", dates),
+        keep_date=True,
+    ).checkpoint()
+    write_facts_by_date(facts, path)
+    stored = rows_with_keys(read_facts_by_date(spark, path), "departureDate", dates).select("departureDate").distinct()
+    vanished = stored.join(facts.select("departureDate").distinct(), "departureDate", "left_anti")
+    empty_dates(spark, path, vanished)
     return dates
 
 
@@ -135,7 +123,7 @@ def upsert_facts_by_date(
     timetables: DataFrame,
     path: str,
     last_run: dt.datetime,
-) -> list[str] | None:
+) -> DataFrame:
     """Incremental refresh: rebuild the dates touched by fetches after ``last_run``."""
     changed = timetables.where(F.col("fetched_at") > F.lit(last_run))
     return refresh_facts_by_date(positions, timetables, changed, path)

@@ -135,11 +135,12 @@ def lookup_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes rows that name no run to a quarantine table and returns them."""
-    bad, _good = runs.quarantine_positions(_positions(spark, data_dir))
-    out = work_dir(spark, "quarantined-positions")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Splits positions into a table of rows that name no run, which is returned, and one of all others."""
+    bad, good = runs.quarantine_positions(_positions(spark, data_dir))
+    out = work_dir(spark, "checked-positions")
+    good.write.parquet(f"{out}/accepted")
+    bad.write.parquet(f"{out}/quarantined")
+    return spark.read.parquet(f"{out}/quarantined")
 
 
 def runs_for_capture_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:

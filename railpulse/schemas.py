@@ -25,7 +25,7 @@ TIMETABLE_PAYLOAD = T.StructType(
         T.StructField("trainNumber", T.IntegerType()),
         T.StructField("trainType", T.VariantType()),
         T.StructField("departureDate", T.VariantType()),
-        T.StructField("timeTableRows", T.ArrayType(STOP)),
+        T.StructField("timeTableRows", T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in STOP.names]))),
     ]
 )
 

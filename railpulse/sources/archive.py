@@ -1,10 +1,9 @@
 """The stored timetable archive: one latest timetable per run.
 
 The archive is Parquet partitioned by departure date.  Merging a batch of
-new fetches rewrites only the dates the batch touches: the archived rows of
-those dates (read from their folders alone, without listing the rest of the
-archive) and the batch are reduced to the latest fetch per run, the
-result is checkpointed (so the write no longer reads the folder it
+new fetches rewrites only the dates the batch touches (and the folder of
+fetches without a date): the archived rows of those dates and the batch are
+reduced to the latest fetch per run, the result is checkpointed (so the write no longer reads the folder it
 replaces), and the dates are swapped in with dynamic partition overwrite.
 Merging the same batch twice changes nothing, because the newer fetch wins
 and tied fetches are copies.
@@ -13,13 +12,11 @@ and tied fetches are copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railpulse.operators.timetables import latest_archive
 from railpulse.schemas import TIMETABLES
-from railpulse.storage import checkpoint_root, read_partitions
-
-# Above this many touched dates the merge filters by a join instead of a list.
-MAX_LISTED_DATES = 10_000
+from railpulse.storage import checkpoint_root, rows_with_keys
 
 
 def write_archive(timetables: DataFrame, path: str) -> None:
@@ -38,30 +35,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TIMETABLES).parquet(path).select(*TIMETABLES.fieldNames())
 
 
-def touched_dates(batch: DataFrame, limit: int = MAX_LISTED_DATES) -> list[str] | None:
-    """Distinct departure dates of ``batch``, or None when there are more than ``limit``.
-
-    Dates are bounded by the calendar, so the list is small; the cap keeps
-    an unexpected key from pulling a large list to the driver.
-    """
-    rows = batch.select("departureDate").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
-
-
 def merge_into_archive(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upserts ``batch`` into the archive at ``path``; newer fetches win per run."""
     checkpoint_root(spark)
     batch = batch.select(*TIMETABLES.fieldNames())
-    dates = touched_dates(batch)
-    if dates is None:
-        archived = read_archive(spark, path)
-        affected = archived.join(batch.select("departureDate").distinct(), "departureDate", "left_semi")
-    else:
-        affected = read_partitions(spark, path, "departureDate", dates, TIMETABLES).select(
-            *TIMETABLES.fieldNames()
-        )
+    archived = read_archive(spark, path)
+    affected = rows_with_keys(archived, "departureDate", batch.select("departureDate")).unionByName(
+        archived.where(F.col("departureDate").isNull())
+    )
     merged = latest_archive(affected.unionByName(batch)).checkpoint()
     (
         merged.hint("rebalance", "departureDate")

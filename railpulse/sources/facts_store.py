@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,19 +30,16 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTS).parquet(path)
 
 
-def write_facts_by_date(facts: DataFrame, path: str, written: Observation | None = None) -> None:
+def write_facts_by_date(facts: DataFrame, path: str) -> None:
     """Writes facts partitioned by ``departureDate``, replacing only those dates.
 
     Rows are rebalanced on the date first, so each date is written by one
     task into few files; adaptive execution splits a date that is too large
-    for one task and merges small ones.  With ``written``, the set of dates
-    written is observed during the write as ``dates``.
+    for one task and merges small ones.
     """
-    rows = facts.hint("rebalance", "departureDate")
-    if written is not None:
-        rows = rows.observe(written, F.collect_set("departureDate").alias("dates"))
     (
-        rows.write.mode("overwrite")
+        facts.hint("rebalance", "departureDate")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("departureDate")
@@ -50,14 +47,15 @@ def write_facts_by_date(facts: DataFrame, path: str, written: Observation | None
     )
 
 
-def empty_dates(spark: SparkSession, path: str, dates: list[str]) -> None:
-    """Replaces the given date partitions at ``path`` with nothing.
+def empty_dates(spark: SparkSession, path: str, dates: DataFrame) -> None:
+    """Replaces the date partitions at ``path`` that ``dates`` lists with nothing.
 
     A partition overwrite only replaces dates that have rows, so a date whose
     facts all disappeared is overwritten through a static partition insert of
-    no rows on a transient external table over ``path``.
+    no rows on a transient external table over ``path``.  Dates come to the
+    driver a part at a time.
     """
-    if not dates:
+    if dates.isEmpty():
         return
     name = f"railpulse_facts_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DATED_FACTS.fields)
@@ -70,7 +68,7 @@ def empty_dates(spark: SparkSession, path: str, dates: list[str]) -> None:
         f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (departureDate) LOCATION '{path}'"
     )
     try:
-        for date in dates:
+        for (date,) in dates.toLocalIterator():
             literal = date.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (departureDate = '{literal}') "

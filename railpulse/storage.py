@@ -11,8 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -29,29 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
-# Folder name Spark gives a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def rows_with_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose text ``column`` equals a value in the only column of ``keys``; NULL equals nothing.
 
-
-def read_partitions(
-    spark: SparkSession, root: str, column: str, values: list, schema: T.StructType
-) -> DataFrame:
-    """Reads only the ``column=<value>`` folders of a partitioned Parquet table.
-
-    Only those folders are listed, however many others the table has; values
-    without a folder are skipped, and no folder at all gives no rows.  Values
-    are plain partition values such as dates (no glob characters).
+    Works for any number of keys.  The comparison with the empty text keeps
+    every key; it marks the key side as filtered, which is what lets Spark
+    skip the other folders when ``rows`` is partitioned by ``column``.
     """
-    names = sorted({NULL_PARTITION if v is None else str(v) for v in values})
-    if not names:
-        return spark.createDataFrame([], schema)
-    pattern = f"{root.rstrip('/')}/{column}={{{','.join(names)}}}"
-    try:
-        return spark.read.schema(schema).option("basePath", root).parquet(pattern)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
+    keys = keys.toDF("_key").where(F.col("_key") >= "").distinct()
+    return rows.join(keys, rows[column] == keys["_key"], "left_semi")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -22,6 +22,7 @@ from railpulse.operators.journeys import facts_from_journeys, latest_journeys
 from railpulse.operators.runs import has_run_key
 from railpulse.operators.timetables import RUN_DATE, RUN_TRAIN
 from railpulse.schemas import DATED_FACTS, FACT_COLUMNS, RUN_KEYS
+from railpulse.storage import rows_with_keys
 from railpulse.streaming import DEFAULT_TRIGGER
 from railpulse.streaming.batches import batch_table_schema, read_batch_table, write_batch
 
@@ -73,29 +74,19 @@ def start_new_runs(
     return _start_append(new_runs_stream(positions, horizon), path, checkpoint, trigger)
 
 
-# Above this many departure dates in one micro-batch the journeys are
-# filtered by a join instead of a list.
-MAX_LISTED_DATES = 10_000
-
-
 def facts_batch_writer(journeys: DataFrame, path: str):
     """The ``foreachBatch`` function of the fact stream.
 
     Each micro-batch of new runs is joined only with the journeys of its own
-    departure dates (a short list, so a date-partitioned journeys table is
-    pruned to those folders).  Its facts are stored by departure date, then
+    departure dates, so a date-partitioned journeys table is pruned to those
+    folders.  Its facts are stored by departure date, then
     batch id, so a replayed batch never adds rows twice.
     """
 
     def write(runs: DataFrame, batch_id: int) -> None:
         runs = runs.persist()
         try:
-            dates = [r[0] for r in runs.select("departureDate").distinct().limit(MAX_LISTED_DATES + 1).collect()]
-            if len(dates) > MAX_LISTED_DATES:
-                wanted = runs.select(F.col("departureDate").alias(RUN_DATE)).distinct()
-                candidates = journeys.join(wanted, RUN_DATE, "left_semi")
-            else:
-                candidates = journeys.where(F.col(RUN_DATE).isin(dates))
+            candidates = rows_with_keys(journeys, RUN_DATE, runs.select("departureDate"))
             cond = (runs["trainNumber"] == candidates[RUN_TRAIN]) & (
                 runs["departureDate"] == candidates[RUN_DATE]
             )

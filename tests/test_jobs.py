@@ -50,7 +50,7 @@ def test_refresh_by_date_equals_a_full_build_and_is_idempotent(spark, scratch, d
     facts_store.write_facts_by_date(journeys.delay_facts(positions, tts.where(F.col("fetched_at") <= F.lit(CUT)), True), out)
     changed = tts.where(F.col("fetched_at") > F.lit(CUT))
     dates = refresh_facts_by_date(positions, tts, changed, out)
-    assert dates
+    assert not dates.isEmpty()
     once = normalise(facts_store.read_facts_by_date(spark, out).collect())
     refresh_facts_by_date(positions, tts, changed, out)
     twice = normalise(facts_store.read_facts_by_date(spark, out).collect())
@@ -125,7 +125,8 @@ def test_refresh_empties_a_date_whose_facts_vanish(spark, scratch):
     path = f"{scratch}/by-date"
     facts_store.write_facts_by_date(journeys.delay_facts(positions, first, keep_date=True), path)
     everything = first.unionByName(later)
-    assert refresh_facts_by_date(positions, everything, later, path) == ["2026-03-05"]
+    rebuilt = refresh_facts_by_date(positions, everything, later, path)
+    assert [r.departureDate for r in rebuilt.collect()] == ["2026-03-05"]
     got = [(r.trainNumber, r.departureDate) for r in facts_store.read_facts_by_date(spark, path).collect()]
     assert got == [(2, "2026-03-06")]
     assert normalise(facts_store.read_facts_by_date(spark, path).collect()) == normalise(
@@ -133,13 +134,11 @@ def test_refresh_empties_a_date_whose_facts_vanish(spark, scratch):
     )
 
 
-def test_reading_partitions_skips_missing_folders(spark, scratch):
-    from railpulse.storage import read_partitions
-
+def test_merge_keeps_archived_runs_of_any_date_text(spark, scratch):
     t = dt.datetime(2026, 2, 1, 8, tzinfo=UTC)
-    path = f"{scratch}/facts"
-    rows = [(1, "A", "X", "Y", t, t, 0, "2026-02-01"), (2, "A", "X", "Y", t, t, 0, None)]
-    facts_store.write_facts_by_date(spark.createDataFrame(rows, DATED_FACTS), path)
-    got = read_partitions(spark, path, "departureDate", ["2026-02-01", "2026-02-09", None], DATED_FACTS)
-    assert sorted(r.trainNumber for r in got.collect()) == [1, 2]
-    assert read_partitions(spark, path, "departureDate", ["2030-01-01"], DATED_FACTS).collect() == []
+    path = f"{scratch}/archive"
+    dates = ["2026/02/01", "2026-02-01", None]
+    archive.write_archive(spark.createDataFrame([(n, d, t, "IC", None) for n, d in enumerate(dates)], TIMETABLES), path)
+    later = [(n + 10, d, t, "IC", None) for n, d in enumerate(dates)]
+    archive.merge_into_archive(spark, path, spark.createDataFrame(later, TIMETABLES))
+    assert sorted(r.trainNumber for r in archive.read_archive(spark, path).collect()) == [0, 1, 2, 10, 11, 12]
