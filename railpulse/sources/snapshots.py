@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.functions.clock import capture_partitions
-from railpulse.functions.payloads import is_nonempty_array, json_elements, strict_text
+from railpulse.functions.payloads import element_texts, is_nonempty_array, json_elements, strict_text
 from railpulse.functions.times import parse_instant
 from railpulse.schemas import POSITION_PAYLOAD
 
@@ -80,29 +80,31 @@ def capture_partition_values(snapshots: DataFrame) -> DataFrame:
 
 
 def landed_line(element: Column) -> Column:
-    """The landed JSON line of one element: envelope fields, then the payload.
+    """The landed JSON line of one element: the payload, then the poll's id and time.
 
     Object elements keep every field as received; anything else is kept
-    under ``payload``.
+    under ``payload``.  Readers take the last of two equal fields, so a payload
+    field cannot stand in for the poll's own.
     """
-    head = F.concat(
-        F.lit('{"snapshot_id":'),
+    tail = F.concat(
+        F.lit('"snapshot_id":'),
         F.col("snapshot_id").cast("string"),
         F.lit(',"captured_at":"'),
         F.date_format("captured_at", ISO_TEXT),
-        F.lit('"'),
+        F.lit('"}'),
     )
     return (
-        F.when(element.rlike(r"^\{\s*\}$"), F.concat(head, F.lit("}")))
-        .when(element.startswith("{"), F.concat(head, F.lit(","), F.substring(element, F.lit(2), F.length(element))))
-        .otherwise(F.concat(head, F.lit(',"payload":'), element, F.lit("}")))
+        F.when(element.rlike(r"^\{\s*\}$"), F.concat(F.lit("{"), tail))
+        .when(element.startswith("{"), F.concat(F.regexp_replace(element, r"\}\s*$", ","), tail))
+        .otherwise(F.concat(F.lit('{"payload":'), element, F.lit(","), tail))
     )
 
 
 def landing_lines(polls: DataFrame) -> DataFrame:
     """Landed lines of already filtered, deduplicated polls, with partition values."""
     parts = capture_partitions(F.col("captured_at"))
-    return snapshot_elements(polls).select(
+    elements = polls.select("snapshot_id", "captured_at", F.explode(element_texts(F.col("body"))).alias("element"))
+    return elements.select(
         landed_line(F.col("element")).alias("value"),
         parts[0],
         parts[1],
@@ -111,15 +113,10 @@ def landing_lines(polls: DataFrame) -> DataFrame:
     )
 
 
-def landing_rows(snapshots: DataFrame) -> DataFrame:
-    """Usable polls, one per id, as landed lines with their partition values."""
-    return landing_lines(usable_snapshots(snapshots).dropDuplicates(["snapshot_id"]))
-
-
 def land_snapshots(snapshots: DataFrame, path: str) -> None:
     """Lands usable polls under ``path``; landing a poll again replaces its folder."""
     (
-        landing_rows(snapshots)
+        landing_lines(usable_snapshots(snapshots).dropDuplicates(["snapshot_id"]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

@@ -4,23 +4,24 @@ Polls are deduplicated on ``snapshot_id`` with state kept in the checkpoint
 for as long as the query lives, so a poll delivered again, however late and
 across restarts, is not landed twice; no watermark is used because polls out
 of capture order must still land.  The state holds one id per poll, not the
-payloads.  The file sink writes the same raw layout as the batch collector
-and records committed files in its metadata log.
+payloads.  Every micro-batch is landed as the batch collector does it, so both
+can fill one folder, and a repeated micro-batch replaces its own polls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from railpulse.sources.snapshots import PARTITIONS, landing_lines, usable_snapshots
+from railpulse.sources.snapshots import land_snapshots, usable_snapshots
 from railpulse.streaming import DEFAULT_TRIGGER
 
 
-def snapshot_landing_stream(snapshots: DataFrame) -> DataFrame:
-    """Landed lines of usable polls, each ``snapshot_id`` once over the stream."""
-    polls = usable_snapshots(snapshots).dropDuplicates(["snapshot_id"])
-    return landing_lines(polls)
+def land_batch(path: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that lands polls under ``path``."""
+    return lambda polls, batch_id: land_snapshots(polls, path)
 
 
 def start_snapshot_ingest(
@@ -31,10 +32,9 @@ def start_snapshot_ingest(
 ) -> StreamingQuery:
     """Starts landing a stream of polls under ``landing_path``."""
     return (
-        snapshot_landing_stream(snapshots)
-        .writeStream.format("text")
-        .partitionBy(*PARTITIONS)
-        .option("path", landing_path)
+        usable_snapshots(snapshots)
+        .dropDuplicates(["snapshot_id"])
+        .writeStream.foreachBatch(land_batch(landing_path))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or DEFAULT_TRIGGER))
