@@ -6,6 +6,9 @@ Commands:
   prints the stage counts.
 * ``build-facts-from-responses POSITIONS RESPONSES OUTPUT [--json]`` - the
   same facts from the stored lookup log.
+* ``lookup-facts RAW SERVICE LOG OUTPUT [--tasks N]`` - the batch job from
+  landed raw positions through the timetable service at URL SERVICE; every
+  answer is kept in LOG.
 * ``ingest SNAPSHOTS LANDING CHECKPOINT [--every INTERVAL]`` - the streaming
   collector over a folder of snapshot files; without ``--every`` it runs
   until caught up.
@@ -40,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     from_log.add_argument("output")
     from_log.add_argument("--json", action="store_true")
 
+    lookup = sub.add_parser("lookup-facts")
+    lookup.add_argument("raw")
+    lookup.add_argument("service")
+    lookup.add_argument("log")
+    lookup.add_argument("output")
+    lookup.add_argument("--tasks", type=int, default=8, help="tasks that send requests at the same time")
+
     ingest = sub.add_parser("ingest")
     ingest.add_argument("snapshots")
     ingest.add_argument("landing")
@@ -75,6 +85,12 @@ def main(argv: list[str] | None = None) -> int:
 
         answered = build_delay_facts_from_responses(spark, args.positions, args.responses, args.output, fmt)
         print(json.dumps({"runs_answered": answered}))
+    elif args.command == "lookup-facts":
+        from railpulse.operators.lookup import HttpTransport
+        from railpulse.plans.delay_facts import build_delay_facts_by_lookup
+
+        service = HttpTransport(args.service, timeout=10.0)
+        print(json.dumps(build_delay_facts_by_lookup(spark, args.raw, service, args.log, args.output, args.tasks)))
     elif args.command == "ingest":
         from railpulse.schemas import SNAPSHOTS
         from railpulse.streaming import read_stream

@@ -41,6 +41,9 @@ class Transport(Protocol):
 
     def open(self) -> Callable[[str], Result]: ...
 
+# Responses that a task holds before it passes them on.
+SLICE = 200
+
 FETCH_SCHEMA = (
     "trainNumber BIGINT, departureDate STRING, request_path STRING, "
     "requested_at TIMESTAMP, status INT, body STRING, error STRING"
@@ -122,7 +125,7 @@ def fetch_payloads(
             return (started, *get(path))
 
         with ThreadPoolExecutor(max_workers=max(per_task, 1)) as pool:
-            for pdf in batches:
+            for pdf in (batch[i : i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
                 results = list(pool.map(timed, pdf["request_path"]))
                 stamps = [r[0] for r in results]
                 statuses = [r[1] for r in results]

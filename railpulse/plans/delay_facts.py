@@ -14,18 +14,20 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.journeys import (
     delay_facts,
     facts_from_journeys,
     facts_of_outcomes,
+    is_valid_journey,
     payload_journeys,
     run_outcomes,
     stage_totals,
 )
-from railpulse.operators.runs import distinct_runs
+from railpulse.operators.lookup import Transport, fetch_into_log
+from railpulse.operators.runs import distinct_runs, lookup_requests
 from railpulse.operators.timetables import sighted, successful_payloads
 from railpulse.schemas import POSITIONS, RESPONSES, TIMETABLES
 from railpulse.sources.facts_store import empty_dates, read_facts_by_date, write_facts, write_facts_by_date
@@ -94,6 +96,33 @@ def build_delay_facts_from_responses(
     return journeys.count()
 
 
+def build_delay_facts_by_lookup(
+    spark: SparkSession, raw_path: str, transport: Transport, log_path: str, output_path: str, partitions: int = 8
+) -> dict:
+    """The whole batch job: landed positions, one lookup for each run, the stored log, the facts.
+
+    Every outcome is appended to the lookup log at ``log_path`` and the facts
+    come from those stored rows, so nothing is requested twice.  Returns the
+    counts of positions, runs, timetables found and valid journeys.
+    """
+    checkpoint_root(spark)
+    seen = Observation()
+    positions = scan_positions(spark, raw_path).observe(seen, F.count(F.lit(1)).alias("positions"))
+    answers = fetch_into_log(spark, lookup_requests(positions), transport, log_path, partitions)
+    journeys = payload_journeys(successful_payloads(answers)).checkpoint()
+    found = journeys.agg(F.count(F.lit(1)).alias("found"), F.count_if(is_valid_journey()).alias("valid")).first()
+    counts = {
+        "positions": seen.get["positions"],
+        "distinct_runs": answers.count(),
+        "timetables_found": found["found"],
+        "valid_journeys": found["valid"],
+    }
+    log.info("delay facts stages: %s", counts)
+    require_rows(journeys, "lookup succeeded")
+    write_facts(facts_from_journeys(journeys), output_path)
+    return counts
+
+
 def refresh_facts_by_date(positions: DataFrame, timetables: DataFrame, changed: DataFrame, path: str) -> DataFrame:
     """Rebuilds in full every departure date of ``changed`` fetches.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fake_service import FakeTransport, answers_for
@@ -10,7 +11,10 @@ from railpulse.operators import journeys
 from railpulse.operators.lookup import decode_lookups, fetch_payloads, lookup_timetables
 from railpulse.operators.runs import lookup_requests
 from railpulse.operators.timetables import decode_responses
-from railpulse.schemas import POSITIONS
+from railpulse.plans.delay_facts import NothingToWrite, build_delay_facts_by_lookup
+from railpulse.schemas import POSITIONS, RESPONSES
+from railpulse.sources.facts_store import read_facts
+from railpulse.sources.raw_positions import land_positions_json
 
 DATE = "2026-03-05"
 T = dt.datetime(2026, 3, 5, 9, tzinfo=dt.timezone.utc)
@@ -98,3 +102,23 @@ def test_stored_lookup_does_not_request_again(spark, scratch):
     second = sorted(r.trainNumber for r in tts.collect())
     assert first == second == [1, 2]
     assert counter.value == 9
+
+
+def test_the_batch_job_looks_up_landed_runs_and_keeps_good_facts(spark, scratch):
+    raw, log, out = (f"{scratch}/{name}" for name in ("raw", "log", "facts"))
+    land_positions_json(positions(spark), raw)
+    counts = build_delay_facts_by_lookup(spark, raw, FakeTransport(answers_for(DATE)), log, out)
+    assert counts == {"positions": 22, "distinct_runs": 9, "timetables_found": 2, "valid_journeys": 2}
+    assert sorted((r.trainNumber, r.delay_minutes) for r in read_facts(spark, out).collect()) == [(1, 2), (2, 5)]
+    assert spark.read.parquet(log).groupBy("trainNumber").count().where("count > 1").isEmpty()
+    with pytest.raises(NothingToWrite):
+        build_delay_facts_by_lookup(spark, raw, FakeTransport({}), log, out)
+    assert read_facts(spark, out).count() == 2
+
+
+def test_stop_fields_of_a_wrong_type_are_null(spark):
+    # A made-up answer whose first station code is a number.
+    body = '[{"trainNumber": 1, "timeTableRows": [{"stationShortCode": 5, "type": "DEPARTURE"}, null]}, 5]'
+    log = spark.createDataFrame([(1, 1, DATE, T, 200, body, None)], RESPONSES)
+    stops = decode_responses(log).first().timeTableRows
+    assert (stops[0].stationShortCode, stops[0].type, stops[1]) == (None, "DEPARTURE", None)
