@@ -19,6 +19,11 @@ from railpulse.sources.snapshots import land_snapshots, usable_snapshots
 from railpulse.streaming import DEFAULT_TRIGGER
 
 
+def new_polls_stream(snapshots: DataFrame) -> DataFrame:
+    """Usable polls, each ``snapshot_id`` once over the stream."""
+    return usable_snapshots(snapshots).dropDuplicates(["snapshot_id"])
+
+
 def land_batch(path: str) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that lands polls under ``path``."""
     return lambda polls, batch_id: land_snapshots(polls, path)
@@ -32,8 +37,7 @@ def start_snapshot_ingest(
 ) -> StreamingQuery:
     """Starts landing a stream of polls under ``landing_path``."""
     return (
-        usable_snapshots(snapshots)
-        .dropDuplicates(["snapshot_id"])
+        new_polls_stream(snapshots)
         .writeStream.foreachBatch(land_batch(landing_path))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

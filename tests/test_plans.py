@@ -93,10 +93,10 @@ def test_run_join_reuses_the_aggregation_partitioning(spark, data_dir):
 def test_streaming_collector_deduplicates_once(spark, data_dir):
     from railpulse.schemas import SNAPSHOTS
     from railpulse.streaming import read_stream
-    from railpulse.streaming.collector import snapshot_landing_stream
+    from railpulse.streaming.collector import new_polls_stream
 
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        snapshot_landing_stream(read_stream(spark, data_dir, SNAPSHOTS)).explain(True)
+        new_polls_stream(read_stream(spark, data_dir, SNAPSHOTS)).explain(True)
     optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("Deduplicate") == 1
