@@ -115,8 +115,13 @@ def landing_lines(polls: DataFrame) -> DataFrame:
 
 def land_snapshots(snapshots: DataFrame, path: str) -> None:
     """Lands usable polls under ``path``; landing a poll again replaces its folder."""
+    write_polls(usable_snapshots(snapshots).dropDuplicates(["snapshot_id"]), path)
+
+
+def write_polls(polls: DataFrame, path: str) -> None:
+    """Writes already filtered, deduplicated polls, each into its own folder."""
     (
-        landing_lines(usable_snapshots(snapshots).dropDuplicates(["snapshot_id"]))
+        landing_lines(polls)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

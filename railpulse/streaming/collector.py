@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from railpulse.sources.snapshots import land_snapshots, usable_snapshots
+from railpulse.sources.snapshots import write_polls, usable_snapshots
 from railpulse.streaming import DEFAULT_TRIGGER
 
 
@@ -26,7 +26,7 @@ def new_polls_stream(snapshots: DataFrame) -> DataFrame:
 
 def land_batch(path: str) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that lands polls under ``path``."""
-    return lambda polls, batch_id: land_snapshots(polls, path)
+    return lambda polls, batch_id: write_polls(polls, path)
 
 
 def start_snapshot_ingest(
