@@ -16,6 +16,9 @@ from railpulse.llm.packing import packed_documents
 from railpulse.llm.quality_rules import good_documents
 from railpulse.llm.tables import documents, stored
 
+# A training corpus keeps one of all documents that have at least this percentage of their shingles in common.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep; cutoffs come from the labels table."""
@@ -29,7 +32,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A document is its set of distinct five-word shingles.  Documents with equal
 sets are one node from the start.  Each node has a MinHash signature, and is
 posted under its coordinate values.  Two nodes are compared if they agree in
-at least ``MATCHES`` coordinates.  To find those pairs, the values of a node
+enough coordinates for the similarity asked for.  To find those pairs, the values of a node
 are put in order of how many nodes share them, and only as many of the rarest
 are posted as any such pair must have one of in common; values nobody shares
 are skipped.  Pairs are then counted over whole signatures and confirmed on the
@@ -20,6 +20,7 @@ component are compared with the others in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,9 @@ from railpulse.llm.components import connected_components
 from railpulse.llm.tables import documents, stored
 
 SHINGLE_WORDS = 5
-# Coordinates of a signature, and how many must agree for a pair to be compared.  A pair with similarity 0.85
-# agrees in fewer than 30 of 48 with a probability of about 0.00003.
-COORDINATES, MATCHES = 48, 30
-# Documents are near-duplicates from this percentage of common shingles on.
+# Coordinates of a signature, and the probability up to which a pair that is just similar enough may be missed.
+COORDINATES, MISSED = 48, 0.00004
+# Documents are near-duplicates from this percentage of common shingles on, unless another is asked for.
 SIMILAR_PERCENT = 85
 # Shingles hashed at once for a signature, which bounds memory for very long texts.
 BLOCK = 4096
@@ -98,11 +98,25 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
 
 
-def postings(nodes: DataFrame) -> DataFrame:
+def least_matches(percent: int) -> int:
+    """How many coordinates must agree for a pair to be compared.
+
+    Each agrees with the pair's similarity as its probability, so fewer agree
+    by chance only, with a probability of at most ``MISSED`` from ``percent`` on.
+    """
+    share, missed = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += comb(COORDINATES, matches) * share**matches * (1 - share) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return max(1, matches)
+    return COORDINATES
+
+
+def postings(nodes: DataFrame, matches: int) -> DataFrame:
     """The coordinate values under which each of ``nodes`` has to be looked up: value and node.
 
-    A pair that agrees in ``MATCHES`` coordinates has a common value among the
-    first ``shared - MATCHES + 1`` shared values of either node, in any order
+    A pair that agrees in ``matches`` coordinates has a common value among the
+    first ``shared - matches + 1`` shared values of either node, in any order
     that is the same for all; rarest first keeps the lists short.
     """
     values = nodes.select("node", F.explode("signature").alias("value"))
@@ -111,9 +125,9 @@ def postings(nodes: DataFrame) -> DataFrame:
         values.join(shared, "value")
         .groupBy("node")
         .agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("shared"))
-        .where(F.size("shared") >= MATCHES)
+        .where(F.size("shared") >= matches)
     )
-    prefix = F.slice("shared", F.lit(1), F.size("shared") - MATCHES + 1)
+    prefix = F.slice("shared", F.lit(1), F.size("shared") - matches + 1)
     return ranked.select("node", F.explode(prefix.getField("value")).alias("value"))
 
 
@@ -137,45 +151,45 @@ def own_shingles(sets: DataFrame) -> DataFrame:
     return sizes.join(own, "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
 
 
-def _can_be_similar(a: str, b: str) -> Column:
+def _can_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether two nodes can reach the similarity, given the shingles that only they have."""
     most_common = F.least(F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own"))
     least_union = F.col(f"{a}.size") + F.col(f"{b}.size") - most_common
-    return 100 * most_common >= SIMILAR_PERCENT * least_union
+    return 100 * most_common >= percent * least_union
 
 
 def _pair(a: str, b: str) -> list[Column]:
     return [F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")]
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) that agree in enough coordinates and whose full sets are similar enough."""
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     similar = (
         pairs.join(sets.toDF("a", "set_a", "signature_a"), "a")
         .join(sets.toDF("b", "set_b", "signature_b"), "b")
-        .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES)
-        .where(100 * common >= SIMILAR_PERCENT * union)
+        .where(F.size(F.array_intersect("signature_a", "signature_b")) >= least_matches(percent))
+        .where(100 * common >= percent * union)
         .select("a", "b")
     )
     return stored(similar, "near-links")
 
 
-def similar_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def similar_nodes(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Components of the similarity graph over ``nodes``: node and root."""
-    lists = stored(postings(nodes), "near-postings")
+    lists = stored(postings(nodes, least_matches(percent)), "near-postings")
     lists = lists.join(lists.groupBy("value").count().where("count > 1").select("value"), "value")
     listed = stored(lists.select("node").distinct().join(nodes, "node").select("node", "doc_id", "signature"), "near-listed")
     sets = stored(full_sets(docs, listed), "near-sets")
-    linkable = own_shingles(sets).where(100 * (F.col("size") - F.col("own")) >= SIMILAR_PERCENT * F.col("size"))
+    linkable = own_shingles(sets).where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size"))
     lists = stored(lists.join(linkable, "node").select("value", "node", "size", "own"), "near-lists")
 
     pivots = lists.groupBy("value").agg(F.min(F.struct(F.col("own") / F.col("size"), "node", "size", "own")).alias("p"))
     pivots = pivots.select("value", "p.node", "p.size", "p.own").alias("p")
-    to_pivot = (F.col("p.value") == F.col("m.value")) & (F.col("p.node") != F.col("m.node")) & _can_be_similar("p", "m")
+    to_pivot = (F.col("p.value") == F.col("m.value")) & (F.col("p.node") != F.col("m.node")) & _can_be_similar("p", "m", percent)
     with_pivot = stored(lists.alias("m").join(pivots, to_pivot).select(*_pair("p", "m")).distinct(), "near-pairs")
-    links = confirmed(with_pivot, sets)
+    links = confirmed(with_pivot, sets, percent)
     roots = connected_components(links)
 
     # Members of each list by component so far; those outside its largest one are compared with all others.
@@ -191,19 +205,20 @@ def similar_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("o.value") == F.col("m.value"))
         & (F.col("o.root") != F.col("m.root"))
         & ((F.col("o.node") < F.col("m.node")) | ~F.col("m.outside"))
-        & _can_be_similar("o", "m")
+        & _can_be_similar("o", "m", percent)
         & (first_common == F.col("o.value"))
     )
     rest = members.where("outside").alias("o").join(members.alias("m"), others).select(*_pair("o", "m"))
-    more = confirmed(rest.join(with_pivot, ["a", "b"], "left_anti"), sets)
+    more = confirmed(rest.join(with_pivot, ["a", "b"], "left_anti"), sets, percent)
     if more.isEmpty():
         return roots
     return connected_components(more.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The group of near-duplicates that every document of ``docs`` (doc_id, text) belongs to.
 
+    Documents are linked if at least ``percent`` of their shingles are common.
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     lead to) and kept (whether that is the document itself).  Texts without
     words are linked with nothing.  Repeated rows are returned repeatedly; a
@@ -215,7 +230,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     nodes = signed.where("n_shingles > 0").groupBy("node", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes, "near-nodes")
-    roots = similar_nodes(docs, nodes)
+    roots = similar_nodes(docs, nodes, percent)
     placed = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = placed.join(least, "root").select("node", "component_id")
@@ -228,9 +243,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group, the one with the smallest doc_id."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicate_groups(docs, percent).where("kept").select("doc_id").distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, F.col("doc_id").cast("long").alias("doc_id")).alias("d")
     return rows.join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi").select("row.*")
