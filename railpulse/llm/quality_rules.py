@@ -2,12 +2,12 @@
 
 Every rule compares one ratio of a text with a cutoff.  How strict a cutoff may
 be is decided on labelled documents, separately for each stratum (language):
-from lenient to strict, a cutoff is accepted while an exact binomial test shows
-that it rejects no more than the allowed share of good documents.  The first
-cutoff that fails ends a rule's sequence, so a sequence needs no correction of
-its own; the error level is divided among all rules and strata, and the allowed
-share among the rules.  With too few labels to prove anything, a stratum's rules
-reject nothing.
+from lenient to strict, one cutoff after the other is tightened while an exact
+binomial test shows that all rules together reject no more than the allowed
+share of good documents.  The order is fixed beforehand and the first test that
+fails ends it, so the sequence needs no correction of its own; only the error
+level is divided among the strata.  With too few labels to prove anything, a
+stratum's rules reject nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +21,24 @@ from pyspark.sql import functions as F
 from railpulse.llm.tables import documents, stored
 from railpulse.llm.text_statistics import text_statistics
 
-# Rules: the ratio that must not exceed the cutoff, and the cutoffs to try, lenient ones first.
-RULES: dict[str, tuple[str, tuple[float, ...]]] = {
-    "symbols": ("n_symbols / n_words", (3.0, 2.0, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1)),
-    "shouting": ("n_shouted / n_words", (0.9, 0.7, 0.5, 0.4, 0.3, 0.2)),
-    "repetition": ("n_repeat_words / n_words", (0.28, 0.25, 0.2, 0.15, 0.1)),
-    "repeated_lines": ("n_dup_lines / n_words", (0.2, 0.1, 0.05, 0.03, 0.02)),
+# Rules: the ratio that must not exceed the cutoff.
+RULES = {
+    "symbols": "n_symbols / n_words",
+    "shouting": "n_shouted / n_words",
+    "repetition": "n_repeat_words / n_words",
+    "repeated_lines": "n_dup_lines / n_words",
 }
+# The order in which cutoffs are tightened.  Every rule gets lenient cutoffs before any gets strict ones, except
+# repetition: the base rule has its lenient cutoff, and good texts repeat themselves too, so it comes last.
+STEPS = (
+    ("symbols", (3.0, 2.0, 1.0, 0.7, 0.5)),
+    ("shouting", (0.9, 0.7, 0.5)),
+    ("repeated_lines", (0.2, 0.1)),
+    ("symbols", (0.3, 0.2, 0.1)),
+    ("shouting", (0.4, 0.3, 0.2)),
+    ("repeated_lines", (0.05, 0.03, 0.02)),
+    ("repetition", (0.28, 0.25, 0.2, 0.15, 0.1)),
+)
 # At most this share of a stratum's good documents may be rejected, except with this probability.
 ALLOWED_SHARE, ERROR_LEVEL = 0.02, 0.05
 
@@ -59,21 +70,21 @@ def accepted_cutoffs(good: DataFrame, allowed: float = ALLOWED_SHARE, error: flo
     ``good`` has the statistics of labelled good documents and their stratum.
     Its counts, one row per stratum, are all that comes to the driver.
     """
-    tests = [(rule, i, ratio, cutoff) for rule, (ratio, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]
-    rejected = [F.count_if(F.expr(ratio) > cutoff).alias(f"{rule}_{i}") for rule, i, ratio, cutoff in tests]
+    sequence = [{}]
+    for rule, cutoffs in STEPS:
+        sequence += [sequence[-1] | {rule: cutoff} for cutoff in cutoffs]
+    rejected = [
+        F.count_if(reduce(Column.__or__, [F.expr(RULES[rule]) > cutoff for rule, cutoff in step.items()])).alias(f"step_{i}")
+        for i, step in enumerate(sequence[1:], 1)
+    ]
     strata = good.where("n_words > 0").groupBy("stratum").agg(F.count("*").alias("n"), *rejected).collect()
-    level = error / (len(RULES) * max(1, len(strata)))
+    level = error / max(1, len(strata))
     rows = []
     for counts in strata:
-        proven = []
-        for rule, (_, cutoffs) in RULES.items():
-            last = None
-            for i, cutoff in enumerate(cutoffs):
-                if binomial_tail(counts[f"{rule}_{i}"], counts["n"], allowed / len(RULES)) > level:
-                    break
-                last = cutoff
-            proven.append(last)
-        rows.append((counts["stratum"], *proven))
+        proven = 0
+        while proven + 1 < len(sequence) and binomial_tail(counts[f"step_{proven + 1}"], counts["n"], allowed) <= level:
+            proven += 1
+        rows.append((counts["stratum"], *[sequence[proven].get(rule) for rule in RULES]))
     columns = ", ".join(f"{rule} double" for rule in RULES)
     return good.sparkSession.createDataFrame(rows, f"stratum string, {columns}")
 
@@ -82,7 +93,7 @@ def with_verdict(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Adds base_failed and kept to ``rows`` (statistics and stratum)."""
     # One row per stratum, collected and counted above, so the broadcast is small.
     limits = F.broadcast(cutoffs.select(F.col("stratum").alias("of"), *[F.col(r).alias(f"max_{r}") for r in RULES]))
-    broken = [F.coalesce(F.expr(ratio.replace("/ n_words", "/ nullif(n_words, 0)")) > F.col(f"max_{rule}"), F.lit(False)) for rule, (ratio, _) in RULES.items()]
+    broken = [F.coalesce(F.expr(ratio.replace("/ n_words", "/ nullif(n_words, 0)")) > F.col(f"max_{rule}"), F.lit(False)) for rule, ratio in RULES.items()]
     return (
         rows.join(limits, F.col("stratum").eqNullSafe(F.col("of")), "left")
         .withColumn("base_failed", base_failed())
