@@ -4,7 +4,12 @@ A sentence that speaks of rights is a candidate.  It is compressed alone and
 with each known wording as a raw dictionary; the wording that saves most bytes
 explains it best.  The best few are then confirmed word by word: the statement
 counts as that license if few words differ and none of them is one that tells
-licenses apart, such as a version number.
+licenses apart, such as a version number.  A sentence can go on over line breaks.
+
+License texts and notices are blocks of neighbouring lines.  A block starts
+where one of them opens; it is compressed with each that opens so, and compared
+word by word with those that explain most of it.  Names of holders may differ,
+versions may not.  SPDX tags name their license themselves.
 """
 
 from __future__ import annotations
@@ -13,12 +18,14 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.llm.license_texts import TEXTS
 from railpulse.llm.tables import documents
 
 # Common statements of public licenses, by SPDX identifier where there is one.
@@ -39,9 +46,23 @@ WORDINGS = (
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
     ("proprietary", "All rights reserved."),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
 )
-# What every candidate contains.
+# What every candidate sentence contains, and what every text with a candidate does.
 CUE = r"(?i)licen[sc]e|rights\s+reserved|public\s+domain|creative\s+commons|\bCC[ -]?(BY|0)"
+TEXT_CUE = CUE + r"|permission\W+(is|to)\W|redistribution\W+and\W+use|free\W+(software|and\W+unencumbered)"
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
 SENTENCE = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*[.!?]?")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 # Words that say nothing about which license is meant.
@@ -50,7 +71,14 @@ FILLER = frozenset(
     "released software subject terms text the these this to under used v version work you".split()
 )
 # Wordings compared word by word, and the largest share of different words.
-CONFIRMED, MOST_CHANGED = 3, 0.5
+CONFIRMED, MOST_CHANGED = 5, 0.5
+# Words that open a license text, the largest share of it that may differ, and words that may not.
+OPENING_WORDS, MOST_CHANGED_TEXT = 4, 0.2
+TEXT_TELLING = frozenset("affero lesser library commercial noncommercial non-commercial evil".split())
+VERSION = re.compile(r"\b(?:version|v\.?)\W+(\d+(?:\.\d+)*)", re.IGNORECASE)
+# Lines that belong to the license text below them, and how many sentences a statement may be wrapped into.
+HOLDER_LINE = re.compile(r"(?i)copyright|\(c\)|©|rights\s+reserved")
+WRAPPED = 3
 
 FOUND = "doc_id long, start long, stop long, license string, saved_bytes long, changed_words string"
 
@@ -100,8 +128,106 @@ def identify(statement: str) -> tuple[str, int, list[str]] | None:
     return license_id, -saved, changes
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _texts_by_opening() -> list[tuple[re.Pattern, list[tuple]]]:
+    """For each opening its pattern, and the license, words, versions and compressor of the texts that open so."""
+    groups: dict[tuple, list[tuple]] = {}
+    for license_id, text in TEXTS:
+        words = _words(text)
+        content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        entry = (license_id, words, VERSION.findall(text), zstandard.ZstdCompressor(level=3, dict_data=content))
+        groups.setdefault(tuple(words[:OPENING_WORDS]), []).append(entry)
+    return [(re.compile(r"(?i)\b" + r"\W+".join(map(re.escape, opening)) + r"\b"), entries) for opening, entries in groups.items()]
+
+
+def _block(text: str, start: int, entries: list[tuple]) -> tuple[int, str, int, list[str]] | None:
+    """The license text that opens at ``start``: its end, license, saved bytes and changed words."""
+    most = max(len(words) for _, words, _, _ in entries)
+    places = list(islice(WORD.finditer(text, start), most + most // 5))
+    found = [m[0].lower() for m in places]
+    plain, _ = _compressors()
+    fits = []
+    for license_id, words, versions, compressor in entries:
+        near = found[: len(words) + len(words) // 5]
+        steps = SequenceMatcher(None, words, near, autojunk=False).get_opcodes()
+        if steps[-1][0] == "insert":  # what follows the license text
+            steps.pop()
+        stop = steps[-1][4]
+        data = " ".join(near[:stop]).encode()
+        alone = len(plain.compress(data))
+        saved = alone - len(compressor.compress(data))
+        changes = []
+        for kind, i, j, k, m in steps:
+            if kind != "equal":
+                changes += [f"-{w}" for w in words[i:j]] + [f"+{w}" for w in near[k:m]]
+        end = places[stop - 1].end()
+        telling = any(c[1:] in TEXT_TELLING for c in changes) or VERSION.findall(text[start:end]) != versions
+        if 2 * saved >= alone and not telling and len(changes) <= MOST_CHANGED_TEXT * len(words):
+            fits.append((stop - 3 * len(changes), saved, license_id, end, changes))
+    if not fits:
+        return None
+    _, saved, license_id, end, changes = max(fits)
+    return end, license_id, saved, changes
+
+
+def _with_holders(text: str, start: int) -> int:
+    """Where the copyright lines right above a license text begin, or ``start`` if there are none."""
+    first = at = text.rfind("\n", 0, start) + 1
+    while at > 0:
+        above = text.rfind("\n", 0, at - 1) + 1
+        line = text[above : at - 1]
+        if HOLDER_LINE.search(line):
+            first = above
+        elif WORD.search(line):
+            break
+        at = above
+    same_line = HOLDER_LINE.search(text, text.rfind("\n", 0, start) + 1, start)
+    return first if first < text.rfind("\n", 0, start) + 1 else same_line.start() if same_line else start
+
+
+@lru_cache(maxsize=1)
+def _tag_compressor() -> zstandard.ZstdCompressor:
+    """A compressor that knows how an SPDX tag begins."""
+    begin = zstandard.ZstdCompressionDict(b"spdx-license-identifier: ", dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=3, dict_data=begin)
+
+
+def statements(text: str) -> list[tuple[int, int, str, int, list[str]]]:
+    """License statements of a text in order: start, stop, license, saved bytes and changed words."""
+    found = []
+    for tag in SPDX_TAG.finditer(text):
+        data = tag[0].lower().encode()
+        saved = len(_compressors()[0].compress(data)) - len(_tag_compressor().compress(data))
+        found.append((tag.start(), tag.end(), tag[1], saved, []))
+    for opening, entries in _texts_by_opening():
+        for match in opening.finditer(text):
+            if block := _block(text, match.start(), entries):
+                found.append((_with_holders(text, match.start()), *block))
+    taken = list(found)
     cue = re.compile(CUE)
+    sentences = list(SENTENCE.finditer(text)) if cue.search(text) else []
+    done = 0  # sentences before this one are part of a statement
+    for i, sentence in enumerate(sentences):
+        if i < done or not cue.search(sentence[0]):
+            continue
+        # Alone first, then with its neighbours, as long as only a line break lies between.
+        spans = sorted(
+            ((j, k) for j in range(max(done, i - WRAPPED + 1), i + 1) for k in range(i, min(len(sentences), j + WRAPPED))),
+            key=lambda span: span[1] - span[0],
+        )
+        for j, k in spans:
+            start, stop = sentences[j].start(), sentences[k].end()
+            if any(start < t[1] and t[0] < stop for t in taken):
+                continue
+            gaps = [text[a.end() : b.start()] for a, b in zip(sentences[j:k], sentences[j + 1 : k + 1])]
+            if all(gap.count("\n") == 1 for gap in gaps) and (named := identify(text[start:stop])):
+                found.append((start, stop, *named))
+                done = k + 1
+                break
+    return sorted(found)
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("license", pa.string()),
          ("saved_bytes", pa.int64()), ("changed_words", pa.string())]
@@ -109,24 +235,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            for sentence in SENTENCE.finditer(text.as_py()):
-                if cue.search(sentence[0]) and (found := identify(sentence[0])):
-                    license_id, saved, changes = found
-                    rows.append(
-                        {"doc_id": doc_id, "start": sentence.start(), "stop": sentence.end(), "license": license_id,
-                         "saved_bytes": saved, "changed_words": " ".join(changes)}
-                    )
+            for start, stop, license_id, saved, changes in statements(text.as_py()):
+                rows.append(
+                    {"doc_id": doc_id, "start": start, "stop": stop, "license": license_id,
+                     "saved_bytes": saved, "changed_words": " ".join(changes)}
+                )
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def license_statements(docs: DataFrame) -> DataFrame:
     """License statements in the texts of ``docs`` (doc_id, text), one row each.
 
-    Returns doc_id, start and stop (characters, stop exclusive), license,
-    saved_bytes and changed_words.  Texts without a statement, null ones among
+    Returns doc_id, start and stop (characters, stop exclusive), license (for
+    an SPDX tag its whole expression), saved_bytes and changed_words.  Texts without a statement, null ones among
     them, give no row; a repeated statement gives a row each time.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(CUE))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(TEXT_CUE))
     return rows.mapInArrow(_scan, FOUND)
 
 
