@@ -138,9 +138,14 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
 TOKENIZER, END_ID, SEQUENCE_LENGTH = "byte_bpe_50k.json", 1, 2048
 
 
+def corpus_sequences(docs: DataFrame) -> DataFrame:
+    """Sequences of ``docs`` with the settings of the packed corpus, the last one padded."""
+    return padded(packed_sequences(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+
+
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Pieces of ``docs`` packed with the settings of the packed corpus."""
-    return packed_pieces(packed_sequences(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH))
+    """Pieces of ``docs`` as the sequences of the packed corpus hold them."""
+    return packed_pieces(corpus_sequences(docs))
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
