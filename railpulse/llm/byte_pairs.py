@@ -52,29 +52,43 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def tokenizer_settings(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token id; a special token stands for its own string."""
+    settings, byte_of = tokenizer_settings(path), byte_characters()
+    special = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+    plain = {number: token for token, number in settings["model"]["vocab"].items() if number not in special}
+    found = special | {number: bytes(map(byte_of.__getitem__, token)) for number, token in plain.items()}
+    return [found.get(number, b"") for number in range(max(found) + 1)]
+
+
+def decoded(ids: list[int], path: str) -> str:
+    """The text of ``ids``, special tokens included; bytes that form no character become U+FFFD."""
+    return b"".join(map(token_bytes(path).__getitem__, ids)).decode("utf-8", "replace")
+
+
 class BytePairs:
     """The encoding of the tokenizer file at ``path``."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            settings = json.load(file)
+        settings = tokenizer_settings(path)
         model, splitter = settings["model"], settings["pre_tokenizer"]
         if model["type"] != "BPE" or splitter["type"] != "ByteLevel" or settings["normalizer"]:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         if splitter["add_prefix_space"] or not splitter["use_regex"]:
             raise ValueError(f"{path} cuts words in another way")
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        vocab, byte_of = model["vocab"], byte_characters()
+        vocab = model["vocab"]
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.bytes_of = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
-        for token, number in vocab.items():
-            if token not in self.special:
-                self.bytes_of[number] = bytes(map(byte_of.__getitem__, token))
-        for token, number in self.special.items():
-            self.bytes_of[number] = token.encode()
-        self.length_of = list(map(len, self.bytes_of))
-        self.type_code = "H" if len(self.bytes_of) < 1 << 16 else "I"
+        bytes_of = token_bytes(path)
+        self.length_of = list(map(len, bytes_of))
+        self.type_code = "H" if len(bytes_of) < 1 << 16 else "I"
 
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}  # pair: rank and the token it makes
         self.parts: dict[int, tuple[int, int, int]] = {}  # token: rank and its two parts
@@ -89,9 +103,9 @@ class BytePairs:
             if token in self.special:
                 continue
             if number not in self.parts or self._first_joint(*self.parts[number][1:]) == self.parts[number][0]:
-                self.tokens.add_word(self.bytes_of[number].decode("latin-1"), (number, len(self.bytes_of[number])))
+                self.tokens.add_word(bytes_of[number].decode("latin-1"), (number, len(bytes_of[number])))
         self.tokens.make_automaton()
-        self.side_by_side: dict[tuple[int, int], bool] = {}
+        self.side_by_side: dict[int, bool] = {}  # by both tokens in one number
         self.words: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -128,11 +142,12 @@ class BytePairs:
             if length == end + 1:
                 last[end] = token
             elif (before := last[end - length]) >= 0:
-                fits = fitting.get((before, token))
+                pair = before << 32 | token
+                fits = fitting.get(pair)
                 if fits is None:
                     fits = self._first_joint(before, token) == NEVER
                     if len(fitting) < REMEMBERED_PAIRS:
-                        fitting[before, token] = fits
+                        fitting[pair] = fits
                 if fits:
                     last[end] = token
         ids, end = array(self.type_code), len(text) - 1
@@ -158,10 +173,6 @@ class BytePairs:
                 done += [known(w) or encoded(w) for w in words]
         return b"".join(done)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, special tokens included; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
@@ -195,8 +206,7 @@ def decoded_text(ids: str | Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:
-        encoding = byte_pairs(tokenizer_path)
-        return pa.array([None if v.values is None else encoding.decode(v.values.to_pylist()) for v in values], pa.string())
+        return pa.array([None if v.values is None else decoded(v.values.to_pylist(), tokenizer_path) for v in values], pa.string())
 
     return decode(ids)
 

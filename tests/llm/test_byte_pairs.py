@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from railpulse.llm.byte_pairs import BytePairs, byte_pairs_job, decoded_text, encoded_documents
+from railpulse.llm.byte_pairs import BytePairs, byte_pairs_job, decoded, decoded_text, encoded_documents
 from railpulse.llm.tokens import tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -30,7 +30,7 @@ def ids_of(text):
 def test_ids_and_text_equal_the_library(text):
     ids = ids_of(text)
     assert ids == expected(text)
-    assert OWN.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False) == text
+    assert decoded(ids, PATH) == LIBRARY.decode(ids, skip_special_tokens=False) == text
 
 
 @pytest.mark.parametrize("text", ["a" * 100_001, "ab" * 50_000, "\n" * 3000 + "x", " " * 1001, "!?" * 40_000])
@@ -40,7 +40,7 @@ def test_long_words_take_one_pass(text):
 
 def test_ids_that_cut_a_character_decode_like_the_library():
     for ids in ([47249], [47249, 64], [10263, 246], [220, 47249, 50256]):
-        assert OWN.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False)
+        assert decoded(ids, PATH) == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
 def test_other_tokenizers_are_refused():
