@@ -39,6 +39,15 @@ def latest_per_run(df: DataFrame, order_by: str | Column = "fetched_at") -> Data
     )
 
 
+def latest_value_per_run(timetables: DataFrame, value: Column, name: str) -> DataFrame:
+    """One row per run with ``value`` of its latest fetch as ``name``; ``value`` is found before the shuffle."""
+    return (
+        timetables.select(*run_key_columns(), "fetched_at", value.alias(name))
+        .groupBy(RUN_TRAIN, RUN_DATE)
+        .agg(F.max_by(name, "fetched_at").alias(name))
+    )
+
+
 def sighted(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows of a run-keyed result whose run appears in ``runs``."""
     cond = (df[RUN_TRAIN] == runs["trainNumber"]) & (df[RUN_DATE] == runs["departureDate"])

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import alerts, journeys, reports, runs, timetables
+from railpulse.operators import alerts, journeys, passages, reports, runs, sections, timetables
 from railpulse.operators.lookup import HttpTransport, UnconfiguredTransport, fetch_into_log
 from railpulse.plans.delay_facts import (
     build_delay_facts,
@@ -176,6 +176,26 @@ def refetch_pending_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.refetch_pending_runs(_timetables(spark, data_dir), REFETCH_HORIZON)
 
 
+def delay_at_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each train was at every polled position."""
+    return passages.delay_at_positions(_positions(spark, data_dir), _timetables(spark, data_dir))
+
+
+def halts_between_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every halt of a train between two stations."""
+    return passages.halts_between_stations(_positions(spark, data_dir), _timetables(spark, data_dir))
+
+
+def section_time_lost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time lost between each station and the next."""
+    return sections.section_time_lost(_timetables(spark, data_dir))
+
+
+def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each connection between trains is missed."""
+    return sections.missed_connections(_timetables(spark, data_dir))
+
+
 def merge_timetable_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the archive from fetches up to the split, then merges the rest."""
     tts = _timetables(spark, data_dir)

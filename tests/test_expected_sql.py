@@ -15,6 +15,10 @@ CASES = [
     (jobs.journey_endpoints_job, "operators/journey_endpoints.sql"),
     (jobs.invalid_journeys_job, "operators/invalid_journeys.sql"),
     (jobs.refetch_pending_runs_job, "operators/refetch_pending_runs.sql"),
+    (jobs.delay_at_positions_job, "operators/delay_at_positions.sql"),
+    (jobs.halts_between_stations_job, "operators/halts_between_stations.sql"),
+    (jobs.section_time_lost_job, "operators/section_time_lost.sql"),
+    (jobs.missed_connections_job, "operators/missed_connections.sql"),
     (jobs.merge_timetable_archive_job, "operators/merge_timetable_archive.sql"),
     (jobs.delay_by_type_job, "operators/delay_by_type.sql"),
     (jobs.top_delayed_types_job, "operators/top_delayed_types.sql"),
