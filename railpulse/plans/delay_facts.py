@@ -30,7 +30,7 @@ from railpulse.operators.lookup import Transport, fetch_into_log
 from railpulse.operators.runs import distinct_runs, lookup_requests
 from railpulse.operators.timetables import sighted, successful_payloads
 from railpulse.schemas import POSITIONS, RESPONSES, TIMETABLES
-from railpulse.sources.facts_store import empty_dates, read_facts_by_date, write_facts, write_facts_by_date
+from railpulse.sources.facts_store import empty_dates, stored_dates, write_facts, write_facts_by_date
 from railpulse.sources.raw_positions import LANDED_OBJECT, scan_positions
 from railpulse.storage import checkpoint_root, rows_with_keys
 
@@ -140,8 +140,7 @@ def refresh_facts_by_date(positions: DataFrame, timetables: DataFrame, changed:
         keep_date=True,
     ).checkpoint()
     write_facts_by_date(facts, path)
-    stored = rows_with_keys(read_facts_by_date(spark, path), "departureDate", dates).select("departureDate").distinct()
-    vanished = stored.join(facts.select("departureDate").distinct(), "departureDate", "left_anti")
+    vanished = stored_dates(spark, path, dates).join(facts.select("departureDate").distinct(), "departureDate", "left_anti")
     empty_dates(spark, path, vanished)
     return dates
 

@@ -16,38 +16,51 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.timetables import latest_archive
 from railpulse.schemas import TIMETABLES
-from railpulse.storage import checkpoint_root, rows_with_keys
+from railpulse.storage import checkpoint_root, folder_text, rows_with_keys, text_of_folder
 
 
-def write_archive(timetables: DataFrame, path: str) -> None:
-    """Creates (or replaces) the archive from a table of fetches."""
+def _write(latest: DataFrame, path: str, **options: str) -> None:
+    """Writes one row per run into the folder of its date; ``options`` go to the writer."""
     (
-        latest_archive(timetables)
+        latest.withColumn("departureDate", folder_text(F.col("departureDate")))
         .hint("rebalance", "departureDate")
         .write.mode("overwrite")
+        .options(**options)
         .partitionBy("departureDate")
         .parquet(path)
     )
 
 
+def write_archive(timetables: DataFrame, path: str) -> None:
+    """Creates (or replaces) the archive from a table of fetches."""
+    _write(latest_archive(timetables), path)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive in the columns of the timetables table (date kept as text)."""
+    return _dated(_folders(spark, path))
+
+
+def _folders(spark: SparkSession, path: str) -> DataFrame:
+    """The archive with its dates as the folders name them, for picking folders."""
     return spark.read.schema(TIMETABLES).parquet(path).select(*TIMETABLES.fieldNames())
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("departureDate", text_of_folder(F.col("departureDate")))
+
+
+def archived_dates(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame:
+    """The archived timetables of the departure dates in the only column of ``dates``, from their folders alone."""
+    keys = dates.toDF("departureDate").select(folder_text(F.col("departureDate")))
+    return _dated(rows_with_keys(_folders(spark, path), "departureDate", keys))
+
+
 def merge_into_archive(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upserts ``batch`` into the archive at ``path``; newer fetches win per run."""
     checkpoint_root(spark)
     batch = batch.select(*TIMETABLES.fieldNames())
-    archived = read_archive(spark, path)
-    affected = rows_with_keys(archived, "departureDate", batch.select("departureDate")).unionByName(
-        archived.where(F.col("departureDate").isNull())
-    )
+    undated = _folders(spark, path).where(F.col("departureDate").isNull())
+    affected = archived_dates(spark, path, batch.select("departureDate")).unionByName(undated)
     merged = latest_archive(affected.unionByName(batch)).checkpoint()
-    (
-        merged.hint("rebalance", "departureDate")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("departureDate")
-        .parquet(path)
-    )
+    _write(merged, path, partitionOverwriteMode="dynamic")

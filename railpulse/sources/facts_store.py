@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.schemas import DATED_FACTS, FACTS
+from railpulse.storage import EMPTY_FOLDER, folder_text, rows_with_keys, text_of_folder
 
 ISO_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -38,7 +39,8 @@ def write_facts_by_date(facts: DataFrame, path: str) -> None:
     for one task and merges small ones.
     """
     (
-        facts.hint("rebalance", "departureDate")
+        facts.withColumn("departureDate", folder_text(F.col("departureDate")))
+        .hint("rebalance", "departureDate")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
@@ -69,7 +71,7 @@ def empty_dates(spark: SparkSession, path: str, dates: DataFrame) -> None:
     )
     try:
         for (date,) in dates.toLocalIterator():
-            literal = date.replace("\\", "\\\\").replace("'", "\\'")
+            literal = (date or EMPTY_FOLDER).replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (departureDate = '{literal}') "
                 f"SELECT {no_rows} WHERE false"
@@ -80,7 +82,18 @@ def empty_dates(spark: SparkSession, path: str, dates: DataFrame) -> None:
 
 def read_facts_by_date(spark: SparkSession, path: str) -> DataFrame:
     """The date-partitioned facts with ``departureDate`` as text (NULL partition kept)."""
-    return spark.read.schema(DATED_FACTS).parquet(path)
+    return _dated(spark.read.schema(DATED_FACTS).parquet(path))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("departureDate", text_of_folder(F.col("departureDate")))
+
+
+def stored_dates(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame:
+    """Those of ``dates`` (one column) that have stored facts; only their folders are read."""
+    keys = dates.toDF("departureDate").select(folder_text(F.col("departureDate")))
+    stored = spark.read.schema(DATED_FACTS).parquet(path)
+    return _dated(rows_with_keys(stored, "departureDate", keys)).select("departureDate").distinct()
 
 
 def facts_for_dates(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
@@ -89,8 +102,11 @@ def facts_for_dates(spark: SparkSession, path: str, start: str, end: str) -> Dat
     The range is a predicate on the partition column, so only the matching
     date folders are listed and read.
     """
-    dates = F.col("departureDate")
-    return read_facts_by_date(spark, path).where((dates >= start) & (dates <= end))
+    folder = F.col("departureDate")
+    wanted = (folder >= start) & (folder <= end) & (folder != EMPTY_FOLDER)
+    if start == "":
+        wanted |= folder == EMPTY_FOLDER
+    return _dated(spark.read.schema(DATED_FACTS).parquet(path).where(wanted))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -144,7 +160,8 @@ def register_facts(
     """Names the Parquet facts at ``path`` as table ``name`` for SQL.
 
     Pass ``by_date`` for a store partitioned by departure date; its date
-    stays text, and registering again finds dates added since.
+    stays text, an empty one as ``(empty)``, and registering again finds dates
+    added since.
 
     The table is external: registering again replaces the definition only,
     and the files are neither copied nor changed.

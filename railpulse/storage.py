@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,20 @@ def rows_with_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(keys, rows[column] == keys["_key"], "left_semi")
 
 
+# The folder of rows whose partition text is empty; Spark itself would put them with the NULL ones.
+EMPTY_FOLDER = "(empty)"
+
+
+def folder_text(text: Column) -> Column:
+    """The partition value under which rows with this ``text`` are stored."""
+    return F.when(text == "", EMPTY_FOLDER).otherwise(text)
+
+
+def text_of_folder(folder: Column) -> Column:
+    """The text that ``folder_text`` turned into a partition value."""
+    return F.when(folder == EMPTY_FOLDER, "").otherwise(folder)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for local use if unset."""
     sc = spark.sparkContext

@@ -142,3 +142,23 @@ def test_merge_keeps_archived_runs_of_any_date_text(spark, scratch):
     later = [(n + 10, d, t, "IC", None) for n, d in enumerate(dates)]
     archive.merge_into_archive(spark, path, spark.createDataFrame(later, TIMETABLES))
     assert sorted(r.trainNumber for r in archive.read_archive(spark, path).collect()) == [0, 1, 2, 10, 11, 12]
+
+
+def test_empty_and_missing_dates_stay_apart(spark, scratch):
+    """Spark keeps both in one folder; the stores must not mix them."""
+    t = dt.datetime(2026, 3, 5, 8, tzinfo=UTC)
+    facts = spark.createDataFrame([(n, "IC", "A", "B", t, t, 0, d) for n, d in enumerate(["", None, "2026-03-05"])], DATED_FACTS)
+    for _ in range(2):
+        facts_store.write_facts_by_date(facts, f"{scratch}/facts")
+    assert normalise(facts_store.read_facts_by_date(spark, f"{scratch}/facts").collect()) == normalise(facts.collect())
+    assert [r.trainNumber for r in facts_store.facts_for_dates(spark, f"{scratch}/facts", "", "").collect()] == [0]
+    facts_store.empty_dates(spark, f"{scratch}/facts", spark.createDataFrame([("",)], "departureDate string"))
+    assert {r.trainNumber for r in facts_store.read_facts_by_date(spark, f"{scratch}/facts").collect()} == {1, 2}
+
+    fetches = spark.createDataFrame([(1, "", t, "IC", None), (1, None, t, "IC", None), (1, "2026-03-05", t, "IC", None)], TIMETABLES)
+    archive.write_archive(fetches, f"{scratch}/archive")
+    later = spark.createDataFrame([(1, "", t + dt.timedelta(1), "HL", None)], TIMETABLES)
+    for _ in range(2):
+        archive.merge_into_archive(spark, f"{scratch}/archive", later)
+    got = sorted((r.departureDate or str(r.departureDate), r.trainType) for r in archive.read_archive(spark, f"{scratch}/archive").collect())
+    assert got == [("", "HL"), ("2026-03-05", "IC"), ("None", "IC")]
