@@ -83,6 +83,16 @@ def is_valid_journey() -> Column:
     return F.col("origin").isNotNull() & F.col("terminus").isNotNull()
 
 
+def settled_runs(timetables: DataFrame) -> DataFrame:
+    """Keys of the runs whose timetable gives a delay that rests on a reported departure.
+
+    ``timetables`` has one row per run, as the archive does.
+    """
+    journeys = with_delay(valid_journeys(journey_summary(timetables).select(RUN_TRAIN, RUN_DATE, "journey.*")))
+    settled = known_delays(journeys).where(F.col("origin.actualTime").isNotNull())
+    return settled.select(F.col(RUN_TRAIN).alias("trainNumber"), F.col(RUN_DATE).alias("departureDate"))
+
+
 def valid_journeys(journeys: DataFrame) -> DataFrame:
     """Keeps journeys with both a departure stop and an arrival stop."""
     return journeys.where(is_valid_journey())

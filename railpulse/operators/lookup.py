@@ -6,9 +6,10 @@ body and error for every request, failures included.  Concurrency is the
 number of partitions the runs are spread over, set explicitly because the
 number of partitions a shuffle leaves is sized by bytes, not by latency.
 
-Requests are side effects, and a retried task repeats them.  Store the
-returned rows (the lookup log) once, then run everything else from that
-table; ``lookup_timetables`` decodes the same rows the stored log gives.
+Requests are side effects, and a retried task repeats them.  ``fetch_into_log``
+stores their outcomes in small parts, so that little is ever repeated, and
+everything else runs from that log; ``lookup_timetables`` decodes the same rows
+the stored log gives.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from typing import Callable, Iterator, Protocol
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.operators.runs import lookup_requests
 from railpulse.operators.timetables import is_success, timetable_payload
+from railpulse.schemas import RESPONSES, RUN_KEYS
+from railpulse.storage import create_table, work_dir
 
 Result = tuple  # (status or None, body or None, error or None)
 
@@ -44,6 +48,9 @@ class Transport(Protocol):
 # Responses that a task holds before it passes them on.
 SLICE = 200
 
+# Requests that a task sends before their outcomes are stored; a lost task repeats no more.
+TASK_REQUESTS = 1000
+
 FETCH_SCHEMA = (
     "trainNumber BIGINT, departureDate STRING, request_path STRING, "
     "requested_at TIMESTAMP, status INT, body STRING, error STRING"
@@ -167,25 +174,43 @@ def as_lookup_log(fetched: DataFrame) -> DataFrame:
     )
 
 
+LOG = T.StructType(RESPONSES.fields + [T.StructField("fetch_batch", T.StringType())])
+
+
 def fetch_into_log(
-    spark, requests: DataFrame, transport: Transport, log_path: str, partitions: int = 8
+    spark, requests: DataFrame, transport: Transport, log_path: str, partitions: int = 8, batch: str | None = None
 ) -> DataFrame:
-    """Issues the requests once, appends every outcome to the log at ``log_path``.
+    """Issues the requests once and appends every outcome to the log at ``log_path``.
 
-    Returns the rows appended by this call, read back from storage: later
-    actions (and a lost executor) read the stored rows instead of requesting
-    again.  The log has the schema of the ``responses`` table, so the
-    responses-based batch job runs on it unchanged.
+    Outcomes are stored after every ``partitions * TASK_REQUESTS`` requests.  To
+    go on after a crash, call again with the same ``batch`` name: runs that the
+    log holds under it are not requested again.
+
+    Returns the rows of the batch, read back from storage: later actions (and a
+    lost executor) read the stored rows instead of requesting again.  The log
+    has the schema of the ``responses`` table, so the responses-based batch job
+    runs on it unchanged.
     """
-    batch = uuid.uuid4().hex
-    (
-        as_lookup_log(fetch_payloads(requests, transport, partitions))
-        .withColumn("fetch_batch", F.lit(batch))
-        .write.mode("append")
-        .partitionBy("fetch_batch")
-        .parquet(log_path)
-    )
-    return spark.read.parquet(log_path).where(F.col("fetch_batch") == batch).drop("fetch_batch")
+    batch = batch or uuid.uuid4().hex
+    create_table(spark, LOG, log_path, "fetch_batch")
+
+    def stored() -> DataFrame:
+        return spark.read.schema(LOG).parquet(log_path).where(F.col("fetch_batch") == batch).drop("fetch_batch")
+
+    waiting_path = work_dir(spark, "lookup-requests")
+    requests.join(stored().select(*RUN_KEYS), RUN_KEYS, "left_anti").write.parquet(waiting_path)
+    waiting = spark.read.schema(requests.schema).parquet(waiting_path)
+    parts = -(-waiting.count() // (partitions * TASK_REQUESTS))
+    for part in range(parts):
+        due = waiting.where(F.pmod(F.xxhash64(*RUN_KEYS), F.lit(parts)) == part)
+        (
+            as_lookup_log(fetch_payloads(due, transport, partitions))
+            .withColumn("fetch_batch", F.lit(batch))
+            .write.mode("append")
+            .partitionBy("fetch_batch")
+            .parquet(log_path)
+        )
+    return stored()
 
 
 def decode_lookups(fetched: DataFrame) -> DataFrame:

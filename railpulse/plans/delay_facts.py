@@ -139,10 +139,16 @@ def refresh_facts_by_date(positions: DataFrame, timetables: DataFrame, changed:
         rows_with_keys(timetables, "departureDate", dates),
         keep_date=True,
     ).checkpoint()
+    replace_facts_of_dates(facts, dates, path)
+    return dates
+
+
+def replace_facts_of_dates(facts: DataFrame, dates: DataFrame, path: str) -> None:
+    """Stores ``facts`` in place of all stored facts of ``dates``; a date without any is emptied."""
+    spark = facts.sparkSession
     write_facts_by_date(facts, path)
     vanished = stored_dates(spark, path, dates).join(facts.select("departureDate").distinct(), "departureDate", "left_anti")
     empty_dates(spark, path, vanished)
-    return dates
 
 
 def upsert_facts_by_date(

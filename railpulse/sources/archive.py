@@ -56,11 +56,23 @@ def archived_dates(spark: SparkSession, path: str, dates: DataFrame) -> DataFram
     return _dated(rows_with_keys(_folders(spark, path), "departureDate", keys))
 
 
-def merge_into_archive(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Upserts ``batch`` into the archive at ``path``; newer fetches win per run."""
+def merged_dates(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """All timetables of the dates that ``batch`` touches, archived and new; newer fetches win per run.
+
+    The result is checkpointed and nothing is written yet (see ``replace_dates``).
+    """
     checkpoint_root(spark)
     batch = batch.select(*TIMETABLES.fieldNames())
     undated = _folders(spark, path).where(F.col("departureDate").isNull())
     affected = archived_dates(spark, path, batch.select("departureDate")).unionByName(undated)
-    merged = latest_archive(affected.unionByName(batch)).checkpoint()
+    return latest_archive(affected.unionByName(batch)).checkpoint()
+
+
+def replace_dates(merged: DataFrame, path: str) -> None:
+    """Stores ``merged_dates`` in place of what the archive has for those dates."""
     _write(merged, path, partitionOverwriteMode="dynamic")
+
+
+def merge_into_archive(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Upserts ``batch`` into the archive at ``path``; newer fetches win per run."""
+    replace_dates(merged_dates(spark, path, batch), path)
