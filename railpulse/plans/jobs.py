@@ -29,6 +29,7 @@ from railpulse.schemas import (
     TIMETABLES,
 )
 from railpulse.sources import archive, facts_store, snapshots
+from railpulse.sources.compaction import compact_raw_store
 from railpulse.sources.raw_positions import scan_positions
 from railpulse.storage import read_table, table_path, work_dir
 
@@ -353,6 +354,29 @@ def land_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_snapshot_rows(spark, out)
 
 
+def compact_raw_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands every usable poll and merges the small files, both twice, and returns what the store holds."""
+    out = work_dir(spark, "raw-store")
+    for _ in range(2):
+        snapshots.land_snapshots(_snapshots(spark, data_dir), out)
+        compact_raw_store(spark, out)
+    coordinates = F.col("location.coordinates")
+    return scan_positions(spark, out).select(
+        "snapshot_id",
+        "captured_at",
+        "trainNumber",
+        "departureDate",
+        "position_time",
+        "speed",
+        "accuracy",
+        F.get(coordinates, 0).alias("longitude"),
+        F.get(coordinates, 1).alias("latitude"),
+        "year",
+        "month",
+        "day",
+    )
+
+
 def export_facts_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the stored facts as CSV with a header and returns them read back."""
     out = work_dir(spark, "facts-csv")

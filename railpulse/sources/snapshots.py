@@ -3,10 +3,10 @@
 A poll is worth landing when its status is below 400 and its body is a JSON
 array with at least one element.  Landing writes every element of a poll as
 one JSON object per line, verbatim plus the poll's ``snapshot_id`` and
-``captured_at``, under ``year=YYYY/month=MM/day=DD/poll=<capture second>_<id>``.
-Because each poll owns its leaf folder and folders are replaced with dynamic
-partition overwrite, landing the same polls again (or in another split) gives
-the same files: the landing is idempotent without a lookup of what exists.
+``captured_at``, into ``year=YYYY/month=MM/day=DD/<capture second>_<id>.json``.
+Each poll owns its file, so landing the same polls again (or in another split)
+gives the same files.  Polls whose files were merged since are left out
+(``railpulse.sources.compaction``).
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.functions.clock import capture_partitions
-from railpulse.functions.payloads import element_texts, is_nonempty_array, json_elements, strict_text
+from railpulse.functions.payloads import element_texts, is_nonempty_array, json_elements, strict_text, with_fields
 from railpulse.functions.times import parse_instant
 from railpulse.schemas import POSITION_PAYLOAD
+from railpulse.sources.compaction import not_compacted
+from railpulse.sources.named_files import write_named_files
 
-PARTITIONS = ["year", "month", "day", "poll"]
 ISO_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -79,51 +80,21 @@ def capture_partition_values(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def landed_line(element: Column) -> Column:
-    """The landed JSON line of one element: the payload, then the poll's id and time.
-
-    Object elements keep every field as received; anything else is kept
-    under ``payload``.  Readers take the last of two equal fields, so a payload
-    field cannot stand in for the poll's own.
-    """
-    tail = F.concat(
-        F.lit('"snapshot_id":'),
-        F.col("snapshot_id").cast("string"),
-        F.lit(',"captured_at":"'),
-        F.date_format("captured_at", ISO_TEXT),
-        F.lit('"}'),
-    )
-    return (
-        F.when(element.rlike(r"^\{\s*\}$"), F.concat(F.lit("{"), tail))
-        .when(element.startswith("{"), F.concat(F.regexp_replace(element, r"\}\s*$", ","), tail))
-        .otherwise(F.concat(F.lit('{"payload":'), element, F.lit(","), tail))
-    )
-
-
-def landing_lines(polls: DataFrame) -> DataFrame:
-    """Landed lines of already filtered, deduplicated polls, with partition values."""
-    parts = capture_partitions(F.col("captured_at"))
-    elements = polls.select("snapshot_id", "captured_at", F.explode(element_texts(F.col("body"))).alias("element"))
-    return elements.select(
-        landed_line(F.col("element")).alias("value"),
-        parts[0],
-        parts[1],
-        parts[2],
-        F.concat(parts[3], F.lit("_"), F.col("snapshot_id").cast("string")).alias("poll"),
-    )
+def poll_files(polls: DataFrame) -> DataFrame:
+    """One file per already filtered, deduplicated poll: its name and its lines."""
+    year, month, day, stamp = capture_partitions(F.col("captured_at"))
+    own = F.struct("snapshot_id", F.date_format("captured_at", ISO_TEXT).alias("captured_at"))
+    lines = F.transform(element_texts(F.col("body")), lambda element: F.concat(with_fields(element, own), F.lit("\n")))
+    folder = F.concat(F.lit("year="), year, F.lit("/month="), month, F.lit("/day="), day)
+    name = F.concat(folder, F.lit("/"), stamp, F.lit("_"), F.col("snapshot_id").cast("string"), F.lit(".json"))
+    return polls.select(name.alias("name"), F.array_join(lines, "").alias("text"))
 
 
 def land_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Lands usable polls under ``path``; landing a poll again replaces its folder."""
+    """Lands usable polls under ``path``; landing a poll again changes nothing."""
     write_polls(usable_snapshots(snapshots).dropDuplicates(["snapshot_id"]), path)
 
 
 def write_polls(polls: DataFrame, path: str) -> None:
-    """Writes already filtered, deduplicated polls, each into its own folder."""
-    (
-        landing_lines(polls)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .text(path)
-    )
+    """Writes already filtered, deduplicated polls, each into its own file."""
+    write_named_files(poll_files(not_compacted(polls, path)), path)

@@ -45,6 +45,7 @@ CASES = [
     (jobs.capture_partitions_job, "sources/capture_partitions.sql"),
     (jobs.decode_snapshots_job, "sources/decode_snapshots.sql"),
     (jobs.land_snapshots_job, "sources/land_snapshots.sql"),
+    (jobs.compact_raw_store_job, "sources/compact_raw_store.sql"),
     (jobs.export_facts_csv_job, "sources/export_facts_csv.sql"),
     (jobs.publish_facts_table_job, "sources/publish_facts_table.sql"),
 ]

@@ -69,9 +69,9 @@ def test_landing_is_idempotent_and_keeps_payload_fields(spark, scratch):
     snapshots.land_snapshots(df, root)
     rows = sorted(((r.snapshot_id, r.trainNumber, r.year, r.month, r.day) for r in landed_snapshot_rows(spark, root).collect()), key=repr)
     assert rows == [(1, 1, 2026, 3, 5), (1, 2, 2026, 3, 5), (8, None, 2026, 3, 6), (8, None, 2026, 3, 6)]
-    poll_dirs = sorted(p.name for p in Path(root, "year=2026", "month=03", "day=05").iterdir())
-    assert poll_dirs[0].startswith("poll=2026-03-05-23-59-58_1")
-    text = "".join(p.read_text() for p in Path(root).rglob("*.txt"))
+    files = sorted(str(p.relative_to(root)) for p in Path(root).rglob("*") if p.is_file() and p.name[0] not in "._")
+    assert files == ["year=2026/month=03/day=05/2026-03-05-23-59-58_1.json", "year=2026/month=03/day=06/2026-03-06-00-00-07_8.json"]
+    text = "".join(Path(root, file).read_text() for file in files)
     assert '"operator":"xx"' in text and '"snapshot_id":1' in text
 
 
