@@ -40,9 +40,9 @@ def rows_with_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(keys, rows[column] == keys["_key"], "left_semi")
 
 
-def create_table(spark: SparkSession, schema: T.StructType, path: str, folder: str) -> None:
-    """Makes an empty Parquet table at ``path``, partitioned by ``folder``; a table that is there stays as it is."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(folder).parquet(path)
+def create_table(spark: SparkSession, schema: T.StructType, path: str, *folders: str) -> None:
+    """Makes an empty Parquet table at ``path``, partitioned by ``folders``; a table that is there stays as it is."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*folders).parquet(path)
 
 
 # The folder of rows whose partition text is empty; Spark itself would put them with the NULL ones.

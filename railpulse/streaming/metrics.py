@@ -7,18 +7,16 @@ already closed are dropped.
 
 The alarm needs the period before each closed period, and a streak can
 cross micro-batches, so it is not computed inside a batch alone.  Every
-micro-batch appends its closed periods to a table and then flags the newly
-closed periods against that table.  Both tables are laid out by period
-date, then batch id (``streaming.batches``), so a replayed batch replaces its
-own rows and the streak check reads only the days it needs.  A period's
-predecessor always closes in the same or an earlier batch, because the
-watermark only moves forward.
+micro-batch appends its closed periods to a table and then flags them, together
+with the recent periods that earlier batches left behind.  Those are few: the
+watermark only moves forward, so a period that closes later starts after all
+that have closed, and its streak reaches back no further than its length.  The
+tables are laid out by period date, then batch id (``streaming.batches``), so a
+repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +75,8 @@ CLOSED_PERIODS = batch_table_schema(
     PERIOD_DATE,
     T.DateType(),
 )
+# What a micro-batch hands on to the next.
+RECENT_PERIODS = "host string, period_start timestamp, avg_value double"
 FLAGGED_PERIODS = batch_table_schema(
     T.StructType(
         [
@@ -100,39 +100,32 @@ def read_alarms(spark: SparkSession, alerts_path: str) -> DataFrame:
 def alarm_batch_writer(
     means_path: str,
     alerts_path: str,
+    recent_path: str,
     threshold: float = 80.0,
     periods_in_row: int = 2,
     period_seconds: int = PERIOD_SECONDS,
 ):
-    """The ``foreachBatch`` function of the alarm: store periods, then flag them.
+    """The ``foreachBatch`` function of the alarm: store the closed periods, then flag them.
 
-    The closed periods of the micro-batch are stored first.  The streak check
-    then reads back only the date folders a streak ending in this batch can
-    reach (from the earliest period it can start at to the latest closed
-    one), so no read lists the whole table.
+    Each micro-batch leaves the recent periods in a folder of ``recent_path``
+    named by its id, where the next one finds them.
     """
-    span = dt.timedelta(seconds=(periods_in_row - 1) * period_seconds)
+    span = (periods_in_row - 1) * period_seconds
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         closed = batch.withColumn(PERIOD_DATE, utc_date(F.col("period_start"))).persist()
         try:
             write_batch(closed, means_path, batch_id, PERIOD_DATE)
-            bounds = closed.agg(F.min(PERIOD_DATE).alias("lo"), F.max(PERIOD_DATE).alias("hi")).first()
-            if bounds["lo"] is None:
-                flagged = spark.createDataFrame([], FLAGGED_PERIODS).drop(PERIOD_DATE, BATCH)
-            else:
-                first_day = bounds["lo"] - dt.timedelta(days=span.days + 1)
-                days = [first_day + dt.timedelta(days=i) for i in range((bounds["hi"] - first_day).days + 1)]
-                folders = ",".join(d.isoformat() for d in days)
-                history = (
-                    spark.read.schema(CLOSED_PERIODS)
-                    .option("basePath", means_path)
-                    .parquet(f"{means_path}/{PERIOD_DATE}={{{folders}}}")
-                )
-                flagged = sustained_breaches(history, threshold, periods_in_row, period_seconds).join(
-                    closed.select("host", "period_start"), ["host", "period_start"], "left_semi"
-                )
+            periods = closed.select("host", "period_start", "avg_value")
+            if batch_id > 0:
+                periods = periods.unionByName(spark.read.schema(RECENT_PERIODS).parquet(f"{recent_path}/{batch_id - 1}"))
+            last = periods.select(F.max(F.unix_seconds("period_start"))).scalar()
+            recent = periods.where(F.unix_seconds("period_start") > last - span)
+            recent.coalesce(1).write.mode("overwrite").parquet(f"{recent_path}/{batch_id}")
+            flagged = sustained_breaches(periods, threshold, periods_in_row, period_seconds).join(
+                closed.select("host", "period_start"), ["host", "period_start"], "left_semi"
+            )
             write_batch(
                 flagged.withColumn(PERIOD_DATE, utc_date(F.col("period_start"))), alerts_path, batch_id, PERIOD_DATE
             )
@@ -153,10 +146,13 @@ def start_cpu_alarm(
     lateness: str = LATENESS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Starts the alarm: closed CPU periods go to ``means_path``, flags to ``alerts_path``."""
+    """Starts the alarm: closed CPU periods go to ``means_path``, flags to ``alerts_path``.
+
+    The recent periods that streaks across batches need lie beside the checkpoint.
+    """
     means = period_means_stream(samples.where(F.col("metric") == metric), lateness, keys=("host",))
     return (
-        means.writeStream.foreachBatch(alarm_batch_writer(means_path, alerts_path, threshold, periods_in_row))
+        means.writeStream.foreachBatch(alarm_batch_writer(means_path, alerts_path, f"{checkpoint.rstrip('/')}-recent", threshold, periods_in_row))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or DEFAULT_TRIGGER))

@@ -3,7 +3,8 @@
 The aggregation keeps one state row per directed route (a bounded set), with
 no watermark, so no fact is ever dropped for lateness; the checkpoint keeps
 a restarted query from counting a fact twice.  Each micro-batch replaces the
-queryable table with the complete current result.
+queryable table with the complete current result, in one step
+(``railpulse.streaming.live_table``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railpulse.functions.labels import route_label
 from railpulse.operators.reports import ROUTE_KEYS, late_only
 from railpulse.streaming import DEFAULT_TRIGGER
+from railpulse.streaming.live_table import LiveTable
 
 
 def route_stats_stream(facts: DataFrame) -> DataFrame:
@@ -44,10 +46,11 @@ def labelled(stats: DataFrame) -> DataFrame:
 def start_route_stats(
     facts: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keeps the latest route statistics in the Parquet table at ``table_path``."""
+    """Keeps the latest route statistics in the table at ``table_path``; read it with ``read_live_table``."""
+    table = LiveTable(table_path)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        labelled(batch).write.mode("overwrite").parquet(table_path)
+        table.replace(labelled(batch))
 
     return (
         route_stats_stream(facts)

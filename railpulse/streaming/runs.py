@@ -1,10 +1,11 @@
 """New train runs and their delay facts as positions arrive.
 
-Each run is emitted the first time it is seen.  Deduplication state is kept
-for a horizon of event time (capture time): a run is forgotten once the
-watermark has moved past its first sighting by the horizon, and a sighting
-older than the watermark is dropped.  The batch job over all positions stays
-the authority; the stream trades that exactness for not rescanning history.
+Each run is emitted the first time it is seen.  The emitted runs themselves are
+the memory: they are stored by departure date, and a micro-batch is compared
+with the stored runs of its own dates only.  So a run is never emitted twice or
+lost, however late it is seen, and history is not rescanned.  Sightings are
+reduced to runs before they are shuffled: a run that is reported all the time
+sends one row per task.
 
 Facts of new runs are joined per micro-batch with the stored journeys of
 only the departure dates in that micro-batch, so a date-partitioned journeys
@@ -13,89 +14,78 @@ table is read a few folders at a time rather than in full for every batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.operators.journeys import facts_from_journeys, latest_journeys
-from railpulse.operators.runs import has_run_key
+from railpulse.operators.runs import distinct_runs
 from railpulse.operators.timetables import RUN_DATE, RUN_TRAIN
 from railpulse.schemas import DATED_FACTS, FACT_COLUMNS, RUN_KEYS
-from railpulse.storage import rows_with_keys
+from railpulse.storage import create_table, folder_text, rows_with_keys, text_of_folder
 from railpulse.streaming import DEFAULT_TRIGGER
-from railpulse.streaming.batches import batch_table_schema, read_batch_table, write_batch
+from railpulse.streaming.batches import BATCH, batch_table_schema, read_batch_table, write_batch
 
-HORIZON = "2 days"
+RUNS = batch_table_schema(T.StructType([T.StructField("trainNumber", T.LongType())]), "departureDate", T.StringType())
 
 
-def new_runs_stream(positions: DataFrame, horizon: str = HORIZON) -> DataFrame:
-    """Each run (both key parts present) once, within the horizon."""
-    return (
-        positions.where(has_run_key())
-        .select(*RUN_KEYS, "captured_at")
-        .withWatermark("captured_at", horizon)
-        .dropDuplicatesWithinWatermark(RUN_KEYS)
-        .select(*RUN_KEYS)
-    )
+def store_new_runs(positions: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Stores the runs of one micro-batch that no earlier one had at ``path``, and returns them.
 
+    A micro-batch that is repeated after a failure finds the same runs again.
+    """
+    spark = positions.sparkSession
+    seen = distinct_runs(positions).withColumn("departureDate", folder_text(F.col("departureDate"))).persist()
+    try:
+        earlier = read_batch_table(spark, path, RUNS).where(F.col(BATCH) < batch_id)
+        known = rows_with_keys(earlier, "departureDate", seen.select("departureDate"))
+        write_batch(seen.join(known, RUN_KEYS, "left_anti"), path, batch_id, "departureDate")
+    finally:
+        seen.unpersist()
+    return read_new_runs(spark, path, batch_id)
 
-def run_journeys(timetables: DataFrame) -> DataFrame:
-    """The static side of the fact stream: each run's latest journey."""
-    return latest_journeys(timetables)
 
+def read_new_runs(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """The runs that a stream has emitted so far, or in one micro-batch."""
+    runs = read_batch_table(spark, path, RUNS)
+    if batch_id is not None:
+        runs = runs.where(F.col(BATCH) == batch_id)
+    return runs.select("trainNumber", text_of_folder(F.col("departureDate")).alias("departureDate"))
 
-def delay_facts_stream(positions: DataFrame, journeys: DataFrame, horizon: str = HORIZON) -> DataFrame:
-    """Facts of newly seen runs, joined with stored per-run journeys.
 
-    ``journeys`` is a static DataFrame keyed like ``run_journeys``; reading
-    it from a stored table keeps each micro-batch to a keyed lookup.
-    """
-    runs = new_runs_stream(positions, horizon)
-    cond = (runs["trainNumber"] == journeys[RUN_TRAIN]) & (runs["departureDate"] == journeys[RUN_DATE])
-    return facts_from_journeys(runs.join(journeys, cond, "inner").select(journeys["*"]))
+def run_journeys(timetables: DataFrame) -> DataFrame:
+    """The static side of the fact stream: each run's latest journey."""
+    return latest_journeys(timetables)
 
 
-def _start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(positions: DataFrame, write: Callable, runs_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    create_table(positions.sparkSession, RUNS, runs_path, "departureDate", BATCH)
     return (
-        df.writeStream.format("parquet")
-        .option("path", path)
+        positions.select(*RUN_KEYS)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
-def start_new_runs(
-    positions: DataFrame, path: str, checkpoint: str, horizon: str = HORIZON, trigger: dict | None = None
-) -> StreamingQuery:
-    """Appends each newly seen run to the Parquet table at ``path``."""
-    return _start_append(new_runs_stream(positions, horizon), path, checkpoint, trigger)
-
+def start_new_runs(positions: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Adds each newly seen run to the table at ``path``; read it with ``read_new_runs``."""
 
-def facts_batch_writer(journeys: DataFrame, path: str):
-    """The ``foreachBatch`` function of the fact stream.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_new_runs(batch, batch_id, path)
 
-    Each micro-batch of new runs is joined only with the journeys of its own
-    departure dates, so a date-partitioned journeys table is pruned to those
-    folders.  Its facts are stored by departure date, then
-    batch id, so a replayed batch never adds rows twice.
-    """
+    return _start(positions, write, path, checkpoint, trigger)
 
-    def write(runs: DataFrame, batch_id: int) -> None:
-        runs = runs.persist()
-        try:
-            candidates = rows_with_keys(journeys, RUN_DATE, runs.select("departureDate"))
-            cond = (runs["trainNumber"] == candidates[RUN_TRAIN]) & (
-                runs["departureDate"] == candidates[RUN_DATE]
-            )
-            joined = runs.join(candidates, cond, "inner").select(candidates["*"])
-            write_batch(facts_from_journeys(joined, keep_date=True), path, batch_id, "departureDate")
-        finally:
-            runs.unpersist()
 
-    return write
+def facts_of_runs(runs: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The dated facts of ``runs``, from the journeys of their departure dates only."""
+    candidates = rows_with_keys(journeys, RUN_DATE, runs.select("departureDate"))
+    same = (runs["trainNumber"] == candidates[RUN_TRAIN]) & (runs["departureDate"] == candidates[RUN_DATE])
+    return facts_from_journeys(runs.join(candidates, same).select(candidates["*"]), keep_date=True)
 
 
 STREAM_FACTS = batch_table_schema(DATED_FACTS, "departureDate", T.StringType())
@@ -107,24 +97,19 @@ def read_stream_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_delay_facts(
-    positions: DataFrame,
-    journeys: DataFrame,
-    path: str,
-    checkpoint: str,
-    horizon: str = HORIZON,
-    trigger: dict | None = None,
+    positions: DataFrame, journeys: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Appends the facts of newly seen runs to the table at ``path``.
 
-    Read the table with ``read_stream_facts``.  ``journeys`` is keyed like
-    ``run_journeys``; partition it by ``_run_date`` to let each micro-batch
-    read only its dates.
+    Facts are stored by departure date, then batch id, so a repeated micro-batch
+    never adds rows twice; read them with ``read_stream_facts``.  ``journeys``
+    is keyed like ``run_journeys``; partition it by ``_run_date`` to let each
+    micro-batch read only its dates.  The runs seen lie beside the checkpoint.
     """
-    return (
-        new_runs_stream(positions, horizon)
-        .writeStream.foreachBatch(facts_batch_writer(journeys, path))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    runs_path = f"{checkpoint.rstrip('/')}-runs"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_runs(batch, batch_id, runs_path)
+        write_batch(facts_of_runs(new, journeys), path, batch_id, "departureDate")
+
+    return _start(positions, write, runs_path, checkpoint, trigger)

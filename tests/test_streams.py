@@ -2,16 +2,29 @@
 
 import datetime as dt
 import json
+import os
 
 from expected import normalise
 from railpulse.operators import alerts, reports
+from railpulse.operators.runs import distinct_runs
 from railpulse.plans.jobs import landed_snapshot_rows
 from railpulse.schemas import DATED_FACTS, FACTS, METRIC_SAMPLES, POSITIONS, SNAPSHOTS, TIMETABLES
+from railpulse.storage import create_table
 from railpulse.streaming import read_stream
+from railpulse.streaming.batches import BATCH
 from railpulse.streaming.collector import start_snapshot_ingest
+from railpulse.streaming.live_table import LiveTable, read_live_table
 from railpulse.streaming.metrics import read_alarms, start_cpu_alarm, start_period_means
 from railpulse.streaming.routes import start_route_stats
-from railpulse.streaming.runs import read_stream_facts, run_journeys, start_delay_facts, start_new_runs
+from railpulse.streaming.runs import (
+    RUNS,
+    read_new_runs,
+    read_stream_facts,
+    run_journeys,
+    start_delay_facts,
+    start_new_runs,
+    store_new_runs,
+)
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 6, tzinfo=UTC)
@@ -39,12 +52,24 @@ def test_new_runs_survive_a_restart(spark, scratch):
     run(start())
     add_file(spark, src, [position(1, D, T0 + dt.timedelta(hours=2)), position(3, D, T0 + dt.timedelta(days=3))], POSITIONS)
     run(start())
-    # run 4 is more than two days behind everything read before it; run 2 is still remembered
+    # run 4 is more than two days behind everything read before it; run 2 is known for as long
     add_file(spark, src, [position(4, D, T0), position(2, D, T0 + dt.timedelta(days=3, hours=1))], POSITIONS)
     run(start())
     run(start())
-    got = sorted(r.trainNumber for r in spark.read.parquet(out).collect())
-    assert got == [1, 2, 3]
+    got = sorted(r.trainNumber for r in read_new_runs(spark, out).collect())
+    assert got == [1, 2, 3, 4]
+
+
+def test_a_busy_run_sends_one_row_per_task_and_a_repeated_batch_finds_the_same(spark, scratch):
+    path = f"{scratch}/runs"
+    create_table(spark, RUNS, path, "departureDate", BATCH)
+    busy = spark.createDataFrame([position(1, D, T0)] * 1000 + [position(2, "", T0)], POSITIONS)
+    plan = distinct_runs(busy)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") == 2  # combined before and after the exchange
+    for _ in range(2):
+        assert sorted(map(tuple, store_new_runs(busy, 5, path).collect())) == [(1, D), (2, "")]
+    assert store_new_runs(busy, 6, path).isEmpty()
+    assert read_new_runs(spark, path).count() == 2
 
 
 def test_fact_stream_equals_batch_facts(spark, scratch):
@@ -151,4 +176,16 @@ def test_route_stats_stream_counts_each_fact_once(spark, scratch):
     run(start())
     run(start())
     expected = reports.route_stats(spark.createDataFrame(facts, DATED_FACTS))
-    assert normalise(spark.read.parquet(table).collect()) == normalise(expected.collect())
+    assert normalise(read_live_table(spark, table).collect()) == normalise(expected.collect())
+
+
+def test_readers_of_a_live_table_keep_their_version(spark, scratch):
+    table, path = LiveTable(f"{scratch}/live"), f"{scratch}/live"
+    table.replace(spark.range(1))
+    opened = read_live_table(spark, path)
+    for n in (2, 3):
+        table.replace(spark.range(n))
+        assert read_live_table(spark, path).count() == n and opened.count() == 1
+    for n in range(4):
+        table.replace(spark.range(n))
+    assert len([p for p in os.listdir(path) if p.startswith("version-")]) == 3
