@@ -24,16 +24,25 @@ from railpulse.llm.tokens import text_encoder, tokenizer_file
 
 TOKENIZED = "doc_id long, partition int, before long, n_tokens long, ids binary"
 PIECES = "array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
+# Documents that a task turns into Python objects at a time.
+DOCUMENTS_AT_ONCE = 500
 FRAGMENTS = f"sequence_id long, offset long, length long, ids binary, pieces {PIECES}"
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most DOCUMENTS_AT_ONCE."""
+    for batch in batches:
+        for first in range(0, len(batch), DOCUMENTS_AT_ONCE):
+            yield batch.slice(first, DOCUMENTS_AT_ONCE)
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Ids of every document with ``end_id`` after them, and the ids before it in its partition."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, partition, before = text_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in _small(batches):
             ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
             lengths = np.array([len(x) // len(end) for x in ids], "int64")
             starts = before + np.cumsum(lengths) - lengths
@@ -63,7 +72,7 @@ def _cut(length: int):
             [("sequence_id", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
              ("pieces", pa.list_(pa.struct([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "offset")])))]
         )
-        for batch in batches:
+        for batch in _small(batches):
             done = []
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], f"<u{len(row['ids']) // row['n_tokens']}").astype("<u4")

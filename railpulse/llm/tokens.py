@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-# Words remembered per Python worker; the memory is emptied when it is full.
+# Words remembered per Python worker.  Frequent ones come early, so a full memory keeps what it has.
 REMEMBERED_WORDS = 200_000
 # Texts encoded together.
 TEXTS_AT_ONCE = 500
@@ -41,26 +41,28 @@ class TextEncoder:
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array(self.type_code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
+    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> list[str]:
         # A space beside other white space belongs to a longer token: such words are never remembered.
         new = [w for w in words.difference(known) if w and not w[0].isspace() and not w[-1].isspace()]
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         known.update(zip(new, self._encoded([lead + w for w in new])))
+        return new if len(known) > REMEMBERED_WORDS else []
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes; a null text is empty."""
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             block = [text or "" for text in texts[i : i + TEXTS_AT_ONCE]]
             parts = [text.split(" ") for text in block]
-            self._learn(self.first, {p[0] for p in parts if len(p) > 1}, "")
-            self._learn(self.later, set().union(*(p[1:] for p in parts)), " ")
+            surplus = self._learn(self.first, {p[0] for p in parts if len(p) > 1}, "")
+            surplus_later = self._learn(self.later, set().union(*(p[1:] for p in parts)), " ")
             for text, words in zip(block, parts):
                 try:
                     yield self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
                 except KeyError:
                     yield self._encoded([text])[0]
+            for word in surplus:
+                del self.first[word]
+            for word in surplus_later:
+                del self.later[word]
 
 
 @lru_cache(maxsize=2)
