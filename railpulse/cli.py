@@ -9,6 +9,10 @@ Commands:
 * ``lookup-facts RAW SERVICE LOG OUTPUT [--tasks N]`` - the batch job from
   landed raw positions through the timetable service at URL SERVICE; every
   answer is kept in LOG.
+* ``refresh RAW SERVICE ARCHIVE LOG FACTS [--tasks N] [--pass NAME]`` - looks
+  up every run without a certain delay again and rebuilds the facts of their
+  dates; repeat a pass that broke off under the same name.
+* ``compact RAW`` - merges the small files of the raw landing folder.
 * ``ingest SNAPSHOTS LANDING CHECKPOINT [--every INTERVAL]`` - the streaming
   collector over a folder of snapshot files; without ``--every`` it runs
   until caught up.
@@ -50,6 +54,15 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("output")
     lookup.add_argument("--tasks", type=int, default=8, help="tasks that send requests at the same time")
 
+    refresh = sub.add_parser("refresh")
+    for name in ("raw", "service", "archive", "log", "facts"):
+        refresh.add_argument(name)
+    refresh.add_argument("--tasks", type=int, default=8, help="tasks that send requests at the same time")
+    refresh.add_argument("--pass", dest="batch", help="name of this pass in the lookup log")
+
+    compact = sub.add_parser("compact")
+    compact.add_argument("raw")
+
     ingest = sub.add_parser("ingest")
     ingest.add_argument("snapshots")
     ingest.add_argument("landing")
@@ -91,6 +104,18 @@ def main(argv: list[str] | None = None) -> int:
 
         service = HttpTransport(args.service, timeout=10.0)
         print(json.dumps(build_delay_facts_by_lookup(spark, args.raw, service, args.log, args.output, args.tasks)))
+    elif args.command == "refresh":
+        from railpulse.operators.lookup import HttpTransport
+        from railpulse.plans.refresh import refresh_unsettled_runs
+        from railpulse.sources.raw_positions import scan_positions
+
+        service, positions = HttpTransport(args.service, timeout=10.0), scan_positions(spark, args.raw)
+        places = args.archive, args.log, args.facts
+        print(json.dumps(refresh_unsettled_runs(spark, positions, service, *places, args.tasks, args.batch)))
+    elif args.command == "compact":
+        from railpulse.sources.compaction import compact_raw_store
+
+        print(json.dumps({"merged": compact_raw_store(spark, args.raw)}))
     elif args.command == "ingest":
         from railpulse.schemas import SNAPSHOTS
         from railpulse.streaming import read_stream

@@ -9,11 +9,12 @@ under the session's checkpoint folder and return it read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import alerts, journeys, passages, reports, runs, sections, timetables
+from railpulse.operators import alerts, forecasts, journeys, passages, reports, runs, sections, timetables
 from railpulse.operators.lookup import HttpTransport, UnconfiguredTransport, fetch_into_log
 from railpulse.plans.delay_facts import (
     build_delay_facts,
@@ -33,12 +34,15 @@ from railpulse.sources.compaction import compact_raw_store
 from railpulse.sources.raw_positions import scan_positions
 from railpulse.storage import read_table, table_path, work_dir
 
+log = logging.getLogger(__name__)
+
 UTC = dt.timezone.utc
 
 # Parameters of the standard runs.
 CAPTURE_RANGE = (dt.date(2026, 3, 10), dt.date(2026, 3, 16))
 ARCHIVE_SPLIT = dt.datetime(2026, 3, 20, tzinfo=UTC)
 REFRESH_CUTOFF = dt.datetime(2026, 3, 20, tzinfo=UTC)
+FORECAST_FROM = "2026-03-22"
 REFETCH_HORIZON = "2 days"
 LOOKUP_SERVICE_CONF = "railpulse.lookup.baseUrl"
 
@@ -197,6 +201,21 @@ def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.missed_connections(_timetables(spark, data_dir))
 
 
+def forecast_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learns from runs before ``FORECAST_FROM``, stores the model, and forecasts the arrivals of all others.
+
+    Logs the error beside those of two simple forecasts, for stops whose actual time is known.
+    """
+    out = work_dir(spark, "arrival-forecast")
+    forecasts.later_arrivals(_timetables(spark, data_dir)).write.parquet(f"{out}/arrivals")
+    arrivals = spark.read.parquet(f"{out}/arrivals")
+    earlier = arrivals.where(F.col("departureDate") < FORECAST_FROM)
+    forecasts.learned_delays(earlier).coalesce(1).write.parquet(f"{out}/model")
+    found = forecasts.forecast_arrivals(arrivals.where(F.col("departureDate") >= FORECAST_FROM), spark.read.parquet(f"{out}/model"))
+    log.info("arrival forecast: %s", forecasts.forecast_errors(found, earlier).first().asDict())
+    return found.drop("origin_delay", "arrival_delay")
+
+
 def merge_timetable_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the archive from fetches up to the split, then merges the rest."""
     tts = _timetables(spark, data_dir)
@@ -389,19 +408,18 @@ def publish_facts_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_store.register_facts(spark, table_path(data_dir, "delay_facts"), "processed_data")
 
 
-# The dashboard's type report, as a caller would send it to the SQL endpoint.
-TYPE_REPORT_SQL = """
-SELECT trainType, AVG(delay_minutes) AS avg_delay
+# What a caller of the SQL endpoint may ask: from which stations trains leave at least this many minutes late, by day.
+LATE_DEPARTURES_SQL = """
+SELECT date(scheduled_time_ts) AS day, departureStation, count(*) AS departures,
+       count_if(delay_minutes >= :minutes) AS late, max(delay_minutes) AS longest_delay
 FROM processed_data
-WHERE delay_minutes > :threshold
-GROUP BY trainType
-ORDER BY avg_delay DESC, trainType ASC NULLS FIRST
-LIMIT 10
+GROUP BY ALL
+HAVING late > 0
 """
 
 
 def facts_sql_endpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a caller's SQL over the registered facts table."""
     facts_store.register_facts(spark, table_path(data_dir, "delay_facts"), "processed_data")
-    return facts_store.query_facts(spark, TYPE_REPORT_SQL, {"threshold": 0})
+    return facts_store.query_facts(spark, LATE_DEPARTURES_SQL, {"minutes": 5})
 

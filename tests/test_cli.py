@@ -1,8 +1,12 @@
 """The command line runs the batch job and the alarm."""
 
+import datetime as dt
 import json
 
 from railpulse.cli import main
+from railpulse.schemas import SNAPSHOTS
+from railpulse.sources.raw_positions import scan_positions
+from railpulse.sources.snapshots import land_snapshots
 
 
 def test_build_facts_and_alarm(spark, data_root, scratch, capsys):
@@ -29,3 +33,17 @@ def test_ingest_lands_polls_until_caught_up(spark, data_root, scratch):
     usable = spark.read.parquet(source).where("status < 400 AND json_array_length(body) > 0")
     expected = usable.dropDuplicates(["snapshot_id"]).selectExpr("sum(json_array_length(body))").first()[0]
     assert len(landed) == expected
+
+
+def test_compact_and_refresh(spark, scratch, capsys):
+    raw, noon = f"{scratch}/raw", dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    body = '[{"trainNumber": %d, "departureDate": "2026-03-05"}]'  # made-up polls of one train each
+    land_snapshots(spark.createDataFrame([(n, noon, 200, body % n) for n in range(9)], SNAPSHOTS), raw)
+    before = scan_positions(spark, raw).count()
+    assert main(["compact", raw]) == 0 and main(["compact", raw]) == 0
+    assert [json.loads(line) for line in capsys.readouterr().out.split("\n") if line] == [{"merged": True}, {"merged": False}]
+    assert scan_positions(spark, raw).count() == before
+    # ".invalid" never resolves, so no request leaves the machine
+    places = [f"{scratch}/{name}" for name in ("archive", "log", "facts")]
+    assert main(["refresh", raw, "http://timetables.invalid", *places, "--pass", "noon"]) == 0
+    assert json.loads(capsys.readouterr().out.strip()) == {"requested": 9, "answered": 0}
