@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.operators.runs import lookup_requests
-from railpulse.operators.timetables import is_success, timetable_payload
+from railpulse.operators.timetables import successful, timetable_payload
 from railpulse.schemas import RESPONSES, RUN_KEYS
 from railpulse.storage import create_table, work_dir
 
@@ -215,8 +215,7 @@ def fetch_into_log(
 
 def decode_lookups(fetched: DataFrame) -> DataFrame:
     """Timetables of successful lookups: first object of each array body."""
-    answered = fetched.where(is_success(F.col("status"), F.col("body")))
-    return answered.select(timetable_payload(F.col("body")).alias("payload")).select("payload.*")
+    return successful(fetched).select(timetable_payload().alias("payload")).select("payload.*")
 
 
 def lookup_timetables(

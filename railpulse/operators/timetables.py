@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.functions.payloads import array_length, first_element, is_nonempty_array, strict_text
+from railpulse.functions.payloads import array_length, is_nonempty_array, json_elements, strict_text
 from railpulse.schemas import RUN_KEYS, STOP, TIMETABLE_PAYLOAD
 
 RUN_TRAIN = "_run_train"
@@ -89,9 +89,22 @@ def lookup_outcome(status: Column, body: Column) -> Column:
     )
 
 
-def timetable_payload(body: Column) -> Column:
-    """The first timetable of a successful lookup's body, with wrongly typed fields NULL."""
-    payload = first_element(body, TIMETABLE_PAYLOAD, checked=True)
+FIRST = "_first"
+
+
+def successful(lookups: DataFrame) -> DataFrame:
+    """The successful lookups with the JSON text of their first timetable as ``_first``.
+
+    The array is taken apart once, which also shows whether it has an element;
+    a filter on the body would parse it again.
+    """
+    first = F.posexplode_outer(F.slice(json_elements(F.col("body")), 1, 1)).alias("_place", FIRST)
+    return lookups.where(F.col("status") == 200).select("*", first).where(F.col("_place").isNotNull()).drop("_place")
+
+
+def timetable_payload() -> Column:
+    """The timetable in ``_first``, with wrongly typed fields NULL."""
+    payload = F.from_json(FIRST, TIMETABLE_PAYLOAD)
 
     def typed(stop: Column) -> Column:
         return F.when(stop.isNotNull(), F.struct(*[strict_text(stop[name]).alias(name) for name in STOP.names]))
@@ -110,8 +123,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     Only the first object of each response array is used; unknown fields are
     ignored, absent or wrongly typed fields are NULL.
     """
-    answered = responses.where(is_success(F.col("status"), F.col("body")))
-    return answered.select("response_id", timetable_payload(F.col("body")).alias("payload")).select("response_id", "payload.*")
+    payloads = successful(responses).select("response_id", timetable_payload().alias("payload"))
+    return payloads.select("response_id", "payload.*")
 
 
 def successful_payloads(responses: DataFrame) -> DataFrame:
@@ -120,11 +133,11 @@ def successful_payloads(responses: DataFrame) -> DataFrame:
     Columns: the BIGINT run key of the request, ``requested_at``,
     ``response_id`` and ``payload`` (the first timetable object).
     """
-    return responses.where(is_success(F.col("status"), F.col("body"))).select(
+    return successful(responses).select(
         *run_key_columns(),
         "requested_at",
         "response_id",
-        timetable_payload(F.col("body")).alias("payload"),
+        timetable_payload().alias("payload"),
     )
 
 
