@@ -5,8 +5,7 @@ journey of the run and its delay (``run_outcomes``).  That per-run table is
 checkpointed to the shared checkpoint folder, which cuts the lineage (a lost
 executor does not rescan positions) and lets the stage counts and the facts
 write both read it without recomputation.  The job refuses to write when no
-run has a timetable or no fact remains, so a failed lookup never replaces
-good output with nothing.
+run has a timetable, so a failed lookup never replaces good output with nothing.
 """
 
 from __future__ import annotations
