@@ -31,7 +31,7 @@ from railpulse.llm.tables import documents
 from railpulse.llm.tokens import tokenizer_file
 
 # Words and token pairs that a Python worker remembers.  Frequent ones come early, so full memories stay as they are.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 1 << 19, 1 << 19
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 1 << 18, 1 << 18
 # Longer words are encoded anew each time.
 LONGEST_REMEMBERED = 100
 # How byte-level tokenizers cut a text into words before they merge bytes.
@@ -180,11 +180,13 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encoded_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encoded_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """The token ids of every document of ``docs`` (doc_id, text), as doc_id and ids.
 
     A special token's string in a text gives its id.  Null and empty texts have
-    no ids; rows that share a doc_id are encoded one by one.
+    no ids; rows that share a doc_id are encoded one by one.  With ``decode``
+    the column decoded has the text that the ids stand for, from the same Python
+    worker (``decoded_text`` takes another one).
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +197,13 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 found = [np.frombuffer(encoding.encode(text or ""), encoding.type_code) for text in part.column("text").to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype="int32")
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype("int32")))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+                columns = {"doc_id": part.column("doc_id"), "ids": ids}
+                if decode:
+                    columns["decoded"] = pa.array([decoded(x.tolist(), tokenizer_path) for x in found], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if decode else ""))
 
 
 def decoded_text(ids: str | Column, tokenizer_path: str) -> Column:
@@ -214,10 +219,10 @@ def decoded_text(ids: str | Column, tokenizer_path: str) -> Column:
 def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and checksum of every document's token ids, and a checksum of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = encoded_documents(documents(spark, data_dir), path)
+    encoded = encoded_documents(documents(spark, data_dir), path, decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded_text("ids", path).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
