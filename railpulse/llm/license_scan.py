@@ -1,10 +1,11 @@
-"""Finds license statements by conditional compression against known wordings.
+"""Finds license statements by conditional compression against known names.
 
 A sentence that speaks of rights is a candidate.  It is compressed alone and
-with each known wording as a raw dictionary; the wording that saves most bytes
-explains it best.  The best few are then confirmed word by word: the statement
-counts as that license if few words differ and none of them is one that tells
-licenses apart, such as a version number.  A sentence can go on over line breaks.
+with a statement of each known license name as a raw dictionary, and names are
+tried in the order of the bytes they save.  A name is confirmed word by word: it
+must stand in the sentence as a whole, as that of a license, and no other word
+of the sentence may name another license.  What else the sentence says doesn't
+matter.  A sentence can go on over any number of line breaks.
 
 License texts and notices are blocks of neighbouring lines.  A block starts
 where one of them opens; it is compressed with each that opens so, and compared
@@ -28,57 +29,69 @@ from pyspark.sql import functions as F
 from railpulse.llm.license_texts import TEXTS
 from railpulse.llm.tables import documents
 
-# Common statements of public licenses, by SPDX identifier where there is one.
-WORDINGS = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
-    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
-    ("proprietary", "All rights reserved."),
-    ("MIT", "MIT License"),
-    ("ISC", "ISC License"),
-    ("BSD-2-Clause", "BSD 2-Clause License"),
-    ("BSD-3-Clause", "BSD 3-Clause License"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
-    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
-    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
-    ("MPL-2.0", "Mozilla Public License Version 2.0"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
+# Names of public licenses by SPDX identifier where there is one, as statements write them.
+NAMES = (
+    ("MIT", "MIT"),
+    ("ISC", "ISC"),
+    ("BSD-2-Clause", "BSD 2-Clause"),
+    ("BSD-2-Clause", "2-Clause BSD"),
+    ("BSD-2-Clause", "Simplified BSD"),
+    ("BSD-3-Clause", "BSD 3-Clause"),
+    ("BSD-3-Clause", "3-Clause BSD"),
+    ("BSD-3-Clause", "New BSD"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "MPL 2.0"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    ("proprietary", "All rights reserved"),
+    *(
+        (f"{short}-{version}{ending}", f"{name} {version}{later}")
+        for short, full, versions in (
+            ("GPL", "GNU General Public License", ("2.0", "3.0")),
+            ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+            ("AGPL", "GNU Affero General Public License", ("3.0",)),
+        )
+        for version in versions
+        for name in (short, f"GNU {short}", full)
+        for ending, later in (("", ""), ("-or-later", " or later"))
+    ),
 )
 # What every candidate sentence contains, and what every text with a candidate does.
-CUE = r"(?i)licen[sc]e|rights\s+reserved|public\s+domain|creative\s+commons|\bCC[ -]?(BY|0)"
+CUE = r"(?i)licen[sc]e|rights\s+reserved|public\s+domain|creative\s+commons|\bCC[ -]?(BY|0)|\b[AL]?GPL"
 TEXT_CUE = CUE + r"|permission\W+(is|to)\W|redistribution\W+and\W+use|free\W+(software|and\W+unencumbered)"
 SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
-SENTENCE = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*[.!?]?")
+SENTENCE = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s)|(?<=\b[vV])\.)*[.!?]?")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-# Words that say nothing about which license is meant.
-FILLER = frozenset(
-    "a all and are available by document file in is it license licensed licence licenced of or project published "
-    "released software subject terms text the these this to under used v version work you".split()
+# Parts of words that are compared: letters, or a number without its last zeros.
+PART = re.compile(r"cc0|(?:(?!v\d)[^\W\d_])+|\d+(?:\.\d+)*")
+# Words that can stand inside a license's name without changing it.
+FILLER = frozenset("a an any at option or public software terms the v version your".split())
+LICENSE = frozenset("license licensed licenses licence licenced licences".split())
+# Words before a name that make it the name of a license, besides those above, and names that need none.
+LINKS, OWN_LINK = frozenset(["under"]), frozenset("all cc cc0 creative".split())
+# Words that name a license or change which one is meant.
+NAMING = frozenset(
+    "affero agpl apache artistic boost bsd cc cc0 creative eclipse epl gnu gpl isc later lesser lgpl mit mozilla mpl nc nd "
+    "noderivatives noncommercial reserved sa sharealike unlicense wtfpl zlib".split()
 )
-# Wordings compared word by word, and the largest share of different words.
-CONFIRMED, MOST_CHANGED = 5, 0.5
 # Words that open a license text, the largest share of it that may differ, and words that may not.
 OPENING_WORDS, MOST_CHANGED_TEXT = 4, 0.2
 TEXT_TELLING = frozenset("affero lesser library commercial noncommercial non-commercial evil".split())
 VERSION = re.compile(r"\b(?:version|v\.?)\W+(\d+(?:\.\d+)*)", re.IGNORECASE)
-# Lines that belong to the license text below them, and how many sentences a statement may be wrapped into.
+# Lines that belong to the license text below them.
 HOLDER_LINE = re.compile(r"(?i)copyright|\(c\)|©|rights\s+reserved")
-WRAPPED = 3
 
 FOUND = "doc_id long, start long, stop long, license string, saved_bytes long, changed_words string"
 
@@ -87,16 +100,27 @@ def _words(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
 
+def _parts(text: str) -> list[str]:
+    """The parts of words of ``text`` that can tell licenses apart, and those that speak of a license."""
+    parts = (re.sub(r"(\.0)+$", "", p) for p in PART.findall(text.lower()))
+    return ["license" if p in LICENSE else p for p in parts if p not in FILLER]
+
+
 @lru_cache(maxsize=1)
-def _compressors() -> tuple:
-    """A compressor without a dictionary, and one for each wording."""
-    plain = zstandard.ZstdCompressor(level=3)
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    primed = [
-        zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(w.lower().encode(), dict_type=raw))
-        for _, w in WORDINGS
-    ]
-    return plain, primed
+def _known_names() -> list[tuple]:
+    """License, statement, parts of the name and compressor for each known name."""
+    known = []
+    for license_id, name in NAMES:
+        wording = name if name.endswith("reserved") else f"Licensed under the {name} license"
+        content = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        parts = [p for p in _parts(name) if p != "license"]
+        known.append((license_id, wording, parts, zstandard.ZstdCompressor(level=3, dict_data=content)))
+    return known
+
+
+@lru_cache(maxsize=1)
+def _plain_compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=3)
 
 
 def changed_words(statement: str, wording: str) -> list[str]:
@@ -109,23 +133,35 @@ def changed_words(statement: str, wording: str) -> list[str]:
     return changes
 
 
+def names_license(parts: list[str], name: list[str]) -> bool:
+    """Whether a sentence of these ``parts`` says that the license with this ``name`` holds."""
+    if any(p in NAMING and p not in name for p in parts):
+        return False
+    places = [i for i, p in enumerate(parts) if p != "license"]
+    words = [parts[i] for i in places]
+    for i in range(len(words) - len(name) + 1):
+        if words[i : i + len(name)] == name:
+            first, last = places[i], places[i + len(name) - 1]
+            before = parts[first - 1] if first else ""
+            if name[0] in OWN_LINK or before in LINKS or "license" in parts[max(first - 1, 0) : last + 2]:
+                return "not" not in parts[max(first - 3, 0) : first]
+    return False
+
+
 def identify(statement: str) -> tuple[str, int, list[str]] | None:
-    """License of a statement, the bytes its wording saves and the words that differ; None if no wording fits."""
-    plain, primed = _compressors()
-    data = statement.lower().encode()
-    alone = len(plain.compress(data))
-    savings = sorted(((alone - len(c.compress(data)), -i) for i, c in enumerate(primed)), reverse=True)
-    fits = []
-    for saved, i in savings[:CONFIRMED]:
-        license_id, wording = WORDINGS[-i]
-        changes = changed_words(statement, wording)
-        telling = [c for c in changes if c[1:] not in FILLER]
-        if saved > 0 and not telling and len(changes) <= MOST_CHANGED * max(len(_words(wording)), len(_words(statement))):
-            fits.append((len(changes), -saved, license_id, changes))
-    if not fits:
+    """License of a statement, the bytes its name saves and the words that differ; None if no name fits."""
+    parts = _parts(statement)
+    if NAMING.isdisjoint(parts):
         return None
-    _, saved, license_id, changes = min(fits)
-    return license_id, -saved, changes
+    data = statement.lower().encode()
+    alone = len(_plain_compressor().compress(data))
+    known = _known_names()
+    savings = sorted(((alone - len(compressor.compress(data)), -i) for i, (*_, compressor) in enumerate(known)), reverse=True)
+    for saved, i in savings:
+        license_id, wording, name, _ = known[-i]
+        if names_license(parts, name):
+            return license_id, saved, changed_words(statement, wording)
+    return None
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +181,7 @@ def _block(text: str, start: int, entries: list[tuple]) -> tuple[int, str, int,
     most = max(len(words) for _, words, _, _ in entries)
     places = list(islice(WORD.finditer(text, start), most + most // 5))
     found = [m[0].lower() for m in places]
-    plain, _ = _compressors()
+    plain = _plain_compressor()
     fits = []
     for license_id, words, versions, compressor in entries:
         near = found[: len(words) + len(words) // 5]
@@ -197,34 +233,49 @@ def statements(text: str) -> list[tuple[int, int, str, int, list[str]]]:
     found = []
     for tag in SPDX_TAG.finditer(text):
         data = tag[0].lower().encode()
-        saved = len(_compressors()[0].compress(data)) - len(_tag_compressor().compress(data))
+        saved = len(_plain_compressor().compress(data)) - len(_tag_compressor().compress(data))
         found.append((tag.start(), tag.end(), tag[1], saved, []))
     for opening, entries in _texts_by_opening():
         for match in opening.finditer(text):
             if block := _block(text, match.start(), entries):
                 found.append((_with_holders(text, match.start()), *block))
-    taken = list(found)
+    return sorted(found + _named_sentences(text, [f[:2] for f in found]))
+
+
+def _named_sentences(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, str, int, list[str]]]:
+    """Sentences outside the places ``taken`` that name a license.
+
+    Each line of a sentence is tried alone; lines that name none are then tried together.
+    """
     cue = re.compile(CUE)
-    sentences = list(SENTENCE.finditer(text)) if cue.search(text) else []
-    done = 0  # sentences before this one are part of a statement
-    for i, sentence in enumerate(sentences):
-        if i < done or not cue.search(sentence[0]):
-            continue
-        # Alone first, then with its neighbours, as long as only a line break lies between.
-        spans = sorted(
-            ((j, k) for j in range(max(done, i - WRAPPED + 1), i + 1) for k in range(i, min(len(sentences), j + WRAPPED))),
-            key=lambda span: span[1] - span[0],
-        )
-        for j, k in spans:
-            start, stop = sentences[j].start(), sentences[k].end()
-            if any(start < t[1] and t[0] < stop for t in taken):
-                continue
-            gaps = [text[a.end() : b.start()] for a, b in zip(sentences[j:k], sentences[j + 1 : k + 1])]
-            if all(gap.count("\n") == 1 for gap in gaps) and (named := identify(text[start:stop])):
-                found.append((start, stop, *named))
-                done = k + 1
-                break
-    return sorted(found)
+    if not cue.search(text):
+        return []
+    found, lines = [], []
+    taken = sorted(taken)
+    at = 0
+
+    def try_together() -> None:
+        if len(lines) > 1:
+            whole = text[lines[0][0] : lines[-1][1]]
+            if cue.search(whole) and (named := identify(whole)):
+                found.append((lines[0][0], lines[-1][1], *named))
+        lines.clear()
+
+    for sentence in SENTENCE.finditer(text):
+        start, stop = sentence.span()
+        if lines and (text[lines[-1][1] - 1] in ".!?" or text.count("\n", lines[-1][1], start) != 1):
+            try_together()
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at < len(taken) and taken[at][0] < stop:
+            try_together()
+        elif cue.search(sentence[0]) and (named := identify(sentence[0])):
+            try_together()
+            found.append((start, stop, *named))
+        else:
+            lines.append((start, stop))
+    try_together()
+    return found
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
