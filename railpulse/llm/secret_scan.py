@@ -4,7 +4,8 @@ Patterns find assigned passwords and keys, access keys and long hexadecimal
 strings.  Any other long run of key characters is scored by two first-order
 Markov models, one of random strings and one of ordinary identifiers: it is a
 secret if the random model explains it far better.  Both models are counts of
-character pairs, learned from labelled samples.
+character pairs, learned from strings whose kind is known: all words of the
+corpus, joined as identifiers and paths join them, and digests.
 """
 
 from __future__ import annotations
@@ -28,23 +29,28 @@ ASSIGN_CUE = r"(?i)passw|secret|token|api_?key"
 # Runs that the Markov models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 MODEL_KIND = "random"
-# A run is a secret from this log-likelihood ratio on, the odds of about one secret among 20,000 runs.
-LEAST_RATIO = 10.0
+# A run is a secret from this log-likelihood ratio per pair of characters on.  Long names collect
+# unusual pairs, so the sum would grow with their length.
+LEAST_RATIO = 1.1
 # Characters of candidates lie between '+' and 'z'.
 FIRST_CODE, N_CODES = ord("+"), ord("z") - ord("+") + 1
 # Weight of the overall frequencies in a model, in pairs seen after each character.
-PRIOR_PAIRS = 20.0
-# The models are fitted to at most this many strings of either kind.
-SAMPLE_STRINGS = 20_000
+PRIOR_PAIRS = 1.0
+# Share of all pairs that follow no model, so that one unusual pair can't decide alone.
+ANY_PAIR = 0.01
+# Random strings are made, not found: this many fill the table of pairs, whatever the size of the corpus.
+RANDOM_STRINGS = 5_000
+# Words that the ordinary model learns from; longer runs may be secrets.
+ORDINARY = r"(?<![A-Za-z0-9])[A-Za-z]{3,19}(?![A-Za-z0-9])"
 
 
 def pair_counts(samples: DataFrame) -> DataFrame:
-    """How often each pair of characters occurs in ``samples`` (value, is_random)."""
+    """How often each pair of characters occurs in ``samples`` (value, is_random, times)."""
     places = F.sequence(F.lit(1), F.length("value") - 1)
     pairs = samples.where(F.length("value") > 1).select(
-        "is_random", F.explode(F.transform(places, lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair")
+        "is_random", "times", F.explode(F.transform(places, lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair")
     )
-    return pairs.groupBy("is_random", "pair").count()
+    return pairs.groupBy("is_random", "pair").agg(F.sum("times").alias("count"))
 
 
 def transition_logs(counts: np.ndarray) -> np.ndarray:
@@ -54,7 +60,8 @@ def transition_logs(counts: np.ndarray) -> np.ndarray:
     """
     overall = counts.sum(axis=0) + 0.5
     overall /= overall.sum()
-    return np.log((counts + PRIOR_PAIRS * overall) / (counts.sum(axis=1, keepdims=True) + PRIOR_PAIRS))
+    next_one = (counts + PRIOR_PAIRS * overall) / (counts.sum(axis=1, keepdims=True) + PRIOR_PAIRS)
+    return np.log((1 - ANY_PAIR) * next_one + ANY_PAIR / N_CODES)
 
 
 def log_ratios(samples: DataFrame) -> list[float]:
@@ -108,22 +115,25 @@ def pattern_matches(text: Column, kind: str, pattern: str, group: int, least: in
     return F.when(text.rlike(cue), long_enough).otherwise(F.array().cast("array<struct<value: string, start: int, stop: int>>"))
 
 
-def training_samples(docs: DataFrame, known: DataFrame, limit: int = SAMPLE_STRINGS) -> DataFrame:
-    """Labelled strings: value and is_random.
+def written_forms(word: Column) -> Column:
+    """How identifiers and paths write a word: capitalised in a row, in capitals, and between their separators."""
+    lower, name = F.lower(word), F.initcap(word)
+    first = F.substring(name, 1, 1)
+    joined = [F.concat(F.lit(mark), lower, F.lit(mark)) for mark in "/_-"]
+    return F.array(lower, F.concat(name, first), F.concat(lower, first), F.concat(F.lit("_"), F.upper(word), F.lit("_")), *joined)
 
-    Random strings are the secrets that patterns found (``known``: value) and,
-    for the characters those lack, digests of document ids in base 64.
-    Ordinary ones are words of ``docs`` too short to be judged themselves, so
-    that unknown secrets are not learned as ordinary.  Each
-    kind is cut to ``limit`` strings, the first by hash.
+
+def training_samples(words: DataFrame, digests: DataFrame) -> DataFrame:
+    """Labelled strings: value, is_random and times.
+
+    Ordinary ones are the different ``words`` (word) in every written form, each
+    once however frequent it is, because names are made of rare words too.
+    Random ones are ``digests`` (value).
     """
-    some = docs.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(limit // 20)
-    names = some.select(F.explode(F.sequence(F.lit(1), F.lit(10))).alias("n"), "doc_id")
-    digests = names.select(F.base64(F.unhex(F.sha2(F.concat_ws("-", "doc_id", "n"), 256))).alias("value"))
-    secrets = known.orderBy(F.xxhash64("value")).limit(limit // 2).union(digests)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{6,}"), F.lit(0))).alias("value"))
-    ordinary = words.where((F.length("value") < 20) & ~F.col("value").rlike("[0-9]{4}|AKIA")).orderBy(F.xxhash64("value")).limit(limit)
-    return secrets.withColumn("is_random", F.lit(True)).union(ordinary.withColumn("is_random", F.lit(False)))
+    ordinary = words.distinct().select(F.explode(written_forms(F.col("word"))).alias("value"))
+    return ordinary.select("value", F.lit(False).alias("is_random"), F.lit(1).alias("times")).union(
+        digests.select("value", F.lit(True), F.lit(1))
+    )
 
 
 def _spans(kinds: list[str]) -> Column:
@@ -151,18 +161,18 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = [pattern_matches(F.col("text"), *p).alias(p[0]) for p in PATTERNS]
     runs = F.when(F.col("text").rlike(CANDIDATE), _matches(F.col("text"), CANDIDATE)).alias("runs")
-    found = stored(docs.select("doc_id", *known, runs), "secret-matches")
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("words")
+    found = stored(docs.select("doc_id", *known, runs, words), "secret-matches")
 
-    values = found.select(F.explode(F.concat(*[F.col(p[0]) for p in PATTERNS])).alias("m")).select(
-        F.regexp_extract("m.value", r"([A-Za-z0-9+/_=-]+)$", 1).alias("value")
-    )
-    ratios = log_ratios(training_samples(docs, values))
+    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 512)))
+    digests = docs.sparkSession.range(RANDOM_STRINGS).select(F.regexp_replace(digest, "[=\\s]", "").alias("value"))
+    ratios = log_ratios(training_samples(found.select(F.explode("words").alias("word")), digests))
     base = F.concat(*[F.col(p[0]) for p in PATTERNS])
     apart = F.filter(
         F.coalesce("runs", F.array().cast("array<struct<value: string, start: int, stop: int>>")),
         lambda r: ~F.exists(base, lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"])),
     )
-    random = F.filter(apart, lambda r: randomness(r["value"], ratios) >= LEAST_RATIO)
+    random = F.filter(apart, lambda r: randomness(r["value"], ratios) >= LEAST_RATIO * (F.length(r["value"]) - 1))
     names = [p[0] for p in PATTERNS]
     return found.withColumn(MODEL_KIND, random).select(
         "doc_id",
