@@ -2,10 +2,9 @@
 
 Every assistant turn is a training example of its own: all turns before it are
 the context, and only its text is trainable.  A conversation's turns are
-formatted once, as one transcript, and its examples are places in it: the
-context ends where the reply starts.  So a conversation of many turns takes
-space in proportion to its length, not to its square, and an example's text is
-cut out when it is read.
+formatted once, as one transcript, from which its examples are cut one after
+the other: the context ends where the reply starts.  Contexts repeat what came
+before, so the examples of a conversation grow with the square of its turns.
 
 A turn reads ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a
 line break.  Control strings inside a text get a backslash after their first
@@ -35,8 +34,8 @@ def unescaped(text: Column) -> Column:
 def transcripts(turns: DataFrame) -> DataFrame:
     """One row per conversation of ``turns`` (conv_id, turn, role, text).
 
-    Returns conv_id, transcript and examples: for each assistant turn, in
-    order, the turn, the characters of context before its text, and the
+    Returns conv_id, n_turns, transcript and examples: for each assistant turn, in
+    order, its place, the turn, the characters of context before its text, and the
     characters of the text.  Null roles and texts are empty, a null conv_id is
     a conversation, and turns with equal numbers are ordered by role and text.
     """
@@ -49,7 +48,7 @@ def transcripts(turns: DataFrame) -> DataFrame:
     before = F.sum(F.length("formatted")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     example = F.struct(
         F.col("place"),
-        "turn",
+        F.col("turn").cast("long").alias("turn"),
         (F.coalesce("before", F.lit(0)) + F.length("head")).alias("context_chars"),
         F.length("body").alias("reply_chars"),
     )
@@ -60,19 +59,34 @@ def transcripts(turns: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list(F.struct("place", "formatted"))).alias("parts"),
             F.array_sort(F.collect_list(F.when(F.col("role") == "assistant", example))).alias("examples"),
         )
-        .select("conv_id", F.array_join("parts.formatted", "").alias("transcript"), "examples")
+        .select("conv_id", F.size("parts").alias("n_turns"), F.array_join("parts.formatted", "").alias("transcript"), "examples")
     )
 
 
 def training_examples(formatted: DataFrame) -> DataFrame:
-    """One row per assistant turn: conv_id, turn, place, context and the reply to be learned, as formatted."""
-    rows = formatted.select("conv_id", "transcript", F.explode("examples").alias("e"))
+    """One row per assistant turn of ``formatted`` conversations: all turns before it and the reply to be learned.
+
+    Returns conv_id, turn, place (of the turn in its conversation), context and
+    reply, as formatted, and is_last.  What follows the last assistant turn
+    belongs to no example; it is kept in a row of its own whose context is the
+    whole conversation and whose reply is null, so nothing to train on.
+    """
+    rest = F.struct(
+        (F.col("n_turns") + 1).alias("place"),
+        F.lit(None).cast("long").alias("turn"),
+        F.length("transcript").alias("context_chars"),
+        F.lit(None).cast("int").alias("reply_chars"),
+    )
+    ends_with_reply = F.coalesce(F.try_element_at("examples.place", F.lit(-1)) == F.col("n_turns"), F.lit(False))
+    examples = F.when(ends_with_reply, F.col("examples")).otherwise(F.concat("examples", F.array(rest)))
+    rows = formatted.select("conv_id", "n_turns", "transcript", F.explode(examples).alias("e"))
     return rows.select(
         "conv_id",
         "e.turn",
         "e.place",
         F.substring("transcript", F.lit(1), F.col("e.context_chars").cast("int")).alias("context"),
         F.substring("transcript", (F.col("e.context_chars") + 1).cast("int"), F.col("e.reply_chars")).alias("reply"),
+        (F.col("e.place") >= F.col("n_turns")).alias("is_last"),
     )
 
 
@@ -90,31 +104,31 @@ def parsed_turns(transcript: Column) -> Column:
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
-    """Formats ``turns``, stores the result and describes each conversation as read back from it.
+    """Writes the training examples of ``turns`` and describes each conversation as read back from them.
 
     Returns conv_id, n_turns, turns_sha256 (over role, line break, text and
     line break of each turn), loss_chars and loss_sha256 (over the trainable
     text of all its examples) and formatted_chars.
     """
     formatted = stored(transcripts(turns), "chat-transcripts")
-    replies = (
-        training_examples(formatted)
-        .groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list(F.struct("place", unescaped(F.col("reply")).alias("reply")))).alias("replies"))
-        .select("conv_id", F.array_join("replies.reply", "").alias("loss"))
-    )
+    # Zstandard sees that each context begins like the one before.
+    examples = stored(training_examples(formatted), "chat-examples", compression="zstd")
+    whole = F.concat("context", F.coalesce(F.concat("reply", F.lit(END + "\n")), F.lit("")))
+    reply = F.struct("place", unescaped(F.col("reply")).alias("reply"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    loss = F.coalesce("r.loss", F.lit(""))
     return (
-        formatted.withColumn("turns", parsed_turns(F.col("transcript")))
-        .alias("f")
-        .join(replies.alias("r"), F.col("f.conv_id").eqNullSafe(F.col("r.conv_id")), "left")
+        examples.groupBy("conv_id")
+        .agg(
+            F.max(F.when(F.col("is_last"), whole)).alias("transcript"),
+            F.array_sort(F.collect_list(F.when(F.col("reply").isNotNull(), reply))).alias("replies"),
+        )
+        .select("conv_id", "transcript", parsed_turns(F.col("transcript")).alias("turns"), F.array_join("replies.reply", "").alias("loss"))
         .select(
-            "f.conv_id",
+            "conv_id",
             F.size("turns").cast("long").alias("n_turns"),
             F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
             F.length("transcript").cast("long").alias("formatted_chars"),
         )
     )

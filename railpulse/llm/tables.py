@@ -11,7 +11,7 @@ from railpulse.storage import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes ``rows`` once under the shared checkpoint folder and reads them back.
 
     Later steps start from the files, so a lost executor repeats only its own
@@ -20,7 +20,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     caller's lazy result still reads it.
     """
     path = work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
