@@ -4,7 +4,8 @@ Every source gets a share of the mix in proportion to its weight, but no more
 than ``max_epochs`` times the words it has; what a capped source cannot take
 is shared among the others by weight until no source is above its cap.  A
 source's target is then met with whole repetitions of all its documents and
-one fractional repetition: the documents with the lowest seeded hashes.
+one fractional repetition: documents in the order of seeded hashes, without
+those that are too long for what is still missing.
 
 The whole plan is one row per source, so it joins to the documents without
 moving their texts, however the rows are spread over the sources.
@@ -12,6 +13,8 @@ moving their texts, however the rows are spread over the sources.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ from railpulse.llm.tables import documents, stored, word_count
 # a source's fractional repetition ends has to be sorted.
 RANGE_BITS = 12
 HASH_BITS = 63
+# A source is full when less than this share of its target is missing, or after skipping so many documents
+# that were too long, each shorter than the one before.
+MISSING, SKIPS = 0.001, 6
 
 
 def water_fill(sources: DataFrame, total: Column, max_epochs: float) -> DataFrame:
@@ -58,20 +64,62 @@ def seeded_hash(id_column: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column).cast("string")), 64 - HASH_BITS)
 
 
+def next_stretch(sizes: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Goes on in each source's draw order until a document is longer than what is missing.
+
+    ``sizes`` has source, size and draw.  ``gaps`` has, for each source that
+    isn't full, target, missing (words), after (the last draw seen) and at_most:
+    longer documents have been found too long.  Adds until, the last draw that
+    still fits, and used, the words up to it.
+    """
+    shift = HASH_BITS - RANGE_BITS
+    fits = F.col("at_most").isNull() | (F.col("size") <= F.col("at_most"))
+    ahead = (
+        sizes.alias("d")
+        .join(gaps.alias("g"), F.col("d.source").eqNullSafe(F.col("g.source")) & (F.col("draw") > F.col("after")) & fits)
+        .select("d.source", "draw", "size", "missing", F.shiftright("draw", shift).alias("range"))
+    )
+    so_far = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = (
+        ahead.groupBy("source", "range", "missing")
+        .agg(F.sum("size").alias("range_size"))
+        .withColumn("before", F.coalesce(F.sum("range_size").over(so_far), F.lit(0)))
+        .where("before <= missing and missing < before + range_size")
+        .select("source", "range", "before")
+    )
+    in_range = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_range = F.col("a.source").eqNullSafe(F.col("e.source")) & (F.col("a.range") == F.col("e.range"))
+    last = (
+        ahead.alias("a")
+        .join(ends.alias("e"), same_range)
+        .select("a.source", "draw", "size", "missing", "a.range", "before")
+        .withColumn("used", F.col("before") + F.sum("size").over(in_range))
+        .groupBy("source")
+        .agg(
+            F.max(F.when(F.col("used") <= F.col("missing"), F.struct("draw", "used"))).alias("fit"),
+            F.struct((F.shiftleft(F.first("range"), shift) - 1).alias("draw"), F.first("before").alias("used")).alias("start"),
+        )
+        .select("source", F.coalesce("fit", "start").alias("end"))
+    )
+    return (
+        gaps.alias("g")
+        .join(last.alias("l"), F.col("g.source").eqNullSafe(F.col("l.source")), "left")
+        .select("g.*", F.greatest("after", "end.draw").alias("until"), "end.used")
+        # Where nothing was too long, all that is left fits.
+        .withColumns({"until": F.when(F.col("used").isNull(), F.lit(2**HASH_BITS - 1)).otherwise(F.col("until"))})
+    )
+
+
 def mix_plan(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """How often each source's documents are taken: one row per source.
 
     ``sizes`` has source, size and draw (the document's seeded hash);
     ``weights`` has source and weight.  The result has source, source_size,
-    target, whole (repetitions of every document) and last_draw: documents up
-    to it are taken once more.
+    target, whole (repetitions of every document) and stretches: documents
+    with a draw above ``after`` and up to ``until``, no longer than ``at_most``,
+    are taken once more.
     """
-    shift = HASH_BITS - RANGE_BITS
-    ranges = stored(
-        sizes.groupBy("source", F.shiftright("draw", shift).alias("range")).agg(F.sum("size").alias("range_size")),
-        "mix-ranges",
-    )
-    by_source = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
+    by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     total = F.sum("source_size").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     weighted = (
         by_source.alias("s")
@@ -80,49 +128,33 @@ def mix_plan(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: flo
         .withColumn("total", total * F.lit(share))
     )
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    targets = (
-        water_fill(weighted, F.col("total"), max_epochs)
-        .withColumn("whole", F.floor(epochs))
-        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
-    targets = stored(targets, "mix-targets")
-
-    # The range in which the rest of each source's target ends.
-    so_far = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (
-        ranges.withColumn("before", F.coalesce(F.sum("range_size").over(so_far), F.lit(0)))
-        .alias("r")
-        .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-        .where("rest > 0 and before <= rest and rest < before + range_size")
-        .select("r.source", "range", "before", "rest")
-    )
-    # In that range, the document whose middle lies nearest below the rest is the last one taken.
-    in_range = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    at_draw = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size"))
-    last = (
-        at_draw.alias("d")
-        .join(
-            ends.alias("e"),
-            F.col("d.source").eqNullSafe(F.col("e.source")) & (F.shiftright("d.draw", shift) == F.col("e.range")),
+    targets = stored(water_fill(weighted, F.col("total"), max_epochs).withColumn("whole", F.floor(epochs)), "mix-targets")
+
+    open_gap = (F.col("missing") >= 1) & (F.col("missing") > MISSING * F.col("target"))
+    gaps = targets.select(
+        "source",
+        "target",
+        (F.col("target") - F.col("whole") * F.col("source_size")).alias("missing"),
+        F.lit(-1).cast("long").alias("after"),
+        F.lit(None).cast("long").alias("at_most"),
+    ).where(open_gap)
+    found = []
+    while len(found) <= SKIPS and not gaps.isEmpty():
+        found.append(stored(next_stretch(sizes, gaps), "mix-stretches"))
+        left = F.col("missing") - F.col("used")
+        gaps = (
+            found[-1]
+            .where("used is not null")
+            .select("source", "target", left.alias("missing"), F.col("until").alias("after"), F.floor(left).alias("at_most"))
+            .where(open_gap)
         )
-        .select("d.source", "draw", "size", "range", "before", "rest")
-        .withColumn("middle", F.col("before") + F.sum("size").over(in_range) - F.col("size") / 2)
-        .groupBy("source")
-        .agg(
-            F.max(F.when(F.col("middle") <= F.col("rest"), F.col("draw"))).alias("draw"),
-            (F.shiftleft(F.first("range"), shift) - 1).alias("range_start"),
-        )
-    )
+    if not found:
+        return targets.withColumn("stretches", F.expr("cast(array() as array<struct<after: long, until: long, at_most: long>>)"))
+    stretches = reduce(DataFrame.union, found).groupBy("source").agg(F.collect_list(F.struct("after", "until", "at_most")).alias("stretches"))
     plan = (
         targets.alias("t")
-        .join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
-        .select(
-            "t.source",
-            "source_size",
-            "target",
-            "whole",
-            F.coalesce("draw", "range_start", F.lit(-1)).alias("last_draw"),
-        )
+        .join(stretches.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
+        .select("t.*", F.coalesce("stretches", F.array()).alias("stretches"))
     )
     return stored(plan, "mix-plan")
 
@@ -134,9 +166,14 @@ def source_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     return sources.select("source").distinct().withColumn("weight", F.get(weights, place % len(cycle)))
 
 
-def repetitions() -> Column:
-    """Times a document is taken, from its draw and its source's row of the plan."""
-    return (F.col("whole") + (F.col("draw") <= F.col("last_draw")).cast("long")).cast("int")
+def repetitions(size: Column) -> Column:
+    """Times a document of this ``size`` is taken, from its draw and its source's row of the plan."""
+
+    def holds(stretch: Column) -> Column:
+        inside = (F.col("draw") > stretch["after"]) & (F.col("draw") <= stretch["until"])
+        return inside & (stretch["at_most"].isNull() | (size <= stretch["at_most"]))
+
+    return (F.col("whole") + F.exists("stretches", holds).cast("long")).cast("int")
 
 
 def document_takes(
@@ -146,7 +183,7 @@ def document_takes(
 
     Returns doc_id, size (words), source_size, target, taken (words, repeats
     counted) and repeats.  A null text has no words; a null source is a source
-    of its own; rows that share a doc_id are drawn together.
+    of its own; rows that share a doc_id have the same place in the draw.
     """
     sizes = stored(
         docs.select(
@@ -158,7 +195,7 @@ def document_takes(
     return (
         sizes.alias("d")
         .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-        .withColumn("repeats", repetitions())
+        .withColumn("repeats", repetitions(F.col("size")))
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats")
     )
 
@@ -177,7 +214,7 @@ def mixed_documents(
     return (
         rows.alias("d")
         .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-        .select("row", F.explode(F.array_repeat(F.lit(1), repetitions())))
+        .select("row", F.explode(F.array_repeat(F.lit(1), repetitions(word_count(F.col("row.text"))))))
         .select("row.*")
     )
 
