@@ -65,54 +65,69 @@ def section_time_lost(timetables: DataFrame) -> DataFrame:
     )
 
 
-def missed_connections(timetables: DataFrame) -> DataFrame:
-    """How often passengers who change trains miss the next one, by where they come from, change and go.
+def next_trains(sections: DataFrame) -> DataFrame:
+    """The earliest train to each next station for every moment at which some train is due at a station.
 
-    Whoever arrives can take another run's earliest train to each next station,
-    due 5 to 60 minutes after the arrival was; ties go to the smaller train
-    number, date and place.  The train is missed if it left before the arrival.
-    Departures are collected per station pair and hour, and an arrival looks
-    at two of these hours, so arrivals meet short lists and never all trains.
+    ``first`` is the earliest and ``other`` the earliest of another run, for
+    passengers who arrive on the first one themselves.  Of the trains due at one
+    moment only two can be either, so what an arrival looks through is
+    bounded by the clock, however many trains there are.
     """
 
     def hour(moment: Column) -> Column:
         return F.floor(F.unix_seconds(moment) / 3600)
 
-    sections = latest_sections(timetables).where(F.col("fromStation").isNotNull() & F.col("toStation").isNotNull())
+    def first_two(trains: Column) -> Column:
+        """The first of sorted ``trains`` and the first of another run."""
+        first = F.get(trains, 0)
+        others = F.filter(trains, lambda t: (t[RUN_TRAIN] != first[RUN_TRAIN]) | (t[RUN_DATE] != first[RUN_DATE]))
+        return F.filter(F.array(first, F.get(others, 0)), lambda t: t.isNotNull())
+
+    train = F.struct("departure_due", RUN_TRAIN, RUN_DATE, "place", "departed")
     departures = (
         sections.where(F.col("departure_due").isNotNull())
-        .groupBy(
-            F.col("fromStation").alias("viaStation"),
-            F.col("toStation").alias("onward"),
-            hour(F.col("departure_due")).alias("hour"),
-        )
-        .agg(F.array_sort(F.collect_list(F.struct("departure_due", RUN_TRAIN, RUN_DATE, "place", "departed"))).alias("trains"))
+        .groupBy(F.col("fromStation").alias("viaStation"), F.col("toStation").alias("onward"), "departure_due")
+        .agg(F.array_sort(F.collect_list(train)).alias("trains"))
+        .select("viaStation", "onward", first_two(F.col("trains")).alias("trains"), hour(F.col("departure_due")).alias("hour"))
+        # A change can reach into the next hour, so each hour also has the trains of the one after.
+        .select("viaStation", "onward", "trains", F.explode(F.array(F.col("hour"), F.col("hour") - 1)).alias("hour"))
+        .groupBy("viaStation", "onward", "hour")
+        .agg(F.array_sort(F.flatten(F.collect_list("trains"))).alias("trains"))
     )
     earliest, latest = F.col("arrival_due") + F.lit(SHORTEST_CHANGE), F.col("arrival_due") + F.lit(LONGEST_CHANGE)
-    arrivals = sections.where(F.col("arrival_due").isNotNull()).select(
-        F.struct(RUN_TRAIN, RUN_DATE, "place").alias("arrival"),
-        "fromStation",
-        F.col("toStation").alias("station"),
-        "arrived",
-        earliest.alias("earliest"),
-        latest.alias("latest"),
-        F.explode(F.sequence(hour(earliest), hour(latest))).alias("arrival_hour"),
+    moments = (
+        sections.where(F.col("arrival_due").isNotNull())
+        .select(F.col("toStation").alias("viaStation"), "arrival_due")
+        .distinct()
+        .withColumn("hour", hour(earliest))
+    )
+    in_time = F.filter("trains", lambda t: t["departure_due"].between(earliest, latest))
+    return (
+        moments.join(departures, ["viaStation", "hour"])
+        .select("viaStation", "arrival_due", "onward", in_time.alias("trains"))
+        .select("viaStation", "arrival_due", "onward", first_two(F.col("trains")).alias("trains"))
+        .where(F.size("trains") > 0)
+        .select("viaStation", "arrival_due", "onward", F.get("trains", 0).alias("first"), F.get("trains", 1).alias("other"))
     )
 
-    def possible(train: Column) -> Column:
-        other = ~((train[RUN_TRAIN] == F.col("arrival")[RUN_TRAIN]) & (train[RUN_DATE] == F.col("arrival")[RUN_DATE]))
-        return other & train["departure_due"].between(F.col("earliest"), F.col("latest"))
-
-    met = (F.col("station") == F.col("viaStation")) & (F.col("arrival_hour") == F.col("hour")) & (F.col("fromStation") != F.col("onward"))
-    planned = (
-        arrivals.join(departures, met)
-        .withColumn("train", F.get(F.filter("trains", possible), 0))
-        .where(F.col("train").isNotNull())
-        .groupBy("arrival", "fromStation", "viaStation", "onward")
-        .agg(F.any_value("arrived").alias("arrived"), F.min("train").alias("train"))
+
+def missed_connections(timetables: DataFrame) -> DataFrame:
+    """How often passengers who change trains miss the next one, by where they come from, change and go.
+
+    Whoever arrives can take another run's earliest train to each next station,
+    due 5 to 60 minutes after the arrival was; ties go to the smaller train
+    number, date and place.  The train is missed if it left before the arrival.
+    """
+    sections = latest_sections(timetables).where(F.col("fromStation").isNotNull() & F.col("toStation").isNotNull())
+    arrivals = sections.where(F.col("arrived").isNotNull()).select(
+        RUN_TRAIN, RUN_DATE, "fromStation", F.col("toStation").alias("viaStation"), "arrival_due", "arrived"
     )
+    own = (F.col("first")[RUN_TRAIN] == F.col(RUN_TRAIN)) & (F.col("first")[RUN_DATE] == F.col(RUN_DATE))
     return (
-        planned.where(F.col("arrived").isNotNull() & F.col("train.departed").isNotNull())
+        arrivals.join(next_trains(sections), ["viaStation", "arrival_due"])
+        .where(F.col("fromStation") != F.col("onward"))
+        .select("fromStation", "viaStation", "onward", "arrived", F.when(own, F.col("other.departed")).otherwise(F.col("first.departed")).alias("departed"))
+        .where(F.col("departed").isNotNull())
         .groupBy("fromStation", "viaStation", F.col("onward").alias("toStation"))
-        .agg(F.count(F.lit(1)).alias("n_connections"), F.count_if(F.col("train.departed") < F.col("arrived")).alias("n_missed"))
+        .agg(F.count(F.lit(1)).alias("n_connections"), F.count_if(F.col("departed") < F.col("arrived")).alias("n_missed"))
     )

@@ -4,7 +4,7 @@ import datetime as dt
 
 from expected import normalise
 from railpulse.operators.passages import delay_at_positions, halts_between_stations
-from railpulse.operators.sections import missed_connections, section_time_lost
+from railpulse.operators.sections import latest_sections, missed_connections, next_trains, section_time_lost
 from railpulse.schemas import POSITIONS, TIMETABLES
 
 UTC = dt.timezone.utc
@@ -86,3 +86,16 @@ def test_a_connection_is_missed_by_a_fraction_of_a_second(spark):
         .union(onward(16, 71, at(71), "D")).union(onward(17, 70, at(70), "E")).union(onward(18, 20, at(5), "A"))
     )
     assert {tuple(r) for r in missed_connections(trains).collect()} == {("A", "B", "C", 2, 1), ("A", "B", "E", 2, 0)}
+
+
+def test_of_trains_due_together_only_two_can_be_next(spark):
+    def train(number, *stations):
+        places = [stop(s, kind, at(10 * i), at(10 * i)) for i, (s, kind) in enumerate(stations)]
+        return number, "2026-03-05", at(0), "IC", places
+
+    through = [train(n, ("A", "DEPARTURE"), ("B", "ARRIVAL"), ("B", "DEPARTURE"), ("C", "ARRIVAL")) for n in range(1, 31)]
+    trains = spark.createDataFrame(through, TIMETABLES)
+    (row,) = next_trains(latest_sections(trains).where("fromStation = 'A' or toStation = 'C'")).where("viaStation = 'B'").collect()
+    assert (row.first._run_train, row.other._run_train) == (1, 2)
+    # Whoever arrives on train 1 changes to train 2, all others to train 1.
+    assert [tuple(r) for r in missed_connections(trains).collect()] == [("A", "B", "C", 30, 0)]
