@@ -3,8 +3,8 @@
 Of two labelled documents, the good one is preferred.  The model gives every
 document a strength, linear in features of its text, such that the difference
 of two strengths is the log-odds of the preference; it is fitted by logistic
-loss on the feature differences of sampled pairs.  A good document is also
-preferred to a copy of itself with its characters shuffled, which teaches the
+loss on the feature differences of all pairs.  Good documents are also
+preferred to copies of them with the characters shuffled, which teaches the
 model what no label may show: that text has to read like the rest of the
 corpus, letter after letter.  A quantile of the strengths
 then separates good from bad: the one that agrees best with the labels.  Scores
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +38,8 @@ FEATURES = (
     "least(word_chars / greatest(n_words, 1), 30) / 10",
     "familiarity",
 )
-# The model is fitted to at most this many labelled documents, the first by hash, and this many pairs of them.
-LABELLED_DOCUMENTS, PAIRS = 20_000, 200_000
-# Good documents of which shuffled copies are made.
-SHUFFLED_DOCUMENTS = 1_000
+# Steps of strength within which documents count as equally strong, while fitting and for the threshold.
+FITTING_STEP, THRESHOLD_STEP = 0.05, 0.001
 # Bytes whose pairs are counted at a time.
 CHUNK = 1 << 20
 # The score from which a document is predicted to be good.
@@ -109,59 +107,84 @@ def shuffled(texts: pd.Series) -> pd.Series:
     return texts.map(shuffle)
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3) -> np.ndarray:
-    """Bradley-Terry weights from random pairs of a good and a bad row of features, by Newton's method."""
-    random = np.random.default_rng(7)
-    difference = good[random.integers(len(good), size=pairs)] - bad[random.integers(len(bad), size=pairs)]
-    weights = np.zeros(good.shape[1])
+def _strength(weights: Iterable[float]) -> Column:
+    return sum((F.col(f"f{i}") * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+
+
+def _newton_step(good: np.ndarray, bad: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """One step towards the weights under which good rows beat bad ones in all their pairs.
+
+    Rows are summed by strength: each has a count, the sums of all features and
+    those of all products of two features.
+    """
+    size = len(weights)
+
+    def parts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return rows[:, 0], rows[:, 1 : size + 1], rows[:, size + 1 :]
+
+    (n_good, x_good, xx_good), (n_bad, x_bad, xx_bad) = parts(good), parts(bad)
+    ahead = (x_good @ weights / n_good)[:, None] - (x_bad @ weights / n_bad)[None, :]
+    wrong = 1 / (1 + np.exp(np.clip(ahead, -30, 30)))
+    unsure, pairs = wrong * (1 - wrong), n_good.sum() * n_bad.sum()
+    gradient = ((wrong @ n_bad) @ x_good - (n_good @ wrong) @ x_bad) / pairs - penalty * weights
+    crossed = x_good.T @ unsure @ x_bad
+    squares = ((unsure @ n_bad) @ xx_good + (n_good @ unsure) @ xx_bad).reshape(size, size)
+    return np.linalg.solve((squares - crossed - crossed.T) / pairs + penalty * np.eye(size), gradient)
+
+
+def fit_preferences(examples: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Bradley-Terry weights from every pair of a good and a bad row of ``examples``, by Newton's method.
+
+    ``examples`` has good, weight and the features f0, f1 and so on.  What a row
+    adds depends on the others only through their strengths, so sums by strength
+    stand for all pairs, and they are all that comes to the driver.
+    """
+    features = [F.col(f"f{i}") for i in range(len(FEATURES))]
+    terms = [F.lit(1.0), *features, *[a * b for a in features for b in features]]
+    sums = [F.sum(F.col("weight") * term).alias(f"s{i}") for i, term in enumerate(terms)]
+    weights = np.zeros(len(FEATURES))
     for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ wrong / pairs - penalty * weights
-        curvature = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
+        level = F.round(_strength(weights) / FITTING_STEP).cast("long")
+        rows = examples.groupBy("good", F.greatest(F.least(level, F.lit(2000)), F.lit(-2000)).alias("level")).agg(*sums).toPandas()
+        good, values = rows["good"].to_numpy(bool), rows.drop(columns=["good", "level"]).to_numpy("float64")
+        step = _newton_step(values[good], values[~good], weights, penalty)
         weights += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
-def best_quantile(strengths: np.ndarray, good: np.ndarray) -> float:
-    """The strength at the quantile that classifies most rows as labelled."""
-    order = np.argsort(strengths)
-    ranked, labels = strengths[order], good[order]
+def best_quantile(examples: DataFrame, weights: np.ndarray) -> float:
+    """The strength at the quantile that classifies most of ``examples`` as labelled."""
+    level = F.round(_strength(weights) / THRESHOLD_STEP).cast("long")
+    level = F.greatest(F.least(level, F.lit(100_000)), F.lit(-100_000)).alias("level")
+    good, bad = (F.sum(F.when(F.col("good") == is_good, F.col("weight")).otherwise(0.0)) for is_good in (True, False))
+    rows = examples.groupBy(level).agg(good.alias("good"), bad.alias("bad")).toPandas().sort_values("level")
+    ranked = rows["level"].to_numpy() * THRESHOLD_STEP
     # Rows below a cut count as bad: right are the bad ones before it and the good ones after it.
-    right = np.concatenate([[0], np.cumsum(~labels)]) + np.concatenate([np.cumsum(labels[::-1])[::-1], [0]])
-    best = np.flatnonzero(right == right.max())
+    right = np.concatenate([[0], np.cumsum(rows["bad"])]) + np.concatenate([np.cumsum(rows["good"][::-1])[::-1], [0]])
+    best = np.flatnonzero(np.isclose(right, right.max(), rtol=1e-12))
     cut = int(best[len(best) // 2])
     return float((ranked[max(cut - 1, 0)] + ranked[min(cut, len(ranked) - 1)]) / 2)
 
 
-def _features(rows: DataFrame, *columns: str) -> np.ndarray:
-    return rows.select(*columns, *[F.expr(f).cast("double") for f in FEATURES]).toPandas().to_numpy("float64")
-
-
-def first_by_hash(rows: DataFrame, limit: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(limit)
+def fit_ranking(labelled: DataFrame) -> Ranking:
+    """Fits the model to all rows of ``labelled``: quality, the statistics, and those of a shuffled copy as ``spoilt``.
 
-
-def fit_ranking(labelled: DataFrame, spoilt: DataFrame, limit: int = LABELLED_DOCUMENTS) -> Ranking:
-    """Fits the model to a bounded sample of ``labelled`` (doc_id, quality and the statistics).
-
-    ``spoilt`` has the statistics of good documents' shuffled copies.  Without
-    both good and bad rows nothing can be preferred: then all strengths are
+    Without both good and bad rows nothing can be preferred: then all strengths are
     equal and every document counts as good.
     """
-    rows = _features(first_by_hash(labelled.where("quality in (0, 1)"), limit), "quality")
-    good = rows[:, 0] == 1
-    if good.all() or not good.any():
+    count = labelled.agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).first()
+    if not count["good"] or not count["bad"]:
         return Ranking([0.0] * len(FEATURES), 0.0)
-    copies = _features(spoilt)
-    # As many copies as bad documents, so that either kind is in half of the pairs.
-    copies = copies[np.arange((~good).sum()) % len(copies)]
-    features = np.concatenate([rows[:, 1:], copies])
-    good = np.concatenate([good, np.zeros(len(copies), bool)])
-    weights = fit_preferences(features[good], features[~good])
-    return Ranking(weights.tolist(), best_quantile(features @ weights, good))
+    features = [F.expr(f).cast("double").alias(f"f{i}") for i, f in enumerate(FEATURES)]
+    documents = labelled.where("quality in (0, 1)").select((F.col("quality") == 1).alias("good"), F.lit(1.0).alias("weight"), *features)
+    # Copies weigh as much as the bad documents, so that either kind is in half of the pairs.
+    weight = F.lit(count["bad"] / count["good"]).alias("weight")
+    copies = labelled.where("quality = 1").select("spoilt.*").select(F.lit(False).alias("good"), weight, *features)
+    examples = stored(documents.unionByName(copies), "ranking-examples")
+    weights = fit_preferences(examples)
+    return Ranking(weights.tolist(), best_quantile(examples, weights))
 
 
 def score(ranking: Ranking) -> Column:
@@ -178,15 +201,17 @@ def scored_documents(docs: DataFrame, labels: DataFrame, held_out: Column) -> Da
     """
     familiar = familiarity(pair_surprise(docs))
 
-    def described(texts: DataFrame) -> DataFrame:
-        counts = text_statistics("text").alias("s")
-        return texts.select("doc_id", counts, familiar("text").alias("familiarity")).select("doc_id", "s.*", "familiarity")
-
-    rows = stored(described(docs), "ranking-statistics")
-    labelled = rows.where(~F.coalesce(held_out, F.lit(True))).join(labels.select("doc_id", "quality"), "doc_id")
-    some_good = first_by_hash(labelled.where("quality = 1").select("doc_id"), SHUFFLED_DOCUMENTS)
-    copies = docs.join(some_good, "doc_id", "left_semi").select("doc_id", shuffled("text").alias("text"))
-    ranking = fit_ranking(labelled, described(copies))
+    def described(texts: DataFrame, text: str, *others: str) -> DataFrame:
+        rows = texts.select(*others, text_statistics(text).alias("s"), familiar(text).alias("familiarity"))
+        return rows.select(*others, "s.*", "familiarity")
+
+    # Copies are made where texts are read, so no text is shuffled between tasks; only their statistics are kept.
+    learned = ~F.coalesce(held_out, F.lit(True))
+    texts = docs.select("doc_id", "text", shuffled(F.when(learned, F.col("text"))).alias("copy"))
+    rows = described(texts, "copy", "doc_id", "text")
+    spoilt = F.struct(*[F.col(c) for c in rows.columns[2:]]).alias("spoilt")
+    rows = stored(described(rows.select("doc_id", "text", spoilt), "text", "doc_id", "spoilt"), "ranking-statistics")
+    ranking = fit_ranking(rows.where(learned).join(labels.select("doc_id", "quality"), "doc_id"))
     return rows.select("doc_id", held_out.alias("held_out"), score(ranking).alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD_FROM).cast("int")
     )
