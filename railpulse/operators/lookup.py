@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.operators.runs import lookup_requests
-from railpulse.operators.timetables import successful, timetable_payload
+from railpulse.operators.timetables import successful_timetables
 from railpulse.schemas import RESPONSES, RUN_KEYS
 from railpulse.storage import create_table, work_dir
 
@@ -51,6 +51,9 @@ SLICE = 200
 # Requests that a task sends before their outcomes are stored; a lost task repeats no more.
 TASK_REQUESTS = 1000
 
+# How often outcomes are stored at most, so that storing takes no longer for more runs; tasks then send more requests.
+MOST_PARTS = 10
+
 FETCH_SCHEMA = (
     "trainNumber BIGINT, departureDate STRING, request_path STRING, "
     "requested_at TIMESTAMP, status INT, body STRING, error STRING"
@@ -182,9 +185,9 @@ def fetch_into_log(
 ) -> DataFrame:
     """Issues the requests once and appends every outcome to the log at ``log_path``.
 
-    Outcomes are stored after every ``partitions * TASK_REQUESTS`` requests.  To
-    go on after a crash, call again with the same ``batch`` name: runs that the
-    log holds under it are not requested again.
+    Outcomes are stored after every ``partitions * TASK_REQUESTS`` requests, or in
+    ``MOST_PARTS`` equal parts where there are more requests than that.  To go on after a crash, call again with the same ``batch`` name: runs that the log
+    holds under it are not requested again.
 
     Returns the rows of the batch, read back from storage: later actions (and a
     lost executor) read the stored rows instead of requesting again.  The log
@@ -200,7 +203,7 @@ def fetch_into_log(
     waiting_path = work_dir(spark, "lookup-requests")
     requests.join(stored().select(*RUN_KEYS), RUN_KEYS, "left_anti").write.parquet(waiting_path)
     waiting = spark.read.schema(requests.schema).parquet(waiting_path)
-    parts = -(-waiting.count() // (partitions * TASK_REQUESTS))
+    parts = min(-(-waiting.count() // (partitions * TASK_REQUESTS)), MOST_PARTS)
     for part in range(parts):
         due = waiting.where(F.pmod(F.xxhash64(*RUN_KEYS), F.lit(parts)) == part)
         (
@@ -215,7 +218,7 @@ def fetch_into_log(
 
 def decode_lookups(fetched: DataFrame) -> DataFrame:
     """Timetables of successful lookups: first object of each array body."""
-    return successful(fetched).select(timetable_payload().alias("payload")).select("payload.*")
+    return successful_timetables(fetched).select("payload.*")
 
 
 def lookup_timetables(

@@ -102,19 +102,25 @@ def successful(lookups: DataFrame) -> DataFrame:
     return lookups.where(F.col("status") == 200).select("*", first).where(F.col("_place").isNotNull()).drop("_place")
 
 
-def timetable_payload() -> Column:
-    """The timetable in ``_first``, with wrongly typed fields NULL."""
-    payload = F.from_json(FIRST, TIMETABLE_PAYLOAD)
+def successful_timetables(lookups: DataFrame) -> DataFrame:
+    """The successful lookups with their first timetable as ``payload``, wrongly typed fields NULL.
+
+    The timetable is parsed in a step of its own: Spark would parse it again
+    for every field that is taken from it in the same expression.
+    """
+    payload = F.col("_parsed")
 
     def typed(stop: Column) -> Column:
         return F.when(stop.isNotNull(), F.struct(*[strict_text(stop[name]).alias(name) for name in STOP.names]))
 
-    return F.struct(
+    timetable = F.struct(
         payload["trainNumber"].alias("trainNumber"),
         strict_text(payload["trainType"]).alias("trainType"),
         strict_text(payload["departureDate"]).alias("departureDate"),
         F.transform(payload["timeTableRows"], typed).alias("timeTableRows"),
     )
+    parsed = successful(lookups).withColumn("_parsed", F.from_json(FIRST, TIMETABLE_PAYLOAD))
+    return parsed.withColumn("payload", timetable).drop(FIRST, "_parsed")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -123,8 +129,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     Only the first object of each response array is used; unknown fields are
     ignored, absent or wrongly typed fields are NULL.
     """
-    payloads = successful(responses).select("response_id", timetable_payload().alias("payload"))
-    return payloads.select("response_id", "payload.*")
+    return successful_timetables(responses).select("response_id", "payload.*")
 
 
 def successful_payloads(responses: DataFrame) -> DataFrame:
@@ -133,12 +138,7 @@ def successful_payloads(responses: DataFrame) -> DataFrame:
     Columns: the BIGINT run key of the request, ``requested_at``,
     ``response_id`` and ``payload`` (the first timetable object).
     """
-    return successful(responses).select(
-        *run_key_columns(),
-        "requested_at",
-        "response_id",
-        timetable_payload().alias("payload"),
-    )
+    return successful_timetables(responses).select(*run_key_columns(), "requested_at", "response_id", "payload")
 
 
 def lookup_outcomes(responses: DataFrame) -> DataFrame:

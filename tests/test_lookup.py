@@ -122,3 +122,13 @@ def test_stop_fields_of_a_wrong_type_are_null(spark):
     log = spark.createDataFrame([(1, 1, DATE, T, 200, body, None)], RESPONSES)
     stops = decode_responses(log).first().timeTableRows
     assert (stops[0].stationShortCode, stops[0].type, stops[1]) == (None, "DEPARTURE", None)
+
+
+def test_outcomes_are_stored_in_a_bounded_number_of_parts(spark, scratch, monkeypatch):
+    from railpulse.operators import lookup
+
+    monkeypatch.setattr(lookup, "TASK_REQUESTS", 1)
+    requests = spark.range(40).selectExpr("id AS trainNumber", f"'{DATE}' AS departureDate", "concat('trains/', id) AS request_path")
+    log = lookup.fetch_into_log(spark, requests, lookup.UnconfiguredTransport(), f"{scratch}/log", 1)
+    assert log.count() == log.select("trainNumber").distinct().count() == 40
+    assert 1 < len(log.inputFiles()) <= lookup.MOST_PARTS + 1  # one is of the empty table
